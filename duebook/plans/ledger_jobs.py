@@ -220,3 +220,222 @@ def flagged_above_balance(spark: SparkSession, folder: str) -> DataFrame:
 def tier_balance_total(spark: SparkSession, folder: str) -> DataFrame:
     view = P.register_ledger_view(unified(spark, folder))
     return P.tier_balance_total(spark, view)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# queries above. The unified ledger at rate 1 and the reporting date is the
+# common starting point.
+
+UNIFIED_LEDGER_CTE = """
+WITH unified AS (
+  SELECT l.debtor_id, l.debtor_name, l.billing_month, l.original_debt, l.amount_paid, l.cost_to_acquire,
+         r.is_blacklisted, r.has_external_debts,
+         CAST(round(l.original_debt - l.amount_paid, 2) AS DECIMAL(18,2)) AS remaining_balance,
+         CAST(round(l.amount_paid - l.cost_to_acquire, 2) AS DECIMAL(18,2)) AS net_profit,
+         CAST(DATE '2027-01-01' - l.billing_month AS INTEGER) AS days_past_due,
+         (round(l.original_debt - l.amount_paid, 2) > 0 AND (r.is_blacklisted OR r.has_external_debts)) AS critical_alert
+  FROM debtor_ledger l LEFT JOIN risk_registry r ON l.debtor_id = r.debtor_id
+), ledger AS (
+  SELECT *, CASE WHEN critical_alert AND remaining_balance > 5000 THEN 'Severe'
+                 WHEN critical_alert THEN 'Critical'
+                 WHEN remaining_balance > 0 THEN 'Watch'
+                 ELSE 'Clear' END AS risk_tier
+  FROM unified
+)
+"""
+
+UNIFIED_LEDGER_SQL = UNIFIED_LEDGER_CTE + "SELECT * FROM ledger"
+
+LEDGER_BATCH_RUN_SQL = """
+WITH conv AS (
+  SELECT debtor_id, debtor_name, billing_month,
+         CAST(original_debt * 16.5 AS DECIMAL(22,3)) AS original_debt,
+         CAST(amount_paid * 16.5 AS DECIMAL(22,3)) AS amount_paid,
+         CAST(cost_to_acquire * 16.5 AS DECIMAL(22,3)) AS cost_to_acquire
+  FROM debtor_ledger
+), unified AS (
+  SELECT c.*, r.is_blacklisted, r.has_external_debts,
+         CAST(round(c.original_debt - c.amount_paid, 2) AS DECIMAL(18,2)) AS remaining_balance,
+         CAST(round(c.amount_paid - c.cost_to_acquire, 2) AS DECIMAL(18,2)) AS net_profit,
+         CAST(DATE '2027-01-01' - c.billing_month AS INTEGER) AS days_past_due
+  FROM conv c LEFT JOIN risk_registry r ON c.debtor_id = r.debtor_id
+), alerted AS (
+  SELECT *, (remaining_balance > 0 AND (is_blacklisted OR has_external_debts)) AS critical_alert FROM unified
+)
+SELECT debtor_id, debtor_name, billing_month, original_debt, amount_paid, cost_to_acquire,
+       is_blacklisted, has_external_debts, remaining_balance, net_profit, days_past_due, critical_alert,
+       CASE WHEN critical_alert AND remaining_balance > 82500 THEN 'Severe'
+            WHEN critical_alert THEN 'Critical'
+            WHEN remaining_balance > 0 THEN 'Watch' ELSE 'Clear' END AS risk_tier
+FROM alerted
+"""
+
+LEDGER_LATEST_VERSIONS_SQL = """
+SELECT DISTINCT l.* FROM debtor_ledger l
+JOIN (SELECT debtor_id, max(received_at) AS received_at FROM debtor_ledger GROUP BY debtor_id) m
+  ON l.debtor_id = m.debtor_id AND l.received_at = m.received_at
+"""
+
+LOAD_VALIDATED_LEDGER_SQL = "SELECT * FROM debtor_ledger"
+
+REGISTRY_JOIN_GUARD_SQL = """
+SELECT r.debtor_id, r.registry_rows, l.ledger_rows
+FROM (SELECT debtor_id, count(*) AS registry_rows FROM risk_registry WHERE debtor_id IS NOT NULL
+      GROUP BY debtor_id HAVING count(*) > 1) r
+JOIN (SELECT debtor_id, count(*) AS ledger_rows FROM debtor_ledger GROUP BY debtor_id) l USING (debtor_id)
+"""
+
+CONVERT_CURRENCY_SQL = """
+SELECT debtor_id, debtor_name, billing_month,
+       CAST(original_debt * 16.5 AS DECIMAL(22,3)) AS original_debt,
+       CAST(amount_paid * 16.5 AS DECIMAL(22,3)) AS amount_paid,
+       CAST(cost_to_acquire * 16.5 AS DECIMAL(22,3)) AS cost_to_acquire,
+       received_at
+FROM debtor_ledger
+"""
+
+RESTATE_LEDGER_CURRENCY_SQL = UNIFIED_LEDGER_CTE + """
+SELECT debtor_id, debtor_name, billing_month,
+       CAST(original_debt * 16.5 AS DECIMAL(22,3)) AS original_debt,
+       CAST(amount_paid * 16.5 AS DECIMAL(22,3)) AS amount_paid,
+       CAST(cost_to_acquire * 16.5 AS DECIMAL(22,3)) AS cost_to_acquire,
+       is_blacklisted, has_external_debts,
+       CAST(remaining_balance * 16.5 AS DECIMAL(22,3)) AS remaining_balance,
+       CAST(net_profit * 16.5 AS DECIMAL(22,3)) AS net_profit,
+       days_past_due, critical_alert, risk_tier
+FROM ledger
+"""
+
+MERGE_REGISTRY_SQL = """
+SELECT l.*, r.is_blacklisted, r.has_external_debts
+FROM debtor_ledger l LEFT JOIN risk_registry r ON l.debtor_id = r.debtor_id
+"""
+
+CRITICAL_ACCOUNTS_SQL = UNIFIED_LEDGER_CTE + "SELECT * FROM ledger WHERE critical_alert"
+
+SETTLED_ACCOUNTS_SQL = UNIFIED_LEDGER_CTE + """
+SELECT debtor_id, original_debt, amount_paid, remaining_balance, is_blacklisted, has_external_debts, critical_alert
+FROM ledger WHERE remaining_balance <= 0
+"""
+
+MONTHLY_PNL_SQL = UNIFIED_LEDGER_CTE + """
+SELECT billing_month, CAST(coalesce(sum(net_profit), 0) AS DECIMAL(28,2)) AS total_net_profit,
+       CASE WHEN coalesce(sum(net_profit), 0) >= 0 THEN 'Profit' ELSE 'Loss' END AS result
+FROM ledger GROUP BY billing_month
+"""
+
+BALANCE_HISTOGRAM_SQL = UNIFIED_LEDGER_CTE + """
+, rows AS (SELECT remaining_balance AS x, critical_alert FROM ledger WHERE remaining_balance IS NOT NULL)
+, b AS (SELECT CAST(min(x) * 100 AS HUGEINT) AS lo, CAST(max(x) * 100 AS HUGEINT) AS hi, min(x) AS lo_m, max(x) AS hi_m FROM rows)
+, binned AS (
+  SELECT CASE WHEN b.hi = b.lo THEN 0
+              ELSE CAST((58 * (CAST(x * 100 AS HUGEINT) - b.lo) + (b.hi - b.lo) - 1) // (2 * (b.hi - b.lo)) AS INTEGER) END AS bin,
+         critical_alert, b.lo_m, b.hi_m
+  FROM rows, b)
+SELECT bin, critical_alert,
+       CASE WHEN min(hi_m) = min(lo_m) THEN CAST(min(lo_m) AS DOUBLE)
+            ELSE CAST(min(lo_m) AS DOUBLE) + bin * CAST(min(hi_m) - min(lo_m) AS DOUBLE) / 29.0 END AS bin_center,
+       count(*) AS n
+FROM binned GROUP BY bin, critical_alert
+"""
+
+RISK_MATRIX_CELLS_SQL = UNIFIED_LEDGER_CTE + """
+SELECT CAST(floor(days_past_due / 30) AS BIGINT) AS days_cell,
+       CAST(floor(remaining_balance / 1000) AS BIGINT) AS balance_cell,
+       risk_tier, count(*) AS n
+FROM ledger WHERE days_past_due IS NOT NULL AND remaining_balance IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PORTFOLIO_KPIS_SQL = UNIFIED_LEDGER_CTE + """
+SELECT count(*) AS accounts, count(*) FILTER (WHERE critical_alert) AS alerts,
+       CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(coalesce(sum(net_profit), 0) AS DECIMAL(28,2)) AS total_net_profit
+FROM ledger
+"""
+
+QUICK_INSIGHTS_SQL = UNIFIED_LEDGER_CTE + """
+, top AS (SELECT risk_tier FROM ledger WHERE risk_tier IS NOT NULL GROUP BY risk_tier
+          ORDER BY count(*) DESC, risk_tier LIMIT 1)
+SELECT count(*) FILTER (WHERE critical_alert) AS alert_count,
+       count(*) FILTER (WHERE risk_tier = 'Severe') AS severe_count,
+       CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_outstanding,
+       (SELECT risk_tier FROM top) AS top_tier,
+       coalesce((SELECT risk_tier FROM top) || ' contains the most accounts', 'No risk-tier information available') AS insight
+FROM ledger
+"""
+
+TIER_BREAKDOWN_SQL = UNIFIED_LEDGER_CTE + "SELECT risk_tier, count(*) AS n FROM ledger GROUP BY risk_tier"
+
+ALERT_FEED_SQL = UNIFIED_LEDGER_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY days_past_due DESC NULLS LAST, remaining_balance DESC NULLS LAST, debtor_id) AS INTEGER) AS position,
+       debtor_id, debtor_name, remaining_balance, days_past_due, risk_tier,
+       CASE WHEN days_past_due > 0 THEN 'Payment overdue by ' || days_past_due || ' days'
+            ELSE 'Critical account requires review' END AS description
+FROM ledger WHERE critical_alert
+ORDER BY position LIMIT 4
+"""
+
+TOP_BALANCES_SQL = UNIFIED_LEDGER_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY remaining_balance DESC NULLS LAST, debtor_id) AS INTEGER) AS position,
+       debtor_id, debtor_name, remaining_balance
+FROM ledger ORDER BY position LIMIT 5
+"""
+
+CRITICAL_EXPOSURE_SQL = UNIFIED_LEDGER_CTE + """
+SELECT count(*) FILTER (WHERE critical_alert) AS alerted, count(*) AS accounts,
+       CAST(coalesce(sum(remaining_balance) FILTER (WHERE critical_alert), 0) AS DECIMAL(28,2)) AS alerted_balance
+FROM ledger
+"""
+
+PROFIT_VERDICT_SQL = UNIFIED_LEDGER_CTE + """
+, t AS (SELECT CAST(coalesce(sum(net_profit), 0) AS DECIMAL(28,2)) AS total FROM ledger)
+SELECT total AS total_net_profit, CASE WHEN total >= 0 THEN 'net profit' ELSE 'net loss' END AS verdict,
+       abs(total) AS amount FROM t
+"""
+
+PORTFOLIO_STATS_SQL = UNIFIED_LEDGER_CTE + """
+SELECT count(*) FILTER (WHERE is_blacklisted) AS blacklisted,
+       CAST(round(avg(CAST(remaining_balance AS DECIMAL(38,10))), 2) AS DECIMAL(18,2)) AS mean_balance,
+       count(*) AS accounts
+FROM ledger
+"""
+
+PORTFOLIO_SUMMARY_SQL = UNIFIED_LEDGER_CTE + """
+, scoped AS (SELECT 'all' AS scope, * FROM ledger UNION ALL SELECT 'flagged' AS scope, * FROM ledger WHERE critical_alert)
+, tiers AS (SELECT scope, risk_tier, count(*) AS n FROM scoped GROUP BY scope, risk_tier)
+, tier_text AS (SELECT scope, string_agg(risk_tier || ': ' || n, ', ' ORDER BY risk_tier) AS tier_counts
+                FROM tiers WHERE risk_tier IS NOT NULL GROUP BY scope)
+, scopes AS (SELECT * FROM (VALUES ('all'), ('flagged')) v(scope))
+SELECT s.scope, count(l.scope) AS accounts,
+       count(*) FILTER (WHERE l.critical_alert) AS alerts,
+       CAST(coalesce(sum(l.remaining_balance), 0) AS DECIMAL(28,2)) AS outstanding,
+       CAST(coalesce(sum(l.net_profit), 0) AS DECIMAL(28,2)) AS net_profit,
+       coalesce(min(t.tier_counts), '') AS tier_counts,
+       count(*) FILTER (WHERE l.is_blacklisted) AS blacklisted,
+       count(*) FILTER (WHERE l.has_external_debts) AS external_debts
+FROM scopes s LEFT JOIN scoped l ON l.scope = s.scope LEFT JOIN tier_text t ON t.scope = s.scope
+GROUP BY s.scope
+"""
+
+ACCOUNT_LOOKUP_SQL = UNIFIED_LEDGER_CTE + """
+, ids AS (SELECT DISTINCT TRY_CAST(NULLIF(regexp_extract(question, '(?i)debtor[_\\s]?([0-9]+)', 1), '') AS BIGINT) AS debtor_id
+          FROM portfolio_questions)
+SELECT * FROM ledger WHERE debtor_id IN (SELECT debtor_id FROM ids WHERE debtor_id IS NOT NULL)
+"""
+
+BROWSE_ACCOUNTS_SQL = UNIFIED_LEDGER_CTE + """
+, m AS (SELECT * FROM ledger
+        WHERE contains(lower(debtor_name), 'müller') OR contains(lower(risk_tier), 'müller')
+           OR contains(CAST(debtor_id AS VARCHAR), 'müller'))
+, numbered AS (SELECT row_number() OVER (ORDER BY remaining_balance DESC NULLS LAST, debtor_id) AS rn, * FROM m)
+SELECT CAST(rn - 10 AS INTEGER) AS position, debtor_id, debtor_name, remaining_balance, days_past_due, critical_alert, risk_tier
+FROM numbered WHERE rn BETWEEN 11 AND 20
+"""
+
+FLAGGED_ABOVE_BALANCE_ORACLE_SQL = UNIFIED_LEDGER_CTE + "SELECT * FROM ledger WHERE critical_alert AND remaining_balance > 5000"
+
+TIER_BALANCE_TOTAL_ORACLE_SQL = UNIFIED_LEDGER_CTE + """
+SELECT risk_tier, count(*) AS n, CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_balance
+FROM ledger GROUP BY risk_tier
+"""

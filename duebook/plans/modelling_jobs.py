@@ -28,6 +28,7 @@ from duebook.operators.training import (
     SYNTHETIC_BANKING_MAPPING,
     labeled_rows as labeled,
 )
+from duebook.plans.ledger_jobs import UNIFIED_LEDGER_CTE
 from duebook.plans.inputs import (
     REPORT_AS_OF,
     draft_modeling_table,
@@ -252,3 +253,183 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
     return run_train_evaluate_rank(spark, folder, job_folder(spark, "train_evaluate_rank"))
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# queries above.
+
+STANDARDIZE_BANK_DEBT_SQL = """
+SELECT 'bank_debt' AS source, CAST(id AS VARCHAR) AS record_id,
+       CAST(CASE WHEN actual_recovery_amount IS NULL THEN NULL WHEN actual_recovery_amount > 0 THEN 1 ELSE 0 END AS INTEGER) AS outcome_repaid,
+       CAST(expected_recovery_amount AS DECIMAL(18,2)) AS balance_amount, CAST(1.0 AS DOUBLE) AS debt_ratio,
+       CAST(NULL AS INTEGER) AS days_past_due, CAST(NULL AS INTEGER) AS risk_flag
+FROM bank_recoveries
+"""
+
+STANDARDIZE_COLLECTIONS_SQL = """
+SELECT 'collections' AS source, customer_id AS record_id,
+       CAST(coalesce(payment_status = 'Paid', false) AS INTEGER) AS outcome_repaid,
+       CAST(outstanding_amount AS DECIMAL(18,2)) AS balance_amount,
+       CAST(outstanding_amount AS DOUBLE) / CAST(CASE WHEN loan_amount IS NULL THEN NULL ELSE greatest(loan_amount, 1) END AS DOUBLE) AS debt_ratio,
+       CAST(days_past_due AS INTEGER) AS days_past_due,
+       CAST(coalesce(lower(risk_level) IN ('high', 'severe', 'critical'), false) AS INTEGER) AS risk_flag
+FROM collection_accounts
+"""
+
+STANDARDIZE_INVOICE_DELAY_SQL = """
+SELECT 'invoice_delay' AS source, CAST(cust_num AS VARCHAR) AS record_id,
+       CAST(CASE WHEN delay_flag IS NULL THEN NULL WHEN delay_flag = 0 THEN 1 ELSE 0 END AS INTEGER) AS outcome_repaid,
+       CAST(amount AS DECIMAL(18,2)) AS balance_amount, CAST(1.0 AS DOUBLE) AS debt_ratio,
+       CAST(NULL AS INTEGER) AS days_past_due, CAST(NULL AS INTEGER) AS risk_flag
+FROM invoice_delays
+"""
+
+STANDARDIZE_SYNTHETIC_BANKING_SQL = """
+SELECT 'synthetic_banking' AS source, customer_id AS record_id,
+       CAST(coalesce(loan_status = 'Closed', false) AS INTEGER) AS outcome_repaid,
+       CAST(outstanding_balance AS DECIMAL(18,2)) AS balance_amount,
+       CAST(outstanding_balance AS DOUBLE) / CAST(CASE WHEN loan_amount IS NULL THEN NULL ELSE greatest(loan_amount, 1) END AS DOUBLE) AS debt_ratio,
+       CAST(days_past_due AS INTEGER) AS days_past_due, CAST(NULL AS INTEGER) AS risk_flag
+FROM bank_loans
+"""
+
+MODELING_CTE = (
+    "WITH modeling AS ("
+    + STANDARDIZE_BANK_DEBT_SQL
+    + " UNION ALL "
+    + STANDARDIZE_COLLECTIONS_SQL
+    + " UNION ALL "
+    + STANDARDIZE_INVOICE_DELAY_SQL
+    + "), labeled AS (SELECT * FROM modeling WHERE outcome_repaid IS NOT NULL"
+    " AND source IN ('collections', 'invoice_delay')),"
+    " scored AS (SELECT *, 1.0 / (1.0 + exp(-(2.0 + (-0.00001) * CAST(balance_amount AS DOUBLE) + (-3.3) * debt_ratio)))"
+    " AS predicted_probability FROM labeled)\n"
+)
+
+MODELING_TABLE_SQL = MODELING_CTE + "SELECT * FROM modeling"
+
+LABELED_ROWS_SQL = MODELING_CTE + "SELECT * FROM labeled"
+
+FEATURE_MISSINGNESS_SQL = MODELING_CTE + """
+SELECT f.feature, f.n_missing, t.n AS n_rows FROM (
+  SELECT 'balance_amount' AS feature, count(*) FILTER (WHERE balance_amount IS NULL) AS n_missing FROM labeled
+  UNION ALL SELECT 'debt_ratio', count(*) FILTER (WHERE debt_ratio IS NULL) FROM labeled
+  UNION ALL SELECT 'days_past_due', count(*) FILTER (WHERE days_past_due IS NULL) FROM labeled
+  UNION ALL SELECT 'risk_flag', count(*) FILTER (WHERE risk_flag IS NULL) FROM labeled
+) f, (SELECT count(*) AS n FROM labeled) t
+"""
+
+DUPLICATE_RECORD_KEYS_SQL = MODELING_CTE + """
+SELECT source, record_id, count(*) AS n FROM modeling GROUP BY source, record_id HAVING count(*) > 1
+"""
+
+DUPLICATE_RECORD_ROWS_SQL = MODELING_CTE + """
+SELECT m.* FROM modeling m
+JOIN (SELECT source, record_id FROM modeling GROUP BY source, record_id HAVING count(*) > 1) d
+  ON m.source IS NOT DISTINCT FROM d.source AND m.record_id IS NOT DISTINCT FROM d.record_id
+"""
+
+MODELING_DATA_CHECKS_SQL = MODELING_CTE + """
+, k AS (SELECT source, record_id, count(*) AS n FROM modeling GROUP BY source, record_id)
+SELECT 'rows_present' AS "check", (SELECT count(*) FROM modeling) AS n_rows, (SELECT count(*) FROM modeling) > 0 AS passed
+UNION ALL
+SELECT 'duplicate_ids', CAST(coalesce((SELECT sum(n) FROM k WHERE n > 1), 0) AS BIGINT),
+       coalesce((SELECT sum(n) FROM k WHERE n > 1), 0) = 0
+UNION ALL
+SELECT 'negative_balance', (SELECT count(*) FROM modeling WHERE balance_amount < 0),
+       (SELECT count(*) FROM modeling WHERE balance_amount < 0) = 0
+"""
+
+SOURCE_COUNTS_SQL = MODELING_CTE + """
+SELECT count(*) AS total_rows, count(DISTINCT source) AS total_sources,
+       count(outcome_repaid) AS labelled_rows,
+       count(DISTINCT source) FILTER (WHERE outcome_repaid IS NOT NULL) AS labelled_sources
+FROM modeling
+"""
+
+LABEL_BALANCE_SQL = MODELING_CTE + """
+SELECT source, count(*) AS n, avg(CAST(outcome_repaid AS DOUBLE)) AS pct_repaid
+FROM modeling WHERE outcome_repaid IS NOT NULL GROUP BY source
+"""
+
+PREDICT_PROBABILITY_SQL = MODELING_CTE + "SELECT * FROM scored"
+
+EVALUATE_MODEL_SQL = MODELING_CTE + """
+, kept AS (SELECT * FROM scored WHERE balance_amount IS NOT NULL AND predicted_probability IS NOT NULL)
+, per_score AS (SELECT predicted_probability AS s, count(*) FILTER (WHERE outcome_repaid = 1) AS pos,
+                       count(*) FILTER (WHERE outcome_repaid = 0) AS neg FROM kept GROUP BY 1)
+, ranked AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+             FROM per_score)
+, a AS (SELECT sum(pos) AS p, sum(neg) AS q, sum(pos * (below + neg / 2.0)) AS w FROM ranked)
+SELECT (SELECT count(*) FROM kept) AS n_rows,
+       (SELECT avg(CASE WHEN (CASE WHEN predicted_probability > 0.5 THEN 1 ELSE 0 END) = outcome_repaid THEN 1.0 ELSE 0.0 END) FROM kept) AS accuracy,
+       CASE WHEN p > 0 AND q > 0 THEN w / (p * q) END AS auc
+FROM a
+"""
+
+REPAYMENT_AUC_SQL = MODELING_CTE + """
+, scoped AS (SELECT source AS scope, predicted_probability AS s, outcome_repaid AS y FROM scored WHERE predicted_probability IS NOT NULL
+             UNION ALL SELECT 'all', predicted_probability, outcome_repaid FROM scored WHERE predicted_probability IS NOT NULL)
+, per_score AS (SELECT scope, s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM scoped GROUP BY 1, 2)
+, ranked AS (SELECT scope, pos, neg,
+                    coalesce(sum(neg) OVER (PARTITION BY scope ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+             FROM per_score)
+SELECT scope, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM ranked GROUP BY scope
+"""
+
+CONFUSION_MATRIX_SQL = MODELING_CTE + """
+SELECT CAST(CASE WHEN predicted_probability > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS predicted,
+       CAST(outcome_repaid AS INTEGER) AS actual, count(*) AS n
+FROM scored WHERE balance_amount IS NOT NULL AND predicted_probability IS NOT NULL GROUP BY 1, 2
+"""
+
+_LEDGER_SCORES = """
+, scored_ledger AS (
+  SELECT *, CAST(remaining_balance AS DOUBLE) / CAST(CASE WHEN original_debt IS NULL THEN NULL ELSE greatest(original_debt, 1) END AS DOUBLE) AS debt_ratio
+  FROM ledger
+), probs AS (
+  SELECT *, 1.0 / (1.0 + exp(-(2.0 + (-0.00001) * CAST(remaining_balance AS DOUBLE) + (-3.3) * debt_ratio))) AS p FROM scored_ledger
+), rankings AS (
+  SELECT debtor_id, debtor_name, remaining_balance, critical_alert, risk_tier, p AS predicted_payment_probability,
+         CAST(round(CAST(p * CAST(remaining_balance AS DOUBLE) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS expected_recovery_value,
+         CASE WHEN critical_alert = false THEN 'Not Flagged' WHEN p >= 0.6 THEN 'High Priority'
+              WHEN p >= 0.3 THEN 'Medium Priority' ELSE 'Low Priority - consider write-off' END AS worth_pursuing
+  FROM probs
+)
+"""
+
+SCORE_NEW_ACCOUNTS_SQL = """
+SELECT *, CAST(original_debt - amount_paid AS DECIMAL(19,2)) AS remaining_balance,
+       CAST(original_debt - amount_paid AS DECIMAL(19,2)) AS balance_amount,
+       CAST(original_debt - amount_paid AS DOUBLE) / CAST(CASE WHEN original_debt IS NULL THEN NULL ELSE greatest(original_debt, 1) END AS DOUBLE) AS debt_ratio,
+       CAST(DATE '2027-01-01' - billing_month AS INTEGER) AS days_past_due,
+       1.0 / (1.0 + exp(-(2.0 + (-0.00001) * CAST(original_debt - amount_paid AS DOUBLE)
+              + (-3.3) * (CAST(original_debt - amount_paid AS DOUBLE) / CAST(CASE WHEN original_debt IS NULL THEN NULL ELSE greatest(original_debt, 1) END AS DOUBLE))))) AS predicted_payment_probability
+FROM new_accounts
+"""
+
+
+def _ledger_sql(tail: str) -> str:
+    return UNIFIED_LEDGER_CTE + _LEDGER_SCORES + tail
+
+
+SCORING_FEATURES_SQL = _ledger_sql("""
+SELECT debtor_id, remaining_balance AS balance_amount, debt_ratio,
+       CAST(CASE WHEN is_blacklisted OR has_external_debts THEN 1
+                 WHEN NOT (is_blacklisted OR has_external_debts) THEN 0 END AS INTEGER) AS risk_flag
+FROM scored_ledger
+""")
+
+RECOVERY_RANKINGS_SQL = _ledger_sql("SELECT * FROM rankings")
+
+COLLECTION_PRIORITY_COUNTS_SQL = _ledger_sql("""
+SELECT worth_pursuing, count(*) AS n, CAST(coalesce(sum(expected_recovery_value), 0) AS DECIMAL(28,2)) AS total_expected_recovery
+FROM rankings GROUP BY worth_pursuing
+""")
+
+TOP_EXPECTED_RECOVERY_SQL = _ledger_sql("""
+SELECT CAST(row_number() OVER (ORDER BY expected_recovery_value DESC NULLS LAST, debtor_id) AS INTEGER) AS position, *
+FROM rankings ORDER BY position LIMIT 15
+""")

@@ -22,3 +22,12 @@ def question_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.question_prompts(questions_input(spark, folder), unified(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the raw table, used to test extract_debtor_id.
+
+EXTRACT_DEBTOR_ID_SQL = """
+SELECT question_id,
+       TRY_CAST(NULLIF(regexp_extract(question, '(?i)debtor[_\\s]?([0-9]+)', 1), '') AS BIGINT) AS debtor_id
+FROM portfolio_questions
+"""

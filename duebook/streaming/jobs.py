@@ -86,3 +86,50 @@ def streaming_new_account_scoring(spark: SparkSession, folder: str) -> DataFrame
     out = os.path.join(work, "scores")
     _run(start_file_sink(scores, out, os.path.join(work, "checkpoint")))
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB dialect): what the streaming jobs hold once every
+# record has arrived.
+
+UNIFIED_LEDGER_UPSERT_SQL = """
+WITH latest AS (
+  SELECT DISTINCT l.* FROM debtor_ledger l
+  JOIN (SELECT debtor_id, max(received_at) AS received_at FROM debtor_ledger GROUP BY debtor_id) m
+    ON l.debtor_id = m.debtor_id AND l.received_at = m.received_at
+), unified AS (
+  SELECT l.debtor_id, l.debtor_name, l.billing_month, l.original_debt, l.amount_paid, l.cost_to_acquire,
+         r.is_blacklisted, r.has_external_debts,
+         CAST(round(l.original_debt - l.amount_paid, 2) AS DECIMAL(18,2)) AS remaining_balance,
+         CAST(round(l.amount_paid - l.cost_to_acquire, 2) AS DECIMAL(18,2)) AS net_profit,
+         CAST(DATE '2027-01-01' - l.billing_month AS INTEGER) AS days_past_due,
+         (round(l.original_debt - l.amount_paid, 2) > 0 AND (r.is_blacklisted OR r.has_external_debts)) AS critical_alert,
+         l.received_at
+  FROM latest l LEFT JOIN risk_registry r ON l.debtor_id = r.debtor_id
+)
+SELECT debtor_id, debtor_name, billing_month, original_debt, amount_paid, cost_to_acquire, is_blacklisted,
+       has_external_debts, remaining_balance, net_profit, days_past_due, critical_alert,
+       CASE WHEN critical_alert AND remaining_balance > 5000 THEN 'Severe' WHEN critical_alert THEN 'Critical'
+            WHEN remaining_balance > 0 THEN 'Watch' ELSE 'Clear' END AS risk_tier,
+       received_at
+FROM unified
+"""
+
+STREAMING_CRITICAL_ALERTS_SQL = """
+WITH unified AS (
+  SELECT DISTINCT l.debtor_id, l.received_at, l.debtor_name,
+         CAST(round(l.original_debt - l.amount_paid, 2) AS DECIMAL(18,2)) AS remaining_balance,
+         CAST(DATE '2027-01-01' - l.billing_month AS INTEGER) AS days_past_due,
+         (round(l.original_debt - l.amount_paid, 2) > 0 AND (r.is_blacklisted OR r.has_external_debts)) AS critical_alert
+  FROM debtor_ledger l LEFT JOIN risk_registry r ON l.debtor_id = r.debtor_id
+)
+SELECT debtor_id, received_at, debtor_name, remaining_balance, days_past_due,
+       CASE WHEN remaining_balance > 5000 THEN 'Severe' ELSE 'Critical' END AS risk_tier
+FROM unified WHERE critical_alert
+"""
+
+STREAMING_MONTHLY_PNL_SQL = """
+SELECT billing_month,
+       CAST(coalesce(sum(round(amount_paid - cost_to_acquire, 2)), 0) AS DECIMAL(28,2)) AS total_net_profit,
+       CASE WHEN coalesce(sum(round(amount_paid - cost_to_acquire, 2)), 0) >= 0 THEN 'Profit' ELSE 'Loss' END AS result
+FROM debtor_ledger GROUP BY billing_month
+"""
