@@ -212,6 +212,10 @@ def question_context(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     ``account`` when the named id is in the ledger (its rows as text);
     otherwise a flagged-only or whole-portfolio summary.
     """
+    return _contexts(questions, ledger).drop("question")
+
+
+def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     with_ids = questions.select("question_id", "question", extract_debtor_id_col().alias("_id"))
     requested = with_ids.where(F.col("_id").isNotNull()).select(F.col("_id").alias("debtor_id")).distinct()
     accounts = _account_texts(ledger, requested).withColumnRenamed("debtor_id", "_id")
@@ -247,13 +251,13 @@ def question_context(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         kind.alias("context_kind"),
         F.when(kind == "account", F.col("_id")).alias("debtor_id"),
         context.alias("context"),
+        "question",
     )
 
 
 def question_prompts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     """question_id, prompt: instruction, the question's context, then the question."""
-    ctx = question_context(questions, ledger)
-    joined = ctx.join(questions.select("question_id", "question"), "question_id")
+    ctx = _contexts(questions, ledger)
     prompt = F.concat(
         F.lit(ASSISTANT_INSTRUCTION),
         F.lit("\n\n"),
@@ -261,7 +265,7 @@ def question_prompts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         F.lit("\n\nQuestion: "),
         F.coalesce(F.col("question"), F.lit("")),
     )
-    return joined.select("question_id", prompt.alias("prompt"))
+    return ctx.select("question_id", prompt.alias("prompt"))
 
 
 def requested_ids(questions: DataFrame) -> DataFrame:
