@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import bool_text, count_true, money_sum, money_text, round_money
 from duebook.operators.ledger import TIER_CRITICAL, TIER_SEVERE
+from duebook.schemas import MONEY_SUM
 
 LEDGER_VIEW = "ledger"
 
@@ -210,8 +211,25 @@ def portfolio_stats(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _summary_of(ledger: DataFrame) -> DataFrame:
-    per_tier = ledger.groupBy("risk_tier").agg(
+def portfolio_summary(ledger: DataFrame, flagged_only: bool | None = None) -> DataFrame:
+    """Counts, totals, tier breakdown and flag counts, per scope.
+
+    ``flagged_only=None`` gives two rows, scope ``all`` and ``flagged``
+    (alerted rows only); ``True`` / ``False`` give just that scope. Both
+    scopes come from one pass: each row is tagged with the scopes it belongs
+    to, aggregated per (scope, tier) with map-side partial aggregation, and
+    the at most eight per-tier rows are folded into one row per scope. A
+    scope without rows still gets a row of zeros.
+    """
+    spark = ledger.sparkSession
+    scopes = [s for s, keep in (("all", flagged_only in (None, False)), ("flagged", flagged_only in (None, True))) if keep]
+    tagged = ledger.withColumn(
+        "scope",
+        F.explode(
+            F.when(F.col("critical_alert"), F.array(F.lit("all"), F.lit("flagged"))).otherwise(F.array(F.lit("all")))
+        ),
+    ).where(F.col("scope").isin(*scopes))
+    per_tier = tagged.groupBy("scope", "risk_tier").agg(
         F.count(F.lit(1)).alias("accounts"),
         count_true("critical_alert").cast("long").alias("alerts"),
         F.sum("remaining_balance").alias("outstanding"),
@@ -219,7 +237,6 @@ def _summary_of(ledger: DataFrame) -> DataFrame:
         count_true("is_blacklisted").cast("long").alias("blacklisted"),
         count_true("has_external_debts").cast("long").alias("external_debts"),
     )
-    # At most one row per tier reaches this second, global aggregate.
     tier_text = F.array_join(
         F.sort_array(
             F.collect_list(
@@ -231,34 +248,28 @@ def _summary_of(ledger: DataFrame) -> DataFrame:
         ),
         ", ",
     )
-    return per_tier.agg(
-        F.coalesce(F.sum("accounts"), F.lit(0)).cast("long").alias("accounts"),
-        F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alerts"),
-        money_sum("outstanding").alias("outstanding"),
-        money_sum("net_profit").alias("net_profit"),
+    # At most one row per (scope, tier) reaches this second aggregate.
+    per_scope = per_tier.groupBy("scope").agg(
+        F.sum("accounts").alias("accounts"),
+        F.sum("alerts").alias("alerts"),
+        F.sum("outstanding").alias("outstanding"),
+        F.sum("net_profit").alias("net_profit"),
         tier_text.alias("tier_counts"),
-        F.coalesce(F.sum("blacklisted"), F.lit(0)).cast("long").alias("blacklisted"),
-        F.coalesce(F.sum("external_debts"), F.lit(0)).cast("long").alias("external_debts"),
+        F.sum("blacklisted").alias("blacklisted"),
+        F.sum("external_debts").alias("external_debts"),
+    )
+    scope_table = spark.createDataFrame([(s,) for s in scopes], "scope string")
+    joined = scope_table.join(F.broadcast(per_scope), "scope", "left")
+    return joined.select(
+        "scope",
+        F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
+        F.coalesce(F.col("alerts"), F.lit(0)).cast("long").alias("alerts"),
+        F.coalesce(F.col("outstanding"), F.lit(0)).cast(MONEY_SUM).alias("outstanding"),
+        F.coalesce(F.col("net_profit"), F.lit(0)).cast(MONEY_SUM).alias("net_profit"),
+        F.coalesce(F.col("tier_counts"), F.lit("")).alias("tier_counts"),
+        F.coalesce(F.col("blacklisted"), F.lit(0)).cast("long").alias("blacklisted"),
+        F.coalesce(F.col("external_debts"), F.lit(0)).cast("long").alias("external_debts"),
     )
-
-
-def portfolio_summary(ledger: DataFrame, flagged_only: bool | None = None) -> DataFrame:
-    """Counts, totals, tier breakdown and flag counts, per scope.
-
-    ``flagged_only=None`` gives two rows, scope ``all`` and ``flagged``
-    (alerted rows only); ``True`` / ``False`` give just that scope.
-    """
-    scopes = []
-    if flagged_only in (None, False):
-        scopes.append(_summary_of(ledger).select(F.lit("all").alias("scope"), "*"))
-    if flagged_only in (None, True):
-        scopes.append(
-            _summary_of(ledger.where(F.col("critical_alert"))).select(F.lit("flagged").alias("scope"), "*")
-        )
-    out = scopes[0]
-    for extra in scopes[1:]:
-        out = out.unionByName(extra)
-    return out
 
 
 def account_lookup(ledger: DataFrame, ids: DataFrame | list[int]) -> DataFrame:
