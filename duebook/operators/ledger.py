@@ -113,19 +113,20 @@ def guarded_registry_join(master: DataFrame, registry: DataFrame, fill_missing_f
     """
     by_id = registry if _REGISTRY_ROWS in registry.columns else registry_by_debtor(registry)
     joined = master.join(by_id, on="debtor_id", how="left")
-    # The check names the ledger row (id and name). Referencing a ledger-only
-    # column keeps the optimizer from evaluating it on the registry side
-    # alone, where it would fire for repeated ids the ledger never holds
-    # (a null-rejecting filter downstream can turn the join into an inner
-    # join and push one-sided predicates below it).
+    # The check names the ledger row (id and billing month). Referencing a
+    # ledger-only column keeps the optimizer from evaluating it on the
+    # registry side alone, where it would fire for repeated ids the ledger
+    # never holds (a null-rejecting filter downstream can turn the join into
+    # an inner join and push one-sided predicates below it). The month is a
+    # small fixed-width column, so reading it costs little.
     check = F.when(
         F.col(_REGISTRY_ROWS) > 1,
         F.raise_error(
             F.concat(
                 F.lit("ledger debtor_id "),
                 F.col("debtor_id").cast("string"),
-                F.lit(" ("),
-                F.coalesce(master["debtor_name"], F.lit("NA")),
+                F.lit(" (billing month "),
+                F.coalesce(master["billing_month"].cast("string"), F.lit("NA")),
                 F.lit(") matches "),
                 F.col(_REGISTRY_ROWS).cast("string"),
                 F.lit(" risk registry rows; the join would duplicate ledger rows"),

@@ -17,9 +17,9 @@ refitting.
 
 AUC is computed exactly at any size: rows are reduced to (score, positives,
 negatives), scores are cut into quantile buckets, bucket-level negative
-counts give each bucket's offset (a table of at most a few thousand rows),
-and a window partitioned by bucket gives the negatives ranked below each
-score. No step sorts all scores in one task.
+counts give each bucket's offset (at most a few thousand numbers), and a
+window partitioned by bucket gives the negatives ranked below each score.
+No step sorts all scores in one task.
 """
 
 from __future__ import annotations
@@ -293,29 +293,37 @@ def auc_by_scope(
     AUC = P(score of a positive > score of a negative), ties counting one
     half; null when a scope has no positives or no negatives. Columns:
     scope, n_pos, n_neg, auc.
+
+    Rows are reduced to (scope, score, positives, negatives). Bucket edges
+    are quantiles of the distinct scores of scope ``all``; every scope is a
+    subset of it, so no scope's bucket is larger than ``all``'s. Two small
+    results reach the driver: at most ``n_buckets`` edges and one negative
+    count per (scope, bucket), whose running sums become each bucket's
+    offset. A window per (scope, bucket) then counts the negatives below
+    each score inside its bucket.
     """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = scored.sparkSession
     rows = _scoped(_scored_rows(scored, score, label), scope_col)
     per_score = rows.groupBy("scope", F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    edges = _quantile_edges(per_score, "_s", n_buckets)
-    # One small row per scope: the edges of its score buckets.
-    bucketed = per_score.join(F.broadcast(edges), "scope").withColumn(
-        "_bkt", _bucket_of(F.col("_s"), F.col("_edges"), n_buckets)
-    ).drop("_edges")
-    per_bucket = bucketed.groupBy("scope", "_bkt").agg(F.sum("_neg").alias("_bneg"))
-    offsets = per_bucket.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_bneg").over(
-                Window.partitionBy("scope").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("scope", "_bkt", "_off")
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    edges = per_score.where(F.col("scope") == "all").agg(F.percentile_approx("_s", probs, 10000)).first()[0] or []
+    splits = [float("-inf")] + sorted({float(e) for e in edges if e is not None and not math.isnan(e)}) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_bkt", handleInvalid="keep").transform(per_score)
+
+    offsets, running = [], {}
+    per_bucket = bucketed.groupBy("scope", "_bkt").agg(F.sum("_neg").alias("_bneg")).collect()
+    for r in sorted(per_bucket, key=lambda r: (r["scope"], r["_bkt"])):
+        offsets.append((r["scope"], float(r["_bkt"]), running.get(r["scope"], 0)))
+        running[r["scope"]] = running.get(r["scope"], 0) + int(r["_bneg"])
+    offsets_df = spark.createDataFrame(offsets, "scope string, _bkt double, _off long")
+
     within = Window.partitionBy("scope", "_bkt").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (
-        bucketed.join(F.broadcast(offsets), ["scope", "_bkt"])
+        bucketed.join(F.broadcast(offsets_df), ["scope", "_bkt"])
         .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_neg").over(within), F.lit(0)))
         .withColumn(
             "_wins", F.col("_pos").cast("double") * (F.col("_below").cast("double") + F.col("_neg").cast("double") / 2.0)
