@@ -33,6 +33,7 @@ from duebook.plans.inputs import (
 )
 from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT
 from duebook.sources.contracts import schema_report
+from duebook.sources.csv_io import write_table
 from duebook.sources.tables import load_validated, read_table
 from duebook.sources.workspace import job_folder
 
@@ -52,11 +53,13 @@ def run_ledger_batch(
     out_dir: str,
     rate=REPORTING_RATE,
     as_of: dt.date | str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Whole batch ledger run; returns the written unified ledger.
 
     Writes ``unified_ledger``, ``rate_audit``, ``notification_queue`` and
-    ``monthly_pnl`` under ``out_dir`` as Parquet, replacing earlier runs.
+    ``monthly_pnl`` under ``out_dir`` (Parquet, or CSV with ``fmt="csv"``),
+    replacing earlier runs.
     Fails before writing anything when a contract is broken, and fails the
     ledger write when a ledger id matches several registry rows.
     """
@@ -65,12 +68,16 @@ def run_ledger_batch(
     ledger = L.unified_ledger(master, registry, rate=rate, as_of=as_of)
 
     ledger_path = os.path.join(out_dir, LEDGER_TABLE)
+    # The ledger is written once as Parquet and read back, so the side
+    # outputs reuse it instead of recomputing the join.
     ledger.write.mode("overwrite").parquet(ledger_path)
     written = spark.read.parquet(ledger_path)
+    if fmt != "parquet":
+        write_table(written, os.path.join(out_dir, f"{LEDGER_TABLE}_{fmt}"), fmt)
 
-    L.rate_audit(spark, rate).write.mode("overwrite").parquet(os.path.join(out_dir, RATE_AUDIT_TABLE))
-    N.notification_queue(written).write.mode("overwrite").parquet(os.path.join(out_dir, QUEUE_TABLE))
-    P.monthly_pnl(written).write.mode("overwrite").parquet(os.path.join(out_dir, MONTHLY_TABLE))
+    write_table(L.rate_audit(spark, rate), os.path.join(out_dir, RATE_AUDIT_TABLE), fmt)
+    write_table(N.notification_queue(written), os.path.join(out_dir, QUEUE_TABLE), fmt)
+    write_table(P.monthly_pnl(written), os.path.join(out_dir, MONTHLY_TABLE), fmt)
     log.info("ledger batch run written to %s", out_dir)
     return written
 

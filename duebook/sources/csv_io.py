@@ -1,7 +1,7 @@
 """CSV scan and sink, for exchanging tables with spreadsheet-style tools.
 
 The scan reads a headed file whose empty and ``NA`` cells are missing and
-whose cells may carry surrounding whitespace. Pass a schema wherever the
+trims whitespace around unquoted cells. Pass a schema wherever the
 layout is known: inference reads the data an extra time. The sink
 overwrites its target, quotes with ``"`` and keeps multi-line cells (such
 as email drafts) intact; read those back with ``multi_line=True``.
@@ -37,11 +37,28 @@ def csv_scan(
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV, replacing whatever was at ``path``."""
+    """Write ``df`` as headed CSV, replacing whatever was at ``path``.
+
+    Values are written exactly (no trimming) and every field is quoted, so
+    padding inside a value survives a later trimming scan.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("quoteAll", True)
         .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a job output, replacing what was there, as Parquet or headed CSV."""
+    if fmt == "csv":
+        csv_sink(df, path)
+    elif fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError(f"unknown output format {fmt!r}")
