@@ -99,7 +99,9 @@ def ledger_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_validated_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return load_validated(read_table(spark, folder, "debtor_ledger"), MASTER_LEDGER_CONTRACT, "debtor_ledger")
+    return load_validated(
+        read_table(spark, folder, "debtor_ledger"), MASTER_LEDGER_CONTRACT, "debtor_ledger", report=True
+    )
 
 
 def validate_schema_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,18 +69,24 @@ def load_validated(
     df_name: str,
     date_cols: Sequence[str] = ("billing_month",),
     observation: Observation | None = None,
+    report: bool = False,
 ) -> DataFrame:
     """Make the listed date columns dates (where present), then check the contract.
 
     Rows are returned unchanged, repeats and nulls kept. The column count is
-    logged at once; pass an ``Observation`` to have the row count reported
-    by the first action on the result, without an extra pass over the data.
+    logged at once. ``report=True`` also counts and logs the rows now (for
+    Parquet the count comes from file footers); alternatively pass an
+    ``Observation`` to have the row count recorded by the first action on
+    the result, without an extra pass over the data.
     """
     for c in date_cols:
         if c in df.columns and not isinstance(df.schema[c].dataType, T.DateType):
             df = df.withColumn(c, F.to_date(F.col(c)))
     validate_schema(df, contract, df_name)
-    log.info("%s: %d columns", df_name, len(df.columns))
+    if report:
+        log.info("%s: %d rows, %d columns", df_name, df.count(), len(df.columns))
+    else:
+        log.info("%s: %d columns", df_name, len(df.columns))
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     return df
