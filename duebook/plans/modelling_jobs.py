@@ -4,8 +4,8 @@
 sources (skipping unmappable ones), run the warn-only checks, split
 70/15/15, fit on the train part, evaluate on validation and test, save the
 model and coefficient summary, and write the ranked ledger. The labelled
-rows are persisted once because the checks, the split and the fit all read
-them.
+rows are persisted once because the split reads them twice, and the split is
+checkpointed because the fit and the evaluation read it many times.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from duebook.plans.inputs import (
     unified,
 )
 from duebook.sources.tables import read_declared, read_table
-from duebook.sources.workspace import job_folder
+from duebook.sources.workspace import checkpoint_root, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +58,16 @@ def run_train_evaluate_rank(
     as_of=REPORT_AS_OF,
 ) -> DataFrame:
     """Whole modelling job; returns the evaluation rows (validation, test)."""
+    checkpoint_root(spark)
     modeling = combined_sources(spark, folder)
     Q.warn_failed_checks(Q.modeling_checks(modeling))
     rows = labeled(modeling).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         split, sizes = split_rows(rows, 0.70, 0.15, seed)
-        split = split.persist(StorageLevel.MEMORY_AND_DISK)
+        # The fit iterates over the split many times; a reliable checkpoint in
+        # the shared folder cuts its lineage, so a lost executor costs a
+        # re-read rather than a re-run of the split.
+        split = split.checkpoint(eager=True)
         log.info("split sizes: train %d, validation %d, test %d", *sizes)
         fit = M.fit_repayment_model(split.where(F.col("split") == "train"))
         model_path = os.path.join(out_dir, MODEL_DIR)
@@ -83,7 +87,6 @@ def run_train_evaluate_rank(
             "auc",
         )
         evaluation.write.mode("overwrite").parquet(os.path.join(out_dir, EVALUATION_TABLE))
-        split.unpersist()
     finally:
         rows.unpersist()
 
