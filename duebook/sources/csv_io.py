@@ -22,7 +22,6 @@ def csv_scan(
     reader = (
         spark.read.option("header", True)
         .option("nullValue", "NA")
-        .option("emptyValue", None)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)

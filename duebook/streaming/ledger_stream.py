@@ -24,6 +24,7 @@ import logging
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,10 +167,17 @@ class LedgerUpsert:
         return os.path.join(self.root, f"v{version:012d}")
 
     def committed_versions(self) -> list[int]:
+        """Versions in the commit log; none before the first commit.
+
+        Only a missing log means "no versions"; any other read error is
+        raised, so a storage problem never starts the table over.
+        """
         try:
             rows = self.spark.read.parquet(self._commits).select("version").distinct().collect()
-        except Exception:
-            return []
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
         return sorted(int(r["version"]) for r in rows)
 
     def current(self, before: int | None = None) -> DataFrame | None:
