@@ -1,9 +1,11 @@
 """A SparkSession configured the way the jobs expect.
 
-On a cluster, pass the settings through ``spark-submit`` instead; this
-helper is for local runs and tests. Adaptive execution stays on so that
-joins become broadcasts only when a side is measured small, shuffle
-partitions are coalesced, and skewed join partitions are split.
+On a cluster, pass the same settings through ``spark-submit`` instead;
+this helper is for local runs. Adaptive execution stays on so that joins
+become broadcasts only when a side is measured small, shuffle partitions
+are coalesced towards the advisory size, and skewed join partitions are
+split. Streaming state lives in RocksDB with changelog checkpointing, so the
+alert de-duplication state can outgrow memory.
 """
 
 from __future__ import annotations
@@ -14,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
