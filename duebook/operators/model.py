@@ -414,11 +414,12 @@ def evaluate_model(
         auc = auc_by_scope(rows, score, label, scope_col=group_col).where(F.col("scope") != "all")
         auc = auc.select(F.col("scope").alias(group_col), "auc")
         return acc.join(auc, group_col, "left")
-    auc = auc_by_scope(rows, score, label, scope_col=None).select("auc")
-    base = rows.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    acc_row = base.join(acc.withColumn("_one", F.lit(1)), "_one", "left")
-    return acc_row.join(auc.withColumn("_one", F.lit(1)), "_one", "left").select(
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"), "accuracy", "auc"
+    # A keyless aggregate always yields one row, also for no input rows.
+    auc = auc_by_scope(rows, score, label, scope_col=None).select("scope", "auc")
+    return (
+        acc.withColumn("scope", F.lit("all"))
+        .join(auc, "scope", "left")
+        .select(F.col("n_rows").cast("long").alias("n_rows"), "accuracy", "auc")
     )
 
 
