@@ -91,20 +91,24 @@ def ledger_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unified_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger record with its registry flags, balance, profit, age, alert and tier."""
     return unified(spark, folder)
 
 
 def ledger_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest delivered version of each debtor's account record."""
     return L.latest_versions(ledger_input(spark, folder))
 
 
 def load_validated_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger checked against the master-ledger contract, billing month as a date."""
     return load_validated(
         read_table(spark, folder, "debtor_ledger"), MASTER_LEDGER_CONTRACT, "debtor_ledger", report=True
     )
 
 
 def validate_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and contract column: present, of a fitting type, or not."""
     tables = [
         ("debtor_ledger", read_table(spark, folder, "debtor_ledger"), MASTER_LEDGER_CONTRACT),
         ("new_accounts", read_table(spark, folder, "new_accounts"), MASTER_LEDGER_CONTRACT),
@@ -115,86 +119,107 @@ def validate_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_join_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry ids repeated in the registry that the ledger also holds (empty is safe)."""
     return L.registry_join_guard(ledger_input(spark, folder), registry_input(spark, folder))
 
 
 def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's money columns restated at the reporting rate, unrounded."""
     return L.convert_currency(ledger_input(spark, folder), REPORTING_RATE)
 
 
 def restate_ledger_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """A finished unified ledger restated at the reporting rate; tiers kept."""
     return L.restate_currency(unified(spark, folder), REPORTING_RATE)
 
 
 def merge_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain left join of ledger and registry, every ledger row kept."""
     return L.merge_registry(ledger_input(spark, folder), registry_input(spark, folder))
 
 
 def critical_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified-ledger rows whose critical alert is true."""
     return L.critical_accounts(unified(spark, folder))
 
 
 def settled_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Settled or overpaid rows with their flags, showing none is alerted."""
     return L.settled_accounts(unified(spark, folder))
 
 
 def notification_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted accounts with key figures and both notice drafts."""
     return N.notification_queue(unified(spark, folder))
 
 
 def email_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """A formal email notice per alerted account."""
     return N.email_drafts(unified(spark, folder))
 
 
 def sms_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """An SMS notice per alerted account, short form when the full text is too long."""
     return N.sms_drafts(unified(spark, folder))
 
 
 def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Net profit per billing month, labelled Profit or Loss."""
     return P.monthly_pnl(unified(spark, folder))
 
 
 def balance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances in 30 shared equal-width bins, per alert status."""
     return P.balance_histogram(unified(spark, folder))
 
 
 def risk_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts per 30-day by 1,000 balance cell, per risk tier."""
     return P.risk_matrix(unified(spark, folder), cell_days=30, cell_balance=1000)
 
 
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts, alerts, total outstanding and total net profit."""
     return P.portfolio_kpis(unified(spark, folder))
 
 
 def quick_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert and Severe counts, total outstanding and the most common tier."""
     return P.quick_insights(unified(spark, folder))
 
 
 def tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per risk tier."""
     return P.tier_breakdown(unified(spark, folder))
 
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The four most urgent alerted accounts with a one-line description."""
     return P.alert_feed(unified(spark, folder))
 
 
 def top_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest remaining balances."""
     return P.top_balances(unified(spark, folder))
 
 
 def critical_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted accounts out of all accounts, and their balance."""
     return P.critical_exposure(unified(spark, folder))
 
 
 def profit_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall net profit or loss and its absolute amount."""
     return P.profit_verdict(unified(spark, folder))
 
 
 def portfolio_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Blacklisted count, mean remaining balance and account count."""
     return P.portfolio_stats(unified(spark, folder))
 
 
 def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary figures for the whole ledger and for alerted accounts."""
     return P.portfolio_summary(unified(spark, folder))
 
 
@@ -204,14 +229,17 @@ def account_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def browse_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Second page of ten accounts matching 'müller', largest balance first."""
     return P.browse_accounts(unified(spark, folder), search="müller", page=1, page_size=10)
 
 
 def format_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger as report text: currency amounts, capitalised flags and tiers, highlights."""
     return P.format_accounts(unified(spark, folder))
 
 
 def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate balance quartiles and 99th percentile per risk tier."""
     return P.approx_balance_quantiles(unified(spark, folder))
 
 
@@ -222,11 +250,13 @@ def ledger_sql_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_above_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted accounts above a 5,000 balance, through SQL on the ledger view."""
     view = P.register_ledger_view(unified(spark, folder))
     return P.flagged_above_balance(spark, view, threshold=5000)
 
 
 def tier_balance_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and total balance per tier, through SQL on the ledger view."""
     view = P.register_ledger_view(unified(spark, folder))
     return P.tier_balance_total(spark, view)
 

@@ -99,78 +99,96 @@ def run_train_evaluate_rank(
 
 
 def standardize_bank_debt(spark: SparkSession, folder: str) -> DataFrame:
+    """The lender's recovery history in the modelling layout."""
     return standardized_source(spark, folder, BANK_DEBT_MAPPING)
 
 
 def standardize_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """The collections book in the modelling layout."""
     return standardized_source(spark, folder, COLLECTIONS_MAPPING)
 
 
 def standardize_invoice_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivables invoices in the modelling layout."""
     return standardized_source(spark, folder, INVOICE_DELAY_MAPPING)
 
 
 def standardize_synthetic_banking(spark: SparkSession, folder: str) -> DataFrame:
+    """The second loan book in the modelling layout (draft model only)."""
     return standardized_source(spark, folder, SYNTHETIC_BANKING_MAPPING)
 
 
 def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank-debt, collections and invoice rows combined; unmappable sources skipped."""
     return combined_sources(spark, folder)
 
 
 def modeling_data_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Warn-only checks: rows present, repeated ids, negative balances."""
     return Q.modeling_checks(combined_sources(spark, folder))
 
 
 def duplicate_record_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every modelling row whose record id repeats within its source."""
     return Q.duplicate_rows(combined_sources(spark, folder))
 
 
 def duplicate_record_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repeated (source, record id) with its count."""
     return Q.duplicate_keys(combined_sources(spark, folder))
 
 
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and sources, overall and with a label."""
     return Q.source_counts(combined_sources(spark, folder))
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share repaid per source."""
     return Q.label_balance(combined_sources(spark, folder))
 
 
 def labeled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled collections and invoice rows: the training rows."""
     return training_rows(spark, folder)
 
 
 def feature_missingness(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per candidate feature among the training rows."""
     return Q.feature_missingness(training_rows(spark, folder))
 
 
 def split_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows labelled train, validation or test, 70/15/15 exactly, seed 42."""
     split, sizes = split_rows(training_rows(spark, folder), 0.70, 0.15, 42)
     log.info("split sizes: train %d, validation %d, test %d", *sizes)
     return split
 
 
 def inspect_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types and rows sampled of each training source."""
     names = ("bank_recoveries", "collection_accounts", "invoice_delays", "bank_loans")
     return Q.inspect_dataset(spark, [(n, read_table(spark, folder, n)) for n in names], n_max=5000)
 
 
 def fit_repayment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum-likelihood coefficients on all training rows, with rows used and dropped."""
     return M.coefficient_table(spark, M.fit_repayment_model(training_rows(spark, folder)))
 
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients with standard errors, z and p values, deviances and AIC."""
     return M.model_summary(spark, M.fit_repayment_model(training_rows(spark, folder)))
 
 
 def fit_draft_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-feature draft model on all four sources."""
     rows = draft_modeling_table(spark, folder)
     return M.coefficient_table(spark, M.fit_repayment_model(rows, M.DRAFT_FEATURES))
 
 
 def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows scored with the published coefficients."""
     return M.predict_probability(training_rows(spark, folder), M.FIXED_SCORING_MODEL)
 
 
@@ -179,22 +197,27 @@ def _fixed_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and exact AUC of the published coefficients on the training rows."""
     return M.evaluate_model(_fixed_scores(spark, folder))
 
 
 def repayment_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact AUC per source and overall."""
     return M.auc_by_scope(_fixed_scores(spark, folder))
 
 
 def approx_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC from at most 1,000 score bins per source and overall."""
     return M.binned_auc_by_scope(_fixed_scores(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual class counts at a 0.5 threshold."""
     return M.confusion_matrix(_fixed_scores(spark, folder))
 
 
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model features of every ledger row."""
     return R.scoring_features(unified(spark, folder))
 
 
@@ -207,10 +230,12 @@ def recovery_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collection_priority_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and expected recovery per collection priority."""
     return R.collection_priority_counts(R.recovery_rankings(unified(spark, folder), M.FIXED_SCORING_MODEL))
 
 
 def top_expected_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen highest expected recoveries."""
     return R.top_expected_recovery(R.recovery_rankings(unified(spark, folder), M.FIXED_SCORING_MODEL))
 
 
@@ -254,6 +279,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole modelling job in a fresh job folder; returns validation and test metrics."""
     return run_train_evaluate_rank(spark, folder, job_folder(spark, "train_evaluate_rank"))
 
 

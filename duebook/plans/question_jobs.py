@@ -9,18 +9,22 @@ from duebook.plans.inputs import questions_input, unified
 
 
 def extract_debtor_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The debtor id each logged question names, if any."""
     return Q.extract_debtor_id(questions_input(spark, folder))
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """An offline keyword answer per logged question."""
     return Q.answer_questions(questions_input(spark, folder), unified(spark, folder))
 
 
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The data context an assistant would get for each question."""
     return Q.question_context(questions_input(spark, folder), unified(spark, folder))
 
 
 def question_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The full prompt an assistant would get for each question; nothing is sent."""
     return Q.question_prompts(questions_input(spark, folder), unified(spark, folder))
 
 

@@ -48,6 +48,7 @@ def unified_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted records emitted once each as the ledger arrives."""
     work = job_folder(spark, "streaming_critical_alerts")
     registry = persisted_registry(registry_input(spark, folder))
     try:
@@ -61,6 +62,7 @@ def streaming_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly net profit kept current as ledger records arrive."""
     work = job_folder(spark, "streaming_monthly_pnl")
     records = file_stream(spark, folder, DEBTOR_LEDGER_SCHEMA, "debtor_ledger.parquet")
     out = os.path.join(work, "monthly_pnl")
@@ -69,6 +71,7 @@ def streaming_monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_question_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to questions as they arrive, against the current ledger."""
     work = job_folder(spark, "streaming_question_answers")
     questions = file_stream(spark, folder, PORTFOLIO_QUESTIONS_SCHEMA, "portfolio_questions.parquet")
     answers = question_answer_stream(questions, unified(spark, folder))
@@ -78,6 +81,7 @@ def streaming_question_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_new_account_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores for new accounts as they arrive, with a saved model."""
     work = job_folder(spark, "streaming_new_account_scoring")
     model_path = os.path.join(work, "model")
     FIXED_SCORING_MODEL.save(spark, model_path)
