@@ -149,6 +149,11 @@ def net_profit_col() -> Column:
     return round_money(F.col("amount_paid") - F.col("cost_to_acquire"))
 
 
+def days_past_due_col(as_of: dt.date | str | None = None) -> Column:
+    """Days from the billing month to ``as_of`` (default today); negative when post-dated."""
+    return F.datediff(_as_of_lit(as_of), F.col("billing_month"))
+
+
 def critical_alert_col(balance: Column | None = None) -> Column:
     """balance > 0 AND (blacklisted OR external debts), three-valued."""
     bal = F.col("remaining_balance") if balance is None else balance
@@ -177,7 +182,7 @@ def derive_risk(joined: DataFrame, rate=1, as_of: dt.date | str | None = None, k
         {
             "remaining_balance": remaining_balance_col(),
             "net_profit": net_profit_col(),
-            "days_past_due": F.datediff(_as_of_lit(as_of), F.col("billing_month")),
+            "days_past_due": days_past_due_col(as_of),
         }
     )
     derived = derived.withColumn("critical_alert", critical_alert_col())

@@ -343,6 +343,11 @@ def auc_by_scope(
     )
 
 
+def auc(scored: DataFrame, score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
+    """Exact AUC over all rows: one row of n_pos, n_neg, auc (no row for no input)."""
+    return auc_by_scope(scored, score, label, scope_col=None).select("n_pos", "n_neg", "auc")
+
+
 def binned_auc_by_scope(
     scored: DataFrame,
     score: str = PROBABILITY,

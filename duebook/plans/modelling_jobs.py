@@ -60,7 +60,7 @@ def run_train_evaluate_rank(
     """Whole modelling job; returns the evaluation rows (validation, test)."""
     checkpoint_root(spark)
     modeling = combined_sources(spark, folder)
-    Q.warn_failed_checks(Q.modeling_checks(modeling))
+    Q.warn_failed_checks(Q.validate_modeling_data(modeling))
     rows = labeled(modeling).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         split, sizes = split_rows(rows, 0.70, 0.15, seed)
@@ -125,7 +125,7 @@ def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def modeling_data_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Warn-only checks: rows present, repeated ids, negative balances."""
-    return Q.modeling_checks(combined_sources(spark, folder))
+    return Q.validate_modeling_data(combined_sources(spark, folder))
 
 
 def duplicate_record_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,35 @@ def test_plans_have_no_python_udfs(spark, sf_small):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         names.append(name)
     assert len(names) > 50
+
+
+def _walk(node):
+    yield node
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _walk(node.executedPlan())
+        return
+    if name.endswith("QueryStage"):
+        yield from _walk(node.plan())
+        return
+    children = node.children()
+    for i in range(children.size()):
+        yield from _walk(children.apply(i))
+
+
+def test_unpartitioned_windows_only_run_over_bounded_rows(spark, sf_small):
+    checked = 0
+    for name, fn in _plain_queries():
+        df = fn(spark, sf_small)
+        df.collect()
+        for node in _walk(df._jdf.queryExecution().executedPlan()):
+            if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+                below = {n.nodeName() for n in _walk(node)}
+                assert below & {"TakeOrderedAndProject", "GlobalLimit", "CollectLimit"}, name
+                checked += 1
+    assert checked > 0
+
+
+def test_confusion_counts_sum_to_evaluated_rows(spark, sf_small):
+    total = sum(r["n"] for r in MJ.confusion_matrix(spark, sf_small).collect())
+    assert total == MJ.evaluate_model(spark, sf_small).first()["n_rows"]

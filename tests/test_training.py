@@ -78,7 +78,7 @@ def test_duplicate_checks_count_rows(spark):
                                                              ("s2", None, 0, D("1.00"), 1.0, None, None),
                                                              ("s2", None, 0, D("1.00"), 1.0, None, None)]
     m = modeling(spark, rows)
-    checks = {r["check"]: (r["n_rows"], r["passed"]) for r in Q.modeling_checks(m).collect()}
+    checks = {r["check"]: (r["n_rows"], r["passed"]) for r in Q.validate_modeling_data(m).collect()}
     assert checks == {"rows_present": (6, True), "duplicate_ids": (5, False), "negative_balance": (1, False)}
     assert Q.duplicate_rows(m).count() == 5
     keys = {(r["source"], r["record_id"]): r["n"] for r in Q.duplicate_keys(m).collect()}
