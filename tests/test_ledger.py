@@ -119,12 +119,22 @@ def test_registry_join_guard_counts_both_sides(spark):
     assert [(x["debtor_id"], x["registry_rows"], x["ledger_rows"]) for x in rows] == [(1, 3, 2)]
 
 
-def test_guard_fails_on_odd_tables(spark, odd_dir):
-    from duebook.plans.ledger_jobs import registry_join_guard, unified_ledger
+LEDGER_DERIVED = (
+    "unified_ledger", "critical_accounts", "settled_accounts", "restate_ledger_currency", "notification_queue",
+    "email_drafts", "sms_drafts", "monthly_pnl", "balance_histogram", "risk_matrix_cells", "portfolio_kpis",
+    "quick_insights", "tier_breakdown", "alert_feed", "top_balances", "critical_exposure", "profit_verdict",
+    "portfolio_stats", "portfolio_summary", "account_lookup", "browse_accounts", "format_accounts",
+    "approx_balance_quantiles", "flagged_above_balance", "tier_balance_total",
+)
 
-    assert registry_join_guard(spark, odd_dir).count() > 0
+
+@pytest.mark.parametrize("name", LEDGER_DERIVED)
+def test_guard_fails_every_ledger_query_on_odd_tables(spark, odd_dir, name):
+    from duebook.plans import ledger_jobs
+
+    assert ledger_jobs.registry_join_guard(spark, odd_dir).count() > 0
     with pytest.raises(Exception, match="risk registry rows"):
-        unified_ledger(spark, odd_dir).write.format("noop").mode("overwrite").save()
+        getattr(ledger_jobs, name)(spark, odd_dir).write.format("noop").mode("overwrite").save()
 
 
 def test_latest_versions_keeps_newest_even_with_nulls(spark):
