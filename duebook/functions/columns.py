@@ -81,3 +81,13 @@ def money_sum(c: Column | str) -> Column:
     from duebook.schemas import MONEY_SUM
 
     return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast(MONEY_SUM)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of non-null values as a decimal with 12 places; null when there are none.
+
+    ``avg`` on money keeps only 6 places, so rounding its result to cents
+    rounds twice; ``sum / count`` in wide decimals avoids that.
+    """
+    x = col_of(c)
+    return F.try_divide(F.sum(x).cast("decimal(38,2)"), F.count(x).cast("decimal(20,0)"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import bool_text, count_true, money_sum, money_text, round_money
+from duebook.functions.columns import bool_text, count_true, exact_mean, money_sum, money_text, round_money
 from duebook.operators.ledger import TIER_CRITICAL, TIER_SEVERE
 from duebook.schemas import MONEY_SUM
 
@@ -206,7 +206,7 @@ def portfolio_stats(ledger: DataFrame) -> DataFrame:
     """Blacklisted count, mean remaining balance (cents, half-up) and accounts."""
     return ledger.agg(
         count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        round_money(F.avg("remaining_balance")).alias("mean_balance"),
+        round_money(exact_mean("remaining_balance")).alias("mean_balance"),
         F.count(F.lit(1)).alias("accounts"),
     )
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import count_true, grouped_number, money_sum, na_text, round_money
+from duebook.functions.columns import count_true, exact_mean, grouped_number, money_sum, na_text, round_money
 from duebook.operators.portfolio import portfolio_summary, top_balances
 
 DEBTOR_ID_PATTERN = r"(?i)debtor[_\s]?([0-9]+)"
@@ -84,7 +84,7 @@ def answer_facts(ledger: DataFrame) -> DataFrame:
         money_sum(F.when(F.col("critical_alert"), F.col("remaining_balance"))).alias("alerted_balance"),
         money_sum("net_profit").alias("total_net_profit"),
         count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        round_money(F.avg("remaining_balance")).alias("mean_balance"),
+        round_money(exact_mean("remaining_balance")).alias("mean_balance"),
         F.count(F.lit(1)).alias("accounts"),
     )
     top = top_balances(ledger, 5).agg(
