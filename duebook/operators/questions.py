@@ -115,7 +115,11 @@ def _r(c: str) -> Column:
 
 def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     """question_id, intent, answer - offline keyword answers from ledger aggregates."""
-    facts = answer_facts(ledger)
+    return answer_with_facts(questions, answer_facts(ledger))
+
+
+def answer_with_facts(questions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Answers from a one-row ``answer_facts`` frame (computed once, broadcast)."""
     tagged = questions.select("question_id", intent_col().alias("intent"))
     joined = tagged.crossJoin(F.broadcast(facts))
     intent = F.col("intent")

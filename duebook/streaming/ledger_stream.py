@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.columns import money_sum
 from duebook.operators.ledger import latest_versions, net_profit_col, registry_by_debtor, unified_ledger
 from duebook.operators.model import RepaymentModel
-from duebook.operators.questions import answer_questions
+from duebook.operators.questions import answer_facts, answer_with_facts
 from duebook.operators.ranking import score_new_accounts
 from duebook.schemas import MASTER_LEDGER_CONTRACT
 from duebook.sources.contracts import validate_schema
@@ -126,8 +126,14 @@ def start_file_sink(stream: DataFrame, out_path: str, checkpoint: str, available
 
 
 def question_answer_stream(questions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Answers to arriving questions against a fixed ledger (aggregated once)."""
-    return answer_questions(questions, ledger)
+    """Answers to arriving questions against a fixed ledger, aggregated once.
+
+    The ledger's answer figures are one row; it is computed before the
+    stream starts, so micro-batches never rescan the ledger.
+    """
+    facts = answer_facts(ledger)
+    fixed = questions.sparkSession.createDataFrame(facts.collect(), facts.schema)
+    return answer_with_facts(questions, fixed)
 
 
 def new_account_score_stream(batches: DataFrame, model: RepaymentModel, as_of) -> DataFrame:

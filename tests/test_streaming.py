@@ -110,3 +110,21 @@ def test_monthly_pnl_counts_late_records_without_double_counting(spark, sf_small
     _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), out, ckpt))
     expected = P.monthly_pnl(led.withColumn("net_profit", L.net_profit_col()))
     assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_streamed_answers_equal_batch_answers(spark, sf_small):
+    from duebook.plans.question_jobs import answer_questions
+    from duebook.streaming.jobs import streaming_question_answers
+
+    streamed = Counter(map(tuple, streaming_question_answers(spark, sf_small).collect()))
+    batch = Counter(map(tuple, answer_questions(spark, sf_small).collect()))
+    assert streamed == batch
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf_small):
+    from duebook.plans.modelling_jobs import score_new_accounts
+    from duebook.streaming.jobs import streaming_new_account_scoring
+
+    streamed = Counter(map(tuple, streaming_new_account_scoring(spark, sf_small).collect()))
+    batch = Counter(map(tuple, score_new_accounts(spark, sf_small).collect()))
+    assert streamed == batch
