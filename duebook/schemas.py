@@ -13,9 +13,8 @@ MONEY_SUM = T.DecimalType(28, 2)
 MASTER_MONEY_COLUMNS = ("original_debt", "amount_paid", "cost_to_acquire")
 LEDGER_MONEY_COLUMNS = MASTER_MONEY_COLUMNS + ("remaining_balance", "net_profit")
 
-# Column contracts: (column, contract type word). The type words are those
-# of the contract documents: "integer" and "numeric" accept any number type,
-# "character" a string, "Date" a date and "logical" a boolean.
+# Column contracts: (column, type word). "integer" and "numeric" accept any
+# number type, "character" a string, "Date" a date and "logical" a boolean.
 MASTER_LEDGER_CONTRACT = (
     ("debtor_id", "integer"),
     ("debtor_name", "character"),
