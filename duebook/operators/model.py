@@ -250,9 +250,11 @@ def _scored_rows(df: DataFrame, score: str, label: str) -> DataFrame:
     return df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
 
 
-def _scoped(df: DataFrame, scope_col: str | None) -> DataFrame:
+def _scoped(df: DataFrame, scope_col: str | None, include_all: bool = True) -> DataFrame:
     if scope_col is None:
         return df.withColumn("scope", F.lit("all"))
+    if not include_all:
+        return df.withColumn("scope", F.col(scope_col))
     return df.withColumn("scope", F.explode(F.array(F.col(scope_col), F.lit("all"))))
 
 
@@ -287,12 +289,14 @@ def auc_by_scope(
     label: str = LABEL,
     scope_col: str | None = "source",
     n_buckets: int = 1024,
+    include_all: bool = True,
 ) -> DataFrame:
     """Exact pairwise AUC per scope (each ``scope_col`` value, plus ``all``).
 
     AUC = P(score of a positive > score of a negative), ties counting one
     half; null when a scope has no positives or no negatives. Columns:
-    scope, n_pos, n_neg, auc.
+    scope, n_pos, n_neg, auc. ``include_all=False`` leaves out the ``all``
+    scope when only the groups are wanted.
 
     Rows are reduced to (scope, score, positives, negatives). Bucket edges
     are quantiles of the distinct scores of scope ``all``; every scope is a
@@ -305,12 +309,14 @@ def auc_by_scope(
     from pyspark.ml.feature import Bucketizer
 
     spark = scored.sparkSession
-    rows = _scoped(_scored_rows(scored, score, label), scope_col)
+    rows = _scoped(_scored_rows(scored, score, label), scope_col, include_all)
     per_score = rows.groupBy("scope", F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = per_score.where(F.col("scope") == "all").agg(F.percentile_approx("_s", probs, 10000)).first()[0] or []
+    # Edges over every scored row bound each scope's buckets (each scope is a subset).
+    every = per_score.where(F.col("scope") == "all") if include_all or scope_col is None else per_score
+    edges = every.agg(F.percentile_approx("_s", probs, 10000)).first()[0] or []
     splits = [float("-inf")] + sorted({float(e) for e in edges if e is not None and not math.isnan(e)}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_bkt", handleInvalid="keep").transform(per_score)
 
@@ -416,7 +422,7 @@ def evaluate_model(
         F.avg((predicted_class(threshold, score) == F.col(label)).cast("double")).alias("accuracy"),
     )
     if group_col:
-        auc = auc_by_scope(rows, score, label, scope_col=group_col).where(F.col("scope") != "all")
+        auc = auc_by_scope(rows, score, label, scope_col=group_col, include_all=False)
         auc = auc.select(F.col("scope").alias(group_col), "auc")
         return acc.join(auc, group_col, "left")
     # A keyless aggregate always yields one row, also for no input rows.

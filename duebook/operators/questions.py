@@ -224,17 +224,17 @@ def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     requested = with_ids.where(F.col("_id").isNotNull()).select(F.col("_id").alias("debtor_id")).distinct()
     accounts = _account_texts(ledger, requested).withColumnRenamed("debtor_id", "_id")
     summaries = portfolio_summary(ledger)
-    summary_all = summaries.where(F.col("scope") == "all").select(
-        *[F.col(c).alias(f"all_{c}") for c in summaries.columns if c != "scope"]
-    )
-    summary_flagged = summaries.where(F.col("scope") == "flagged").select(
-        *[F.col(c).alias(f"flagged_{c}") for c in summaries.columns if c != "scope"]
-    )
-    joined = (
-        with_ids.join(accounts, "_id", "left")
-        .crossJoin(F.broadcast(summary_all))
-        .crossJoin(F.broadcast(summary_flagged))
+    # Fold the two scope rows into one wide row, so the ledger is summarised
+    # once and a single row is broadcast to every question.
+    figures = [c for c in summaries.columns if c != "scope"]
+    summary_row = summaries.agg(
+        *[
+            F.max(F.when(F.col("scope") == scope, F.col(c))).alias(f"{scope}_{c}")
+            for scope in ("all", "flagged")
+            for c in figures
+        ]
     )
+    joined = with_ids.join(accounts, "_id", "left").crossJoin(F.broadcast(summary_row))
     lowered = F.lower(F.col("question"))
     flagged_q = None
     for term in FLAGGED_CONTEXT_TERMS:
