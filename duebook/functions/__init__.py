@@ -6,6 +6,7 @@ from duebook.functions.columns import (
     na_text,
     round_money,
     safe_ratio,
+    scalar_columns,
 )
 
-__all__ = ["floor_at_one", "money_text", "na_text", "round_money", "safe_ratio"]
+__all__ = ["floor_at_one", "money_text", "na_text", "round_money", "safe_ratio", "scalar_columns"]

@@ -91,3 +91,13 @@ def exact_mean(c: Column | str) -> Column:
     """
     x = col_of(c)
     return F.try_divide(F.sum(x).cast("decimal(38,2)"), F.count(x).cast("decimal(20,0)"))
+
+
+def scalar_columns(one_row) -> list[Column]:
+    """Each column of a one-row DataFrame as a scalar subquery column.
+
+    Attaches aggregates (a total, a range, a summary) to every row without a
+    join: Catalyst runs the one-row query once, merging scalar subqueries
+    over the same plan, and inlines the values.
+    """
+    return [one_row.select(c).scalar().alias(c) for c in one_row.columns]

@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import bool_text, count_true, exact_mean, money_sum, money_text, round_money
+from duebook.functions.columns import (
+    bool_text,
+    count_true,
+    exact_mean,
+    money_sum,
+    money_text,
+    round_money,
+    scalar_columns,
+)
 from duebook.operators.ledger import TIER_CRITICAL, TIER_SEVERE
 from duebook.schemas import MONEY_SUM
 
@@ -38,7 +46,7 @@ def balance_histogram(ledger: DataFrame, bins: int = 30) -> DataFrame:
     least ``k`` with ``2 (bins - 1) (x - lo) <= (2k + 1)(hi - lo)``, computed
     exactly in decimals, so bins are right-closed and the first is centred on
     the minimum. All rows fall in bin 0 when every balance is equal. The
-    range is a one-row aggregate joined back by broadcast (one row, bounded).
+    range is a one-row aggregate attached as scalar subqueries.
     """
     rows = ledger.select("remaining_balance", "critical_alert").where(
         F.col("remaining_balance").isNotNull()
@@ -51,7 +59,7 @@ def balance_histogram(ledger: DataFrame, bins: int = 30) -> DataFrame:
     # Exact integer arithmetic in cents: the least k with
     # lhs <= (2k + 1) span is floor((lhs + span - 1) / (2 span)).
     binned = (
-        rows.crossJoin(F.broadcast(bounds))
+        rows.select("*", *scalar_columns(bounds))
         .withColumns(
             {
                 "_span": cents("_hi") - cents("_lo"),
@@ -132,7 +140,7 @@ def quick_insights(ledger: DataFrame) -> DataFrame:
     top = per_tier.agg(
         F.min_by(F.col("risk_tier"), F.struct((-F.col("n")).alias("neg_n"), F.col("risk_tier"))).alias("top_tier")
     )
-    return totals.crossJoin(top).select(
+    return totals.select("*", *scalar_columns(top)).select(
         "alert_count",
         "severe_count",
         "total_outstanding",

@@ -4,8 +4,8 @@ Each question is matched to an intent by ordered substring rules on its
 lower-cased text; the debtor id it names (if any) is found with a regular
 expression. The ledger aggregates an answer needs are computed once, as a
 single one-row aggregate plus a bounded top-5, and attached to every
-question by a broadcast of that one row, so the cost is one pass over the
-ledger plus one over the questions, whatever the number of questions.
+question as scalar subqueries, so the cost is one pass over the ledger plus
+one over the questions, whatever the number of questions.
 
 Context and prompts for an external assistant are built the same way; the
 only per-account data joined in are the ledger rows of ids that questions
@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import count_true, exact_mean, grouped_number, money_sum, na_text, round_money
+from duebook.functions.columns import (
+    count_true,
+    exact_mean,
+    grouped_number,
+    money_sum,
+    na_text,
+    round_money,
+    scalar_columns,
+)
 from duebook.operators.portfolio import portfolio_summary, top_balances
 
 DEBTOR_ID_PATTERN = r"(?i)debtor[_\s]?([0-9]+)"
@@ -104,7 +112,7 @@ def answer_facts(ledger: DataFrame) -> DataFrame:
             "\n",
         ).alias("top_text")
     )
-    return facts.crossJoin(top)
+    return facts.select("*", *scalar_columns(top))
 
 
 def _r(c: str) -> Column:
@@ -115,13 +123,22 @@ def _r(c: str) -> Column:
 
 def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     """question_id, intent, answer - offline keyword answers from ledger aggregates."""
-    return answer_with_facts(questions, answer_facts(ledger))
+    return answer_with_facts(questions, scalar_columns(answer_facts(ledger)))
+
+
+def fixed_facts(facts: DataFrame) -> list[Column]:
+    """The one-row answer figures, computed now, as literal columns.
+
+    For a long-running stream over a ledger that does not change during the
+    run, so micro-batches never rescan the ledger.
+    """
+    row = facts.first()
+    return [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in facts.schema.fields]
 
 
-def answer_with_facts(questions: DataFrame, facts: DataFrame) -> DataFrame:
-    """Answers from a one-row ``answer_facts`` frame (computed once, broadcast)."""
-    tagged = questions.select("question_id", intent_col().alias("intent"))
-    joined = tagged.crossJoin(F.broadcast(facts))
+def answer_with_facts(questions: DataFrame, facts: list[Column]) -> DataFrame:
+    """Answers from the ``answer_facts`` figures given as columns (scalars or literals)."""
+    joined = questions.select("question_id", intent_col().alias("intent"), *facts)
     intent = F.col("intent")
     verdict = F.when(F.col("total_net_profit") >= 0, F.lit("net profit")).otherwise(F.lit("net loss"))
     answer = (
@@ -225,7 +242,7 @@ def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     accounts = _account_texts(ledger, requested).withColumnRenamed("debtor_id", "_id")
     summaries = portfolio_summary(ledger)
     # Fold the two scope rows into one wide row, so the ledger is summarised
-    # once and a single row is broadcast to every question.
+    # once and its figures are attached to every question as scalars.
     figures = [c for c in summaries.columns if c != "scope"]
     summary_row = summaries.agg(
         *[
@@ -234,7 +251,7 @@ def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
             for c in figures
         ]
     )
-    joined = with_ids.join(accounts, "_id", "left").crossJoin(F.broadcast(summary_row))
+    joined = with_ids.join(accounts, "_id", "left").select("*", *scalar_columns(summary_row))
     lowered = F.lower(F.col("question"))
     flagged_q = None
     for term in FLAGGED_CONTEXT_TERMS:

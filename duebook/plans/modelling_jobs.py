@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.columns import scalar_columns
 from duebook.operators import model as M
 from duebook.operators import quality as Q
 from duebook.operators import ranking as R
@@ -275,7 +276,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(fit.model.probability()).alias("fitted_mean_probability"),
         F.avg(loaded.probability()).alias("loaded_mean_probability"),
     )
-    return estimates.crossJoin(means)
+    return estimates.select("*", *scalar_columns(means))
 
 
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
