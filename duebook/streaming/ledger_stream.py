@@ -170,25 +170,28 @@ class LedgerUpsert:
     def _snapshot(self, version: int) -> str:
         return os.path.join(self.root, f"v{version:012d}")
 
-    def committed_versions(self) -> list[int]:
-        """Versions in the commit log; none before the first commit.
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Newest committed snapshot version (older than ``before``), or None.
 
-        Only a missing log means "no versions"; any other read error is
-        raised, so a storage problem never starts the table over.
+        One aggregate over the commit log, so only a single number reaches
+        the driver however many batches have been merged. Only a missing log
+        means "no versions"; any other read error is raised, so a storage
+        problem never starts the table over.
         """
         try:
-            rows = self.spark.read.parquet(self._commits).select("version").distinct().collect()
+            log_df = self.spark.read.parquet(self._commits)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return None
             raise
-        return sorted(int(r["version"]) for r in rows)
+        if before is not None:
+            log_df = log_df.where(F.col("version") < F.lit(int(before)))
+        latest = log_df.agg(F.max("version")).first()[0]
+        return None if latest is None else int(latest)
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._snapshot(versions[-1]))
+        version = self.latest_version(before)
+        return None if version is None else self.spark.read.parquet(self._snapshot(version))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         validate_schema(batch, MASTER_LEDGER_CONTRACT, f"ledger batch {batch_id}")

@@ -59,7 +59,7 @@ def test_upsert_in_any_order_with_replay_and_restart(spark, sf_small, tmp_path):
     _deliver(spark, batches[2], landing, "d2")
     stream = file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", max_files_per_trigger=1)
     _run(table.start(stream, ckpt))
-    last = max(table.committed_versions())
+    last = table.latest_version()
     table.merge(batches[2], last)
     expected = L.unified_ledger(L.latest_versions(led), registry_input(spark, sf_small), as_of=REPORT_AS_OF,
                                 keep=("received_at",))
