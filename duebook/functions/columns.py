@@ -101,3 +101,14 @@ def scalar_columns(one_row) -> list[Column]:
     over the same plan, and inlines the values.
     """
     return [one_row.select(c).scalar().alias(c) for c in one_row.columns]
+
+
+def literal_columns(one_row) -> list[Column]:
+    """The columns of a one-row DataFrame, computed now, as typed literals.
+
+    For figures that many rows share and that do not change while a job runs
+    (portfolio totals behind every answer or context): one small job, and
+    the main plan carries plain constants.
+    """
+    row = one_row.first()
+    return [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields]

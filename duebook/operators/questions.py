@@ -3,9 +3,9 @@
 Each question is matched to an intent by ordered substring rules on its
 lower-cased text; the debtor id it names (if any) is found with a regular
 expression. The ledger aggregates an answer needs are computed once, as a
-single one-row aggregate plus a bounded top-5, and attached to every
-question as scalar subqueries, so the cost is one pass over the ledger plus
-one over the questions, whatever the number of questions.
+single one-row aggregate plus a bounded top-5, computed up front, and
+attached to every question as constants, so the cost is one small job over
+the ledger plus one pass over the questions, whatever their number.
 
 Context and prompts for an external assistant are built the same way; the
 only per-account data joined in are the ledger rows of ids that questions
@@ -24,6 +24,7 @@ from duebook.functions.columns import (
     grouped_number,
     money_sum,
     na_text,
+    literal_columns,
     round_money,
     scalar_columns,
 )
@@ -122,22 +123,16 @@ def _r(c: str) -> Column:
 
 
 def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """question_id, intent, answer - offline keyword answers from ledger aggregates."""
-    return answer_with_facts(questions, scalar_columns(answer_facts(ledger)))
+    """question_id, intent, answer - offline keyword answers from ledger aggregates.
 
-
-def fixed_facts(facts: DataFrame) -> list[Column]:
-    """The one-row answer figures, computed now, as literal columns.
-
-    For a long-running stream over a ledger that does not change during the
-    run, so micro-batches never rescan the ledger.
+    The ledger figures (one row) are computed once, up front, and every
+    question's answer is a projection over them.
     """
-    row = facts.first()
-    return [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in facts.schema.fields]
+    return answer_with_facts(questions, literal_columns(answer_facts(ledger)))
 
 
 def answer_with_facts(questions: DataFrame, facts: list[Column]) -> DataFrame:
-    """Answers from the ``answer_facts`` figures given as columns (scalars or literals)."""
+    """Answers from the ``answer_facts`` figures given as columns."""
     joined = questions.select("question_id", intent_col().alias("intent"), *facts)
     intent = F.col("intent")
     verdict = F.when(F.col("total_net_profit") >= 0, F.lit("net profit")).otherwise(F.lit("net loss"))
@@ -241,8 +236,8 @@ def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     requested = with_ids.where(F.col("_id").isNotNull()).select(F.col("_id").alias("debtor_id")).distinct()
     accounts = _account_texts(ledger, requested).withColumnRenamed("debtor_id", "_id")
     summaries = portfolio_summary(ledger)
-    # Fold the two scope rows into one wide row, so the ledger is summarised
-    # once and its figures are attached to every question as scalars.
+    # Fold the two scope rows into one wide row: the ledger is summarised
+    # once, up front, and its figures become constants of the main plan.
     figures = [c for c in summaries.columns if c != "scope"]
     summary_row = summaries.agg(
         *[
@@ -251,7 +246,7 @@ def _contexts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
             for c in figures
         ]
     )
-    joined = with_ids.join(accounts, "_id", "left").select("*", *scalar_columns(summary_row))
+    joined = with_ids.join(accounts, "_id", "left").select("*", *literal_columns(summary_row))
     lowered = F.lower(F.col("question"))
     flagged_q = None
     for term in FLAGGED_CONTEXT_TERMS:

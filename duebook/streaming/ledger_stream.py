@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.functions.columns import money_sum
+from duebook.functions.columns import literal_columns, money_sum
 from duebook.operators.ledger import latest_versions, net_profit_col, registry_by_debtor, unified_ledger
 from duebook.operators.model import RepaymentModel
-from duebook.operators.questions import answer_facts, answer_with_facts, fixed_facts
+from duebook.operators.questions import answer_facts, answer_with_facts
 from duebook.operators.ranking import score_new_accounts
 from duebook.schemas import MASTER_LEDGER_CONTRACT
 from duebook.sources.contracts import validate_schema
@@ -131,7 +131,7 @@ def question_answer_stream(questions: DataFrame, ledger: DataFrame) -> DataFrame
     The ledger's answer figures are one row; it is computed before the
     stream starts, so micro-batches never rescan the ledger.
     """
-    return answer_with_facts(questions, fixed_facts(answer_facts(ledger)))
+    return answer_with_facts(questions, literal_columns(answer_facts(ledger)))
 
 
 def new_account_score_stream(batches: DataFrame, model: RepaymentModel, as_of) -> DataFrame:
