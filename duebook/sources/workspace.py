@@ -19,26 +19,41 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    try:
+        value = spark.conf.get(key, None)
+    except Exception:
+        value = None
+    if value:
+        return value
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, setting a private one only in local mode."""
-    sc = spark.sparkContext
-    root = sc.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        try:
-            root = spark.conf.get(_CHECKPOINT_KEY, None)
-        except Exception:
-            root = None
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
+    sc = _context(spark)
+    root = _setting(spark, _CHECKPOINT_KEY)
+    if not root and sc is not None and sc.getCheckpointDir():
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        if not sc.master.startswith("local"):
+        master = _setting(spark, "spark.master") or ""
+        if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder; jobs write their outputs and checkpoints there"
             )
         root = tempfile.mkdtemp(prefix="duebook-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
