@@ -303,7 +303,9 @@ def browse_accounts(
     """Case-insensitive search over name, tier and id, sorted, one page.
 
     Matching is a substring test on lower-cased text (no trimming or accent
-    folding); an empty search matches every row. The page is a bounded
+    folding); an empty search matches every row. Page ``p`` (0-based) holds
+    the rows at positions ``p * size + 1`` to ``(p + 1) * size`` of the
+    sorted matches, each with that 1-based position. The page is a bounded
     top-(page+1)*size followed by an offset.
     """
     term = search.lower()
@@ -321,7 +323,7 @@ def browse_accounts(
     window = rows.orderBy(*order).limit(first + page_size)
     numbered = window.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.where(F.col("position") > first).select(
-        (F.col("position") - first).cast("int").alias("position"),
+        "position",
         "debtor_id",
         "debtor_name",
         "remaining_balance",

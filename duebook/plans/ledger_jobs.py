@@ -468,7 +468,7 @@ BROWSE_ACCOUNTS_SQL = UNIFIED_LEDGER_CTE + """
         WHERE contains(lower(debtor_name), 'müller') OR contains(lower(risk_tier), 'müller')
            OR contains(CAST(debtor_id AS VARCHAR), 'müller'))
 , numbered AS (SELECT row_number() OVER (ORDER BY remaining_balance DESC NULLS LAST, debtor_id) AS rn, * FROM m)
-SELECT CAST(rn - 10 AS INTEGER) AS position, debtor_id, debtor_name, remaining_balance, days_past_due, critical_alert, risk_tier
+SELECT CAST(rn AS INTEGER) AS position, debtor_id, debtor_name, remaining_balance, days_past_due, critical_alert, risk_tier
 FROM numbered WHERE rn BETWEEN 11 AND 20
 """
 

@@ -101,6 +101,7 @@ def test_browse_pages_and_search(spark):
                 + [dict(debtor_id=100, debtor_name="Other")])
     page = P.browse_accounts(df, "MÜLLER", page=1, page_size=10).orderBy("position").collect()
     assert [r["debtor_id"] for r in page] == list(range(15, 5, -1))
+    assert [r["position"] for r in page] == list(range(11, 21))
     assert P.browse_accounts(df, "", page=0).count() == 10
     assert P.browse_accounts(df, "müller", page=5).count() == 0
 
