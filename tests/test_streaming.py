@@ -128,3 +128,28 @@ def test_streamed_scores_equal_batch_scores(spark, sf_small):
     streamed = Counter(map(tuple, streaming_new_account_scoring(spark, sf_small).collect()))
     batch = Counter(map(tuple, score_new_accounts(spark, sf_small).collect()))
     assert streamed == batch
+
+
+def test_alert_dedup_with_a_horizon_still_emits_each_record_once(spark, sf_small, tmp_path):
+    led, batches = _batches(spark, sf_small)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    registry = persisted_registry(registry_input(spark, sf_small))
+    out, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    _deliver(spark, batches[1], landing, "d0")
+    _deliver(spark, batches[1], landing, "d1")  # the same delivery again, within the horizon
+    _deliver(spark, batches[2], landing, "d2")
+    stream = critical_alert_stream(
+        file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), registry, as_of=REPORT_AS_OF,
+        dedup_horizon="3650 days",
+    )
+    _run(start_file_sink(stream, out, ckpt))
+    got = spark.read.parquet(out)
+    expected = (
+        L.unified_ledger(batches[1].unionByName(batches[2]), registry, as_of=REPORT_AS_OF, keep=("received_at",))
+        .where("critical_alert")
+        .select("debtor_id", "received_at")
+        .distinct()
+    )
+    assert Counter(map(tuple, got.select("debtor_id", "received_at").collect())) == Counter(map(tuple, expected.collect()))
+    registry.unpersist()
