@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.operators import ledger as L
 from duebook.schemas import MASTER_LEDGER_SCHEMA, RISK_REGISTRY_SCHEMA
@@ -169,3 +170,41 @@ def test_guard_stays_on_the_join_in_the_plan(spark):
     plan = L.critical_accounts(L.unified_ledger(m, r, as_of=AS_OF))._jdf.queryExecution().optimizedPlan().toString()
     assert "raise_error" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_hot_debtor_is_split_across_tasks(spark):
+    """A debtor holding a third of the ledger: adaptive execution splits its join partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 600_000
+        m = spark.range(n).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 20000).alias("debtor_id"),
+            F.lit("made-up name for the test").alias("debtor_name"),
+            F.lit(dt.date(2026, 1, 1)).alias("billing_month"),
+            F.lit(100).cast("decimal(18,2)").alias("original_debt"),
+            (F.col("id") % 50).cast("decimal(18,2)").alias("amount_paid"),
+            F.lit(1).cast("decimal(18,2)").alias("cost_to_acquire"),
+        )
+        r = spark.range(20000).select(
+            F.col("id").alias("debtor_id"), (F.col("id") % 7 == 0).alias("is_blacklisted"), F.lit(False).alias("has_external_debts")
+        )
+        ledger = L.unified_ledger(m, r, as_of=AS_OF)
+        rows = ledger.collect()
+        assert len(rows) == n
+        plan = ledger._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
