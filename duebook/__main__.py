@@ -1,6 +1,7 @@
 """Command line for the batch jobs.
 
     python -m duebook ledger-run --tables DIR --out DIR [--rate 16.5] [--as-of 2027-01-01] [--format csv]
+                                 [--partition-by-month]
     python -m duebook train --tables DIR --out DIR [--seed 42] [--as-of 2027-01-01]
     python -m duebook strategy --tables DIR --out DIR
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     ledger.add_argument("--rate", type=float, default=16.5)
     ledger.add_argument("--as-of", default=None)
     ledger.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    ledger.add_argument("--partition-by-month", action="store_true")
 
     train = sub.add_parser("train", help="standardise, split, fit, evaluate, save and rank")
     train.add_argument("--seed", type=int, default=42)
@@ -47,7 +49,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "ledger-run":
         from duebook.plans.ledger_jobs import run_ledger_batch
 
-        out = run_ledger_batch(spark, args.tables, args.out, rate=args.rate, as_of=args.as_of, fmt=args.format)
+        out = run_ledger_batch(
+            spark,
+            args.tables,
+            args.out,
+            rate=args.rate,
+            as_of=args.as_of,
+            fmt=args.format,
+            partition_by_month=args.partition_by_month,
+        )
         print(f"unified ledger: {out.count()} rows written to {args.out}")
     elif args.job == "train":
         from duebook.plans.inputs import REPORT_AS_OF

@@ -18,6 +18,7 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.operators import ledger as L
 from duebook.operators import notices as N
@@ -31,7 +32,7 @@ from duebook.plans.inputs import (
     registry_input,
     unified,
 )
-from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT
+from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, UNIFIED_LEDGER_COLUMNS
 from duebook.sources.contracts import schema_report
 from duebook.sources.csv_io import write_table
 from duebook.sources.tables import load_validated, read_table
@@ -54,12 +55,16 @@ def run_ledger_batch(
     rate=REPORTING_RATE,
     as_of: dt.date | str | None = None,
     fmt: str = "parquet",
+    partition_by_month: bool = False,
 ) -> DataFrame:
     """Whole batch ledger run; returns the written unified ledger.
 
     Writes ``unified_ledger``, ``rate_audit``, ``notification_queue`` and
     ``monthly_pnl`` under ``out_dir`` (Parquet, or CSV with ``fmt="csv"``),
-    replacing earlier runs.
+    replacing earlier runs. ``partition_by_month`` writes the ledger in one
+    folder per billing month, so month-filtered reports read only their
+    months; a rebalance before the write lets adaptive execution split a
+    heavy month and merge small ones into evenly sized files.
     Fails before writing anything when a contract is broken, and fails the
     ledger write when a ledger id matches several registry rows.
     """
@@ -70,8 +75,13 @@ def run_ledger_batch(
     ledger_path = os.path.join(out_dir, LEDGER_TABLE)
     # The ledger is written once as Parquet and read back, so the side
     # outputs reuse it instead of recomputing the join.
-    ledger.write.mode("overwrite").parquet(ledger_path)
-    written = spark.read.parquet(ledger_path)
+    if partition_by_month:
+        ledger.hint("rebalance", "billing_month").write.mode("overwrite").partitionBy("billing_month").parquet(
+            ledger_path
+        )
+    else:
+        ledger.write.mode("overwrite").parquet(ledger_path)
+    written = read_written_ledger(spark, ledger_path)
     if fmt != "parquet":
         write_table(written, os.path.join(out_dir, f"{LEDGER_TABLE}_{fmt}"), fmt)
 
@@ -82,6 +92,18 @@ def run_ledger_batch(
     return written
 
 
+def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A unified ledger written by the batch run, in ledger column order.
+
+    Reports over a large ledger should read this table rather than rejoin
+    the inputs; a month-partitioned table is pruned by month filters.
+    """
+    df = spark.read.parquet(path)
+    return df.select(
+        *[F.col(c).cast("date").alias(c) if c == "billing_month" else F.col(c) for c in UNIFIED_LEDGER_COLUMNS]
+    )
+
+
 # Ready-made queries -------------------------------------------------------
 
 

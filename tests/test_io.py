@@ -75,3 +75,16 @@ def test_batch_run_writes_every_output_and_reruns(spark, sf_small, tmp_path):
     assert float(audit["exchange_rate_used"]) == 16.5
     queue = csv_scan(spark, os.path.join(out, "notification_queue"), multi_line=True)
     assert queue.count() == second.where("critical_alert").count()
+
+
+def test_month_partitioned_ledger_is_pruned_and_unchanged(spark, sf_small, tmp_path):
+    plain = LJ.run_ledger_batch(spark, sf_small, str(tmp_path / "plain"), rate=1, as_of="2027-01-01")
+    parted = LJ.run_ledger_batch(
+        spark, sf_small, str(tmp_path / "parted"), rate=1, as_of="2027-01-01", partition_by_month=True
+    )
+    assert parted.columns == plain.columns
+    assert sorted(map(tuple, parted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    one_month = parted.where("billing_month = DATE'2025-06-01'")
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(billing_month" in plan or "PartitionFilters: [(billing_month" in plan
+    assert one_month.count() == plain.where("billing_month = DATE'2025-06-01'").count()
