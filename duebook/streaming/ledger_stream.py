@@ -41,6 +41,15 @@ from duebook.sources.contracts import validate_schema
 log = logging.getLogger(__name__)
 
 ALERT_COLUMNS = ("debtor_id", "received_at", "debtor_name", "remaining_balance", "days_past_due", "risk_tier")
+LEDGER_RECORD_COLUMNS = (
+    "debtor_id",
+    "debtor_name",
+    "billing_month",
+    "original_debt",
+    "amount_paid",
+    "cost_to_acquire",
+    "received_at",
+)
 
 
 def file_stream(
@@ -69,9 +78,7 @@ def critical_alert_stream(records: DataFrame, registry_by_id: DataFrame, as_of,
     once the ``received_at`` watermark passes them, bounding the state for
     sources that re-deliver within that horizon.
     """
-    master = records.select(
-        "debtor_id", "debtor_name", "billing_month", "original_debt", "amount_paid", "cost_to_acquire", "received_at"
-    )
+    master = records.select(*LEDGER_RECORD_COLUMNS)
     derived = unified_ledger(master, registry_by_id, rate=rate, as_of=as_of, keep=("received_at",))
     alerts = derived.where(F.col("critical_alert")).select(*ALERT_COLUMNS)
     if dedup_horizon:
@@ -194,10 +201,12 @@ class LedgerUpsert:
         return None if version is None else self.spark.read.parquet(self._snapshot(version))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch of ledger records; an empty batch changes nothing."""
         validate_schema(batch, MASTER_LEDGER_CONTRACT, f"ledger batch {batch_id}")
-        newest = latest_versions(batch.select(
-            "debtor_id", "debtor_name", "billing_month", "original_debt", "amount_paid", "cost_to_acquire", "received_at"
-        ))
+        if batch.isEmpty():
+            return
+        records = batch.select(*LEDGER_RECORD_COLUMNS)
+        newest = latest_versions(records)
         derived = unified_ledger(newest, self.registry_by_id, rate=self.rate, as_of=self.as_of, keep=("received_at",))
         previous = self.current(before=batch_id)
         merged = derived if previous is None else latest_versions(previous.unionByName(derived))
