@@ -131,7 +131,7 @@ def fit_repayment_model(
     features: Sequence[str] = MODEL_FEATURES,
     label: str = LABEL,
     max_iter: int = 100,
-    tol: float = 1e-10,
+    tol: float = 1e-8,
 ) -> FitResult:
     """Unpenalised maximum-likelihood logistic regression with an intercept.
 
