@@ -60,10 +60,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         print(f"unified ledger: {out.count()} rows written to {args.out}")
     elif args.job == "train":
-        from duebook.plans.inputs import REPORT_AS_OF
         from duebook.plans.modelling_jobs import run_train_evaluate_rank
 
-        out = run_train_evaluate_rank(spark, args.tables, args.out, seed=args.seed, as_of=args.as_of or REPORT_AS_OF)
+        out = run_train_evaluate_rank(spark, args.tables, args.out, seed=args.seed, as_of=args.as_of)
         for row in out.collect():
             print(row.asDict())
     else:

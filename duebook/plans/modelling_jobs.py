@@ -56,9 +56,12 @@ def run_train_evaluate_rank(
     folder: str,
     out_dir: str,
     seed: int = 42,
-    as_of=REPORT_AS_OF,
+    as_of=None,
 ) -> DataFrame:
-    """Whole modelling job; returns the evaluation rows (validation, test)."""
+    """Whole modelling job; returns the evaluation rows (validation, test).
+
+    ``as_of`` dates the ranked ledger's ages (default today).
+    """
     checkpoint_root(spark)
     modeling = combined_sources(spark, folder)
     Q.warn_failed_checks(Q.validate_modeling_data(modeling))
@@ -281,7 +284,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The whole modelling job in a fresh job folder; returns validation and test metrics."""
-    return run_train_evaluate_rank(spark, folder, job_folder(spark, "train_evaluate_rank"))
+    return run_train_evaluate_rank(spark, folder, job_folder(spark, "train_evaluate_rank"), as_of=REPORT_AS_OF)
 
 
 
