@@ -147,3 +147,42 @@ def test_unpartitioned_windows_only_run_over_bounded_rows(spark, sf_small):
 def test_confusion_counts_sum_to_evaluated_rows(spark, sf_small):
     total = sum(r["n"] for r in MJ.confusion_matrix(spark, sf_small).collect())
     assert total == MJ.evaluate_model(spark, sf_small).first()["n_rows"]
+
+
+def test_drafts_follow_the_notice_rules_on_every_alert(spark, sf_small):
+    import re
+
+    rows_by_id = {}
+    for r in LJ.critical_accounts(spark, sf_small).collect():
+        rows_by_id.setdefault(r["debtor_id"], []).append(r)
+    amount = re.compile(r"R\d{1,3}(,\d{3})*\.\d{2}")
+
+    def days(acct):
+        return "NA" if acct["days_past_due"] is None else str(acct["days_past_due"])
+
+    def email_fits(text, acct):
+        return (
+            (acct["debtor_name"] if acct["debtor_name"] is not None else "NA") in text
+            and f"R{acct['remaining_balance']:,.2f}" in text
+            and f"{days(acct)} days" in text
+            and acct["risk_tier"] in text
+        )
+
+    emails = LJ.email_drafts(spark, sf_small).collect()
+    assert len(emails) == sum(len(v) for v in rows_by_id.values())
+    for r in emails:
+        text = r["email_draft"]
+        lines = text.split("\n")
+        assert len(lines) > 3 and f"#{r['debtor_id']}" in lines[0]
+        assert amount.search(text) and "7 days" in text
+        assert any(email_fits(text, acct) for acct in rows_by_id[r["debtor_id"]])
+    for r in LJ.sms_drafts(spark, sf_small).collect():
+        text = r["sms_draft"]
+        assert "\n" not in text and f"Acct #{r['debtor_id']}" in text
+        assert any(
+            f"R{acct['remaining_balance']:,.2f}" in text and f"{days(acct)}d" in text
+            for acct in rows_by_id[r["debtor_id"]]
+        )
+        assert r["sms_char_count"] == len(text)
+        if not r["used_short"]:
+            assert len(text) <= 160 and "HELP" in text and "7 days" in text
