@@ -186,3 +186,30 @@ def test_drafts_follow_the_notice_rules_on_every_alert(spark, sf_small):
         assert r["sms_char_count"] == len(text)
         if not r["used_short"]:
             assert len(text) <= 160 and "HELP" in text and "7 days" in text
+
+
+def test_answers_quote_the_promised_figures(spark, sf_small):
+    alerted, _, alerted_balance = duckdb_rows(sf_small, LJ.CRITICAL_EXPOSURE_SQL)[0]
+    total, verdict, amount = duckdb_rows(sf_small, LJ.PROFIT_VERDICT_SQL)[0]
+    blacklisted, mean_balance, accounts = duckdb_rows(sf_small, LJ.PORTFOLIO_STATS_SQL)[0]
+    top_ids = [r[1] for r in duckdb_rows(sf_small, LJ.TOP_BALANCES_SQL)]
+    seen = set()
+    for r in QJ.answer_questions(spark, sf_small).collect():
+        intent, text = r["intent"], r["answer"]
+        seen.add(intent)
+        if intent == "critical":
+            assert str(alerted) in text and f"R{alerted_balance:,.2f}" in text
+        elif intent == "profit":
+            assert verdict in text and f"R{amount:,.2f}" in text
+        elif intent == "blacklist":
+            assert f"{blacklisted} of {accounts}" in text
+        elif intent == "average":
+            assert f"R{mean_balance:,.2f}" in text
+        elif intent == "count":
+            assert str(accounts) in text
+        elif intent == "top":
+            positions = [text.index(f"debtor {i} ") for i in top_ids]
+            assert positions == sorted(positions)
+        else:
+            assert intent == "help"
+    assert {"critical", "profit", "top", "help"} <= seen
