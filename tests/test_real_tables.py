@@ -213,3 +213,34 @@ def test_answers_quote_the_promised_figures(spark, sf_small):
         else:
             assert intent == "help"
     assert {"critical", "profit", "top", "help"} <= seen
+
+
+def test_contexts_and_prompts_on_real_questions(spark, sf_small):
+    from duebook.operators.questions import ASSISTANT_INSTRUCTION
+
+    questions = {r[0]: r[2] for r in duckdb_rows(sf_small, "SELECT * FROM portfolio_questions")}
+    ids = {r[0]: r[1] for r in duckdb_rows(sf_small, QJ.EXTRACT_DEBTOR_ID_SQL)}
+    ledger_rows = {}
+    for r in duckdb_rows(sf_small, LJ.UNIFIED_LEDGER_SQL):
+        ledger_rows[r[0]] = ledger_rows.get(r[0], 0) + 1
+    summary = {r[0]: r for r in duckdb_rows(sf_small, LJ.PORTFOLIO_SUMMARY_SQL)}
+    contexts = {r["question_id"]: r for r in QJ.question_context(spark, sf_small).collect()}
+    assert set(contexts) == set(questions)
+    for qid, c in contexts.items():
+        did = ids[qid]
+        if did is not None and did in ledger_rows:
+            assert c["context_kind"] == "account" and c["debtor_id"] == did
+            assert c["context"].count(f"debtor_id={did};") == ledger_rows[did]
+        else:
+            text = (questions[qid] or "").lower()
+            flagged = any(t in text for t in ("flagged", "critical", "worth pursuing"))
+            scope = "flagged" if flagged else "all"
+            assert c["context_kind"] == ("flagged_summary" if flagged else "portfolio_summary")
+            assert c["debtor_id"] is None
+            assert f"({summary[scope][1]} accounts in scope" in c["context"]
+            assert summary[scope][5] in c["context"]
+    for r in QJ.question_prompts(spark, sf_small).collect():
+        prompt, qid = r["prompt"], r["question_id"]
+        assert prompt.startswith(ASSISTANT_INSTRUCTION)
+        assert contexts[qid]["context"] in prompt
+        assert prompt.endswith(questions[qid] or "")
