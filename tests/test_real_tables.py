@@ -244,3 +244,21 @@ def test_contexts_and_prompts_on_real_questions(spark, sf_small):
         assert prompt.startswith(ASSISTANT_INSTRUCTION)
         assert contexts[qid]["context"] in prompt
         assert prompt.endswith(questions[qid] or "")
+
+
+def test_format_accounts_matches_the_text_rules_exactly(spark, sf_small):
+    from collections import Counter
+
+    def money(x):
+        return "NA" if x is None else f"{'-' if x < 0 else ''}R{abs(x):,.2f}"
+
+    def flag(b):
+        return "NA" if b is None else ("TRUE" if b else "FALSE")
+
+    want = Counter()
+    for r in duckdb_rows(sf_small, LJ.UNIFIED_LEDGER_SQL):
+        (did, name, _, debt, paid, _, blk, ext, bal, profit, _, _, tier) = r
+        want[(did, name, money(debt), money(paid), money(bal), money(profit), flag(blk), flag(ext),
+              tier.upper(), tier in ("Severe", "Critical"))] += 1
+    got = Counter(tuple(r) for r in LJ.format_accounts(spark, sf_small).collect())
+    assert got == want
