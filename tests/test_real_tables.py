@@ -262,3 +262,18 @@ def test_format_accounts_matches_the_text_rules_exactly(spark, sf_small):
               tier.upper(), tier in ("Severe", "Critical"))] += 1
     got = Counter(tuple(r) for r in LJ.format_accounts(spark, sf_small).collect())
     assert got == want
+
+
+def test_findings_state_cutoff_lift_cost_and_verdict(spark, sf_small):
+    lifts = {r[0]: r for r in duckdb_rows(sf_small, SJ.THRESHOLD_LIFT_SQL)}
+    rows = SJ.threshold_findings(spark, sf_small).collect()
+    assert sorted(r["cutoff"] for r in rows) == [1000, 2000, 3000, 5000]
+    for r in rows:
+        lift_row = lifts[r["cutoff"]]
+        text = r["finding"]
+        assert f"{r['cutoff']:,}" in text and r["verdict"] in text and "50" in text
+        if lift_row[5] is None:
+            assert r["verdict"] == "insufficient data" and "insufficient" in text
+        else:
+            assert f"{lift_row[5]:,.2f}" in text
+            assert r["verdict"] == ("WORTH escalating" if lift_row[7] else "NOT worth escalating")
