@@ -24,6 +24,7 @@ def registry(spark, rows):
 
 
 def row(i, debt, paid, cost="10.00", month=dt.date(2026, 12, 1), name=None):
+    """A made-up ledger record for the test."""
     return (i, name or f"Debtor_{i:04d}", month, D(debt) if debt is not None else None,
             D(paid) if paid is not None else None, D(cost) if cost is not None else None)
 

@@ -97,6 +97,7 @@ def test_format_accounts_texts(spark):
 
 
 def test_browse_pages_and_search(spark):
+    # Made-up debtor names for the test.
     df = ledger(spark, [dict(debtor_id=i, debtor_name=f"Müller {i}", remaining_balance=D(str(i))) for i in range(1, 26)]
                 + [dict(debtor_id=100, debtor_name="Other")])
     page = P.browse_accounts(df, "MÜLLER", page=1, page_size=10).orderBy("position").collect()

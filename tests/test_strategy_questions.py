@@ -61,6 +61,7 @@ def questions(spark, texts):
 
 
 def test_debtor_id_extraction(spark):
+    # Made-up questions for the test.
     texts = ["Tell me about Debtor_0002", "debtor 24 please", "debtor24", "debtor #24", "Debtor__24",
              "debtor  24", "DEBTOR_5 and debtor_6", "debtor #1 then debtor_7", "debtor_99999999999999999999",
              "debtor ２４", None, ""]
@@ -69,6 +70,7 @@ def test_debtor_id_extraction(spark):
 
 
 def test_intents_in_rule_order(spark):
+    # Made-up questions for the test.
     texts = ["top critical accounts", "stop", "Are we at a LOSS?", "how many blacklisted", "mean balance?",
              "How many accounts are there", "biggest", "hello", None, "What is the average profit"]
     got = [r["intent"] for r in QS.answer_questions(questions(spark, texts), _ledger(spark)).orderBy("question_id").collect()]
@@ -91,6 +93,7 @@ def _ledger(spark):
 
 
 def test_answers_quote_the_aggregates(spark):
+    # Made-up questions for the test.
     q = questions(spark, ["critical?", "profit?", "blacklist", "average", "total accounts", "top", "??"])
     ans = [r["answer"] for r in QS.answer_questions(q, _ledger(spark)).orderBy("question_id").collect()]
     assert "1 accounts" in ans[0] and "R6,000.00" in ans[0]
@@ -103,6 +106,7 @@ def test_answers_quote_the_aggregates(spark):
 
 
 def test_context_kinds_and_prompts(spark):
+    # Made-up questions for the test.
     q = questions(spark, ["Tell me about Debtor_0002", "debtor 77 flagged?", "which are worth pursuing",
                           "overall?", None])
     ctx = {r["question_id"]: r for r in QS.question_context(q, _ledger(spark)).collect()}
