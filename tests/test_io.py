@@ -25,6 +25,7 @@ def test_csv_round_trip_keeps_multiline_drafts(spark, sf_small, tmp_path):
 
 def test_csv_scan_reads_na_and_trims(spark, tmp_path):
     path = tmp_path / "ledger.csv"
+    # Made-up ledger lines for the test.
     path.write_text(
         "debtor_id,debtor_name,billing_month,original_debt,amount_paid,cost_to_acquire\n"
         "1, Ann ,2026-01-01,10.00,NA,1.00\n"
