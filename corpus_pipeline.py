@@ -43,7 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenizes the documents and places every piece in a training sequence of at most 1024 tokens."""
-    pieces = packing.cut_documents(docs, tokenizer_content("byte_bpe_50k.json").decode(), window=1024)
+    pieces = packing.cut_documents(docs, tokenizer_content("byte_bpe_50k.tiktoken"), window=1024)
     return packing.pack_pieces(written(pieces, "packing"), window=1024).drop("task", "nth")
 
 

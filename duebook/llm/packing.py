@@ -11,60 +11,34 @@ different lengths and not on the number of documents.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-REMEMBERED = 300_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task int, nth long"
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+#: How the vocabulary's texts are split before merging: contractions, words, numbers, marks and white space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ByteTokenizer:
-    """Whole texts to ids, reusing the ids of parts already met.
+@lru_cache(maxsize=2)
+def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer from a rank file's content, kept for later tasks of the same worker.
 
-    Byte-level BPE cuts texts before a space between two other characters, so
-    parts that begin there can be encoded alone. ``encode`` returns the ids as
-    little-endian unsigned 32-bit numbers. Special tokens' names in a text are
-    ordinary text.
+    Each line holds a token in base 64 and its id. The names of special tokens in a text are ordinary text.
     """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._parts: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        words = text.split(" ")
-        edges = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
-        parts = _BEFORE_WORD.split(text) if edges else [words[0], *map(" ".__add__, words[1:])]
-        missing = [p for p in dict.fromkeys(parts) if p not in self._parts]
-        if len(self._parts) + len(missing) > REMEMBERED:
-            self._parts.clear()
-            missing = list(dict.fromkeys(parts))
-        for part, encoded in zip(missing, self._tokenizer.encode_batch(missing, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return b"".join(map(self._parts.__getitem__, parts))
-
-
-@lru_cache(maxsize=2)
-def load_tokenizer(definition: str) -> ByteTokenizer:
-    """The tokenizer of a definition file's content, kept for later tasks of the same worker."""
-    return ByteTokenizer(definition)
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
 
 
-def cut_documents(docs: DataFrame, definition: str, window: int = 1024, end_id: int = 0) -> DataFrame:
+def cut_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of at most ``window`` tokens, in which each id of each document lies exactly once.
 
     ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers and
@@ -74,13 +48,13 @@ def cut_documents(docs: DataFrame, definition: str, window: int = 1024, end_id:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task, met = load_tokenizer(definition), TaskContext.get().partitionId(), {}
+        tokenizer, task, met = load_tokenizer(ranks), TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][at : at + 500], batch["text"][at : at + 500], strict=True):
-                    ids = tokenizer.encode(text) + end
+                    ids = np.array(tokenizer.encode_ordinary(text or ""), dtype="<u4").tobytes() + end
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         length = min(window, total - start)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -37,22 +37,24 @@ class PieceTokenizer:
         if any(p.type not in (_NORMAL, _UNKNOWN, 3, _BYTE) for p in proto.pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
         self._prefix = SPACE if rules.add_dummy_prefix else ""
-        self._ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
+        self._ids = {p.piece: i.to_bytes(4, "little") for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
         self._score = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
-        self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
+        spelled = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
+        self._bytes = {value: i.to_bytes(4, "little") for value, i in spelled.items()}
         self._unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
         self._text = [b"" if p.type == 3 else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
         self._text[self._unknown] = " ⁇ ".encode()
-        for value, i in self._bytes.items():
+        for value, i in spelled.items():
             self._text[i] = bytes([value])
         self._automaton = ahocorasick.Automaton()
         for piece in self._ids:
             self._automaton.add_word(piece, len(piece))
         self._automaton.make_automaton()
-        #: No piece has a space mark after another character, so no merge crosses the start of a word.
-        self._by_word = not any(SPACE in p.lstrip(SPACE) for p in self._ids)
+        #: Neighbouring characters within pieces. No merge crosses a place whose two neighbours are not among them.
+        self._joined = {pair for p in self._ids for pair in zip(p, p[1:], strict=False)}
+        self._by_word = not any(b == SPACE != a for a, b in self._joined)
         self._fits: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, bytes | None] = {}
+        self._words: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored neighbours, the leftmost first, until none is a piece."""
@@ -69,55 +71,52 @@ class PieceTokenizer:
 
     def _compatible(self, left: str, right: str) -> bool:
         """Whether two pieces stay as they are when merged again side by side; ``left`` is empty at the start."""
-        pair = (left, right)
-        fits = self._fits.get(pair)
-        if fits is None:
-            if len(self._fits) >= REMEMBERED:
-                self._fits.clear()
-            fits = self._fits[pair] = self._merge(left + right) == [p for p in pair if p]
-        return fits
+        if len(self._fits) >= REMEMBERED:
+            self._fits.clear()
+        fit = self._fits[left, right] = self._merge(left + right) == [p for p in (left, right) if p]
+        return fit
 
     def _cut(self, text: str) -> list[str]:
         """The pieces of ``text``; a character outside the vocabulary is a piece of its own."""
-        starts: list[list[int]] = [[] for _ in text]
-        for end, size in self._automaton.iter(text):
-            starts[end - size + 1].append(size)
-        for i, sizes in enumerate(starts):
-            sizes.sort(reverse=True)
-            if not sizes or sizes[-1] != 1:
-                sizes.append(1)
-        failed, at, pieces = 0, 0, []
+        ends: list[list[int]] = [[i + 1] for i in range(len(text))]
+        for last, size in self._automaton.iter(text):
+            if size > 1:
+                ends[last + 1 - size].append(last + 1)
+        fits, failed, at, pieces, before = self._fits, 0, 0, [], ""
         while at < len(text):
-            last = pieces[-1] if pieces else ""
-            for size in starts[at]:
-                piece = text[at : at + size]
-                if not failed >> at + size & 1 and self._compatible(last, piece):
+            for end in reversed(ends[at]):
+                if failed >> end & 1:
+                    continue
+                piece = text[at:end]
+                fit = fits.get((before, piece))
+                if fit or fit is None and self._compatible(before, piece):
                     pieces.append(piece)
-                    at += size
+                    at, before = end, piece
                     break
             else:
                 failed |= 1 << at
                 at -= len(pieces.pop())
+                before = pieces[-1] if pieces else ""
         return pieces
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self._cut(word):
-            known = self._ids.get(piece)
-            if known is not None:
-                ids.append(known)
-            elif self._bytes:
-                ids += [self._bytes[b] for b in piece.encode("utf-8", "replace")]
-            else:
-                ids.append(self._unknown)
-        return np.array(ids, dtype="<i4").tobytes()
+    def _spelled(self, character: str) -> bytes:
+        """Ids of a character outside the vocabulary: its bytes, or the unknown piece."""
+        if not self._bytes:
+            return self._unknown.to_bytes(4, "little")
+        return b"".join(map(self._bytes.__getitem__, character.encode("utf-8", "replace")))
+
+    def _encode_part(self, part: str) -> bytes:
+        return b"".join([self._ids.get(piece) or self._spelled(piece) for piece in self._cut(part)])
 
     def _word(self, word: str) -> bytes:
-        found = self._words.get(word)
-        if found is None:
-            if len(self._words) >= REMEMBERED:
-                self._words.clear()
-            found = self._words[word] = self._encode_word(word)
+        """Packed ids of a new word; parts between which no merge can happen are cut one by one and remembered."""
+        gaps = [i for i, pair in enumerate(zip(word, word[1:], strict=False), 1) if pair not in self._joined]
+        if gaps:
+            parts = [word[a:b] for a, b in zip([0, *gaps], [*gaps, len(word)], strict=True)]
+            found = b"".join([self._words.get(part) or self._word(part) for part in parts])
+        else:
+            found = self._encode_part(word)
+        self._words[word] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -126,7 +125,7 @@ class PieceTokenizer:
             return np.zeros(0, dtype="<i4")
         text = self._prefix + text.replace(" ", SPACE)
         if not self._by_word:
-            return np.frombuffer(self._encode_word(text), dtype="<i4")
+            return np.frombuffer(self._word(text), dtype="<i4")
         words, run = [], ""
         for part in text.split(SPACE)[0 if text[0] != SPACE else 1 :]:
             if part:
@@ -136,7 +135,13 @@ class PieceTokenizer:
                 run += SPACE
         if run:
             words.append(run)
-        return np.frombuffer(b"".join(map(self._word, words)), dtype="<i4")
+        known = self._words
+        if len(known) >= REMEMBERED:
+            known.clear()
+        for word in words:
+            if word not in known:
+                self._word(word)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4")
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids; the space that encoding put before the text is taken off again."""
