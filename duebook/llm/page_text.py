@@ -47,6 +47,10 @@ LABELLED_BLOCKS = (
     (4, 0.0, 55, 0.1, 70, 0.0, 0, True),
     (70, 0.0, 4, 0.0, 5, 0.0, 0, True),
     (22, 0.0, 3, 1.0, 24, 0.0, 0, True),
+    (21, 0.0, 21, 0.0, 2, 1.0, 0, True),
+    (18, 0.0, 60, 0.0, 1, 1.0, 0, True),
+    (25, 0.1, 30, 0.0, 0, 0.0, 0, True),
+    (14, 0.0, 40, 0.0, 3, 0.0, 0, True),
     (5, 0.0, 3, 1.0, 4, 0.0, 0, False),
     (6, 0.0, 5, 0.0, 0, 0.0, 0, False),
     (4, 0.0, 60, 0.0, 0, 0.0, 0, False),

@@ -88,9 +88,12 @@ def update_ledger(versions: DataFrame, ledger: DataFrame | None = None) -> DataF
 
 
 def secrets_by_document(docs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``docs`` with ``secrets``, the spans that the ledger has for each row's text under the current rules."""
+    """``docs`` with ``secrets``, the spans that the ledger has for each row's text under the current rules.
+
+    Columns of ``docs`` named ``secrets`` or ``blob`` are replaced or dropped.
+    """
     current = ledger.where(F.col("rule_version") == RULE_VERSION).select("blob", F.col("spans").alias("secrets"))
-    return with_blob(docs).join(current, "blob", "left").drop("blob")
+    return with_blob(docs.drop("secrets", "blob")).join(current, "blob", "left").drop("blob")
 
 
 def redact(docs: DataFrame, ledger: DataFrame, mask: str = "[secret]") -> DataFrame:

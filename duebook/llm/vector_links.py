@@ -23,7 +23,7 @@ from duebook.llm.components import connected_components
 BLOCKS = 4
 PAGE_ROWS = 1024
 _SLACK = 1e-6
-PAGE = "label int, block int, strip long, page long, nodes binary, copies binary, vectors binary"
+PAGE = "label int, size int, block int, strip long, page long, nodes binary, copies binary, vectors binary"
 
 
 @lru_cache(maxsize=4)
@@ -92,7 +92,7 @@ def page_links(a: tuple, b: tuple | None, block: int, least_cosine: float) -> tu
 
 
 def _pages(classes: DataFrame, least_cosine: float) -> DataFrame:
-    """Pages of about ``PAGE_ROWS`` vectors per label, block and strip."""
+    """Pages of about ``PAGE_ROWS`` vectors per label, vector size, block and strip."""
 
     @F.pandas_udf("array<long>")
     def strips(vectors: pd.Series) -> pd.Series:
@@ -101,16 +101,16 @@ def _pages(classes: DataFrame, least_cosine: float) -> DataFrame:
             out.append(_strips(np.frombuffer(vector)[None, :], least_cosine)[0])
         return pd.Series(out, dtype=object)
 
-    filed = classes.select("label", "node", "copies", "vector", F.posexplode(strips("vector")).alias("block", "strip"))
+    filed = classes.select("label", F.octet_length("vector").alias("size"), "node", "copies", "vector", F.posexplode(strips("vector")).alias("block", "strip"))
     filed = written(filed, "vector-links")
-    strip = ["label", "block", "strip"]
+    strip = ["label", "size", "block", "strip"]
     sizes = written(filed.groupBy(*strip).agg(F.count("*").alias("n")), "vector-links")
     page = F.expr(f"pmod(xxhash64(node), ceil(n / {PAGE_ROWS}))").alias("page")
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
         columns = [rows["node"].to_numpy("int64").tobytes(), rows["copies"].to_numpy("int64").tobytes(), b"".join(rows["vector"])]
-        return pd.DataFrame([[*key, *columns]], columns=["label", "block", "strip", "page", "nodes", "copies", "vectors"])
+        return pd.DataFrame([[*key, *columns]], columns=["label", "size", "block", "strip", "page", "nodes", "copies", "vectors"])
 
     return filed.join(sizes, strip).select(*strip, page, "node", "copies", "vector").groupBy(*strip, "page").applyInPandas(pack, PAGE)
 
@@ -143,9 +143,9 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     classes = written(classes, "vector-links")
     pages = written(_pages(classes, least_cosine), "vector-links")
 
-    other = pages.select("label", "block", "strip", *(F.col(c).alias(f"{c}_b") for c in ("page", "nodes", "copies", "vectors")))
+    other = pages.select("label", "size", "block", "strip", *(F.col(c).alias(f"{c}_b") for c in ("page", "nodes", "copies", "vectors")))
     probes = pages.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("strip", F.col("strip") + F.col("step"))
-    pairs = probes.join(other, ["label", "block", "strip"]).where("step = 1 or page <= page_b")
+    pairs = probes.join(other, ["label", "size", "block", "strip"]).where("step = 1 or page <= page_b")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def page(nodes: bytes, copies: bytes, packed: bytes) -> tuple:
