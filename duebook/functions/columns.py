@@ -83,14 +83,31 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast(MONEY_SUM)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of non-null values as a decimal with 12 places; null when there are none.
+def half_up_ratio(numerator: Column, denominator: Column) -> Column:
+    """Whole number nearest to a ratio of whole decimals, halves away from zero; null for a zero denominator.
 
-    ``avg`` on money keeps only 6 places, so rounding its result to cents
-    rounds twice; ``sum / count`` in wide decimals avoids that.
+    The remainder decides, so nothing is rounded on the way.
     """
+    twice = (denominator * 2).cast("decimal(38,0)")
+    raised = (F.abs(numerator) * 2 + denominator).cast("decimal(38,0)")
+    whole = F.try_divide(raised - raised % F.nullif(twice, F.lit(0).cast("decimal(38,0)")), twice).cast("decimal(38,0)")
+    return F.when(numerator < 0, -whole).otherwise(whole)
+
+
+def cents_sum(c: Column | str) -> Column:
+    """Sum of non-null money values in whole cents; 0 when there are none."""
+    return (F.coalesce(F.sum(col_of(c)), F.lit(0)).cast("decimal(26,2)") * 100).cast("decimal(26,0)")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as money."""
+    return (cents.cast("decimal(28,0)") / 100).cast(MONEY)
+
+
+def mean_money(c: Column | str) -> Column:
+    """Mean of non-null money values, rounded once, half-up, to cents; null when there are none."""
     x = col_of(c)
-    return F.try_divide(F.sum(x).cast("decimal(38,2)"), F.count(x).cast("decimal(20,0)"))
+    return from_cents(half_up_ratio(cents_sum(x), F.count(x).cast("decimal(12,0)")))
 
 
 def scalar_columns(one_row) -> list[Column]:

@@ -4,8 +4,8 @@ Plan shape. The registry is reduced to one row per ``debtor_id`` (with the
 number of registry rows behind it) by a hash aggregate with map-side partial
 aggregation, then left-joined to the ledger on ``debtor_id``. The join
 therefore never multiplies rows, and the guard against duplicated matched
-ids is a ``raise_error`` filter on the joined rows: it fails the query in
-the same pass instead of needing a separate job. Both sides are large and
+ids is a ``raise_error`` filter on the joined rows that no later filter can
+pass: it fails the query in the same pass instead of needing a separate job. Both sides are large and
 grow together, so no broadcast is forced; adaptive execution turns the join
 into a broadcast at run time only when the reduced registry is measured
 small, and splits a debtor that holds a huge share of the ledger (skew
@@ -113,12 +113,11 @@ def guarded_registry_join(master: DataFrame, registry: DataFrame, fill_missing_f
     """
     by_id = registry if _REGISTRY_ROWS in registry.columns else registry_by_debtor(registry)
     joined = master.join(by_id, on="debtor_id", how="left")
-    # The check names the ledger row (id and billing month). Referencing a
-    # ledger-only column keeps the optimizer from evaluating it on the
-    # registry side alone, where it would fire for repeated ids the ledger
-    # never holds (a null-rejecting filter downstream can turn the join into
-    # an inner join and push one-sided predicates below it). The month is a
-    # small fixed-width column, so reading it costs little.
+    # Every joined row must be seen by the check, whatever a report keeps
+    # afterwards. The optimizer moves later filters below a deterministic
+    # check; the partition id makes this one non-deterministic, so they stay
+    # above it, and neither is the check moved below the join, where it would fire for
+    # repeated ids the ledger never holds.
     check = F.when(
         F.col(_REGISTRY_ROWS) > 1,
         F.raise_error(
@@ -132,7 +131,7 @@ def guarded_registry_join(master: DataFrame, registry: DataFrame, fill_missing_f
                 F.lit(" risk registry rows; the join would duplicate ledger rows"),
             )
         ),
-    ).otherwise(F.lit(True))
+    ).otherwise(F.spark_partition_id() >= 0)
     joined = joined.where(check).drop(_REGISTRY_ROWS)
     if fill_missing_flags:
         joined = joined.withColumns(
@@ -218,8 +217,8 @@ def latest_versions(ledger: DataFrame, key: str = "debtor_id", version: str = "r
     """Keep, per ``key``, the row with the greatest ``version``.
 
     Rows equal in key and version are identical, so re-deliveries collapse.
-    ``max_by`` is a hash aggregate with map-side partial aggregation: a hot
-    key is reduced to one row per partition before the shuffle.
+    ``max_by`` is aggregated within each partition before the shuffle (sorted,
+    as its buffer holds whole rows), so a hot key sends one row per partition.
     """
     others = [c for c in ledger.columns if c != key]
     picked = ledger.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))

@@ -32,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.sources.workspace import checkpoint_root
+
 log = logging.getLogger(__name__)
 
 MODEL_FEATURES = ("balance_amount", "debt_ratio")
@@ -250,12 +252,28 @@ def _scored_rows(df: DataFrame, score: str, label: str) -> DataFrame:
     return df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
 
 
-def _scoped(df: DataFrame, scope_col: str | None, include_all: bool = True) -> DataFrame:
-    if scope_col is None:
-        return df.withColumn("scope", F.lit("all"))
-    if not include_all:
-        return df.withColumn("scope", F.col(scope_col))
-    return df.withColumn("scope", F.explode(F.array(F.col(scope_col), F.lit("all"))))
+def _scored_counts(rows: DataFrame, score: str, label: str, scope_col: str | None, include_all: bool = True) -> DataFrame:
+    """(scope, _s, _pos, _neg): labels counted per distinct score, per group and over all.
+
+    Rows are grouped once; scope ``all`` adds up the groups. The result is
+    read several times, so it is checkpointed in shared storage.
+    """
+    checkpoint_root(rows.sparkSession)
+    group = F.lit("all") if scope_col is None else F.col(scope_col)
+    counts = rows.groupBy(group.alias("scope"), F.col(score).alias("_s")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    )
+    counts = counts.checkpoint(eager=True)
+    if scope_col is None or not include_all:
+        return counts
+    total = counts.groupBy("_s").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    return counts.unionByName(total.withColumn("scope", F.lit("all")))
+
+
+def _share_won(wins: Column) -> Column:
+    """Wins over all pairs of a positive and a negative; null without either. The pairs may exceed any integer."""
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
+    return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), wins / pairs)
 
 
 def _bucket_of(score: Column, edges: Column, n_edges: int) -> Column:
@@ -276,11 +294,12 @@ def _bucket_of(score: Column, edges: Column, n_edges: int) -> Column:
     )
 
 
-def _quantile_edges(df: DataFrame, value: str, n_bins: int, accuracy: int = 10000) -> DataFrame:
-    probs = [i / n_bins for i in range(1, n_bins)]
-    return df.groupBy("scope").agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(value, probs, accuracy))).alias("_edges")
-    )
+def _class_edges(rows: DataFrame, score: str, label: str, scope: Column, n_bins: int, accuracy: int = 10000) -> DataFrame:
+    """Per scope, bin edges of which half are quantiles of the positives' scores and half of the negatives'."""
+    probs = [i / (n_bins // 2) for i in range(1, n_bins // 2)]
+    halves = [F.percentile_approx(F.when(F.col(label) == y, F.col(score)), probs, accuracy) for y in (0, 1)]
+    both = F.array_union(*(F.coalesce(half, F.array().cast("array<double>")) for half in halves))
+    return rows.groupBy(scope.alias("scope")).agg(F.array_sort(both).alias("_edges"))
 
 
 def auc_by_scope(
@@ -309,10 +328,7 @@ def auc_by_scope(
     from pyspark.ml.feature import Bucketizer
 
     spark = scored.sparkSession
-    rows = _scoped(_scored_rows(scored, score, label), scope_col, include_all)
-    per_score = rows.groupBy("scope", F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
-    )
+    per_score = _scored_counts(_scored_rows(scored, score, label), score, label, scope_col, include_all)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     # Edges over every scored row bound each scope's buckets (each scope is a subset).
     every = per_score.where(F.col("scope") == "all") if include_all or scope_col is None else per_score
@@ -344,8 +360,7 @@ def auc_by_scope(
         "scope",
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg")).cast("double"))
-        .alias("auc"),
+        _share_won(F.col("_wins")).alias("auc"),
     )
 
 
@@ -363,19 +378,22 @@ def binned_auc_by_scope(
 ) -> DataFrame:
     """AUC from at most ``n_bins`` quantile bins of the scores, per scope.
 
-    Pairs in the same bin count one half, so the error is at most half the
-    share of pairs that share a bin (about 1 / (2 n_bins) for even bins).
-    Only per-bin counts are ever ordered. Columns: scope, n_pos, n_neg, auc.
+    Pairs in the same bin count one half. Half of the edges follow the
+    positives and half the negatives, so a bin holds more than 2 / n_bins of
+    a class only where one score does, and a frequent score never draws the
+    other class's scores into its bin: the error stays near 1 / n_bins. Only
+    per-bin counts are ever ordered. Columns: scope, n_pos, n_neg, auc.
     """
-    rows = _scoped(_scored_rows(scored, score, label), scope_col).select(
-        "scope", F.col(score).alias("_s"), F.col(label).alias("_y")
-    )
-    edges = _quantile_edges(rows, "_s", n_bins)
+    rows = _scored_rows(scored, score, label)
+    edges = _class_edges(rows, score, label, F.lit("all"), n_bins)
+    if scope_col is not None:
+        edges = edges.unionByName(_class_edges(rows, score, label, F.col(scope_col), n_bins))
     per_bin = (
-        rows.join(F.broadcast(edges), "scope")
+        _scored_counts(rows, score, label, scope_col)
+        .join(F.broadcast(edges), "scope")
         .withColumn("_bin", _bucket_of(F.col("_s"), F.col("_edges"), n_bins))
         .groupBy("scope", "_bin")
-        .agg(F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg"))
+        .agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     )
     below = Window.partitionBy("scope").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     wins = per_bin.withColumn(
@@ -390,8 +408,7 @@ def binned_auc_by_scope(
         "scope",
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_w") / (F.col("n_pos") * F.col("n_neg")).cast("double"))
-        .alias("auc"),
+        _share_won(F.col("_w")).alias("auc"),
     )
 
 

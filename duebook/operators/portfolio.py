@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import (
     bool_text,
     count_true,
-    exact_mean,
+    mean_money,
     money_sum,
     money_text,
-    round_money,
     scalar_columns,
 )
 from duebook.operators.ledger import TIER_CRITICAL, TIER_SEVERE
@@ -163,6 +162,21 @@ def top_by(ledger: DataFrame, order_col: str, k: int, columns: list[str]) -> Dat
     return top.select(F.row_number().over(w).cast("int").alias("position"), *columns)
 
 
+#: Upper limits, in days overdue, of the bands of the aging report.
+AGING_BANDS = {"0-30": 30, "31-90": 90, "91-180": 180}
+
+
+def aging_buckets(ledger: DataFrame) -> DataFrame:
+    """aging_band, n, total_balance: rows and balances per band of days overdue; bands without rows are absent."""
+    days = F.col("days_past_due")
+    band = F.when(days.isNull(), F.lit("Unknown")).when(days < 0, F.lit("Not due"))
+    for name, most in AGING_BANDS.items():
+        band = band.when(days <= most, F.lit(name))
+    return ledger.groupBy(band.otherwise(F.lit("181+")).alias("aging_band")).agg(
+        F.count(F.lit(1)).alias("n"), money_sum("remaining_balance").alias("total_balance")
+    )
+
+
 def top_balances(ledger: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest remaining balances, with id and name."""
     return top_by(ledger, "remaining_balance", k, ["debtor_id", "debtor_name", "remaining_balance"])
@@ -214,7 +228,7 @@ def portfolio_stats(ledger: DataFrame) -> DataFrame:
     """Blacklisted count, mean remaining balance (cents, half-up) and accounts."""
     return ledger.agg(
         count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        round_money(exact_mean("remaining_balance")).alias("mean_balance"),
+        mean_money("remaining_balance").alias("mean_balance"),
         F.count(F.lit(1)).alias("accounts"),
     )
 

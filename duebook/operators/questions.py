@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import (
     count_true,
-    exact_mean,
     grouped_number,
     money_sum,
     na_text,
     literal_columns,
-    round_money,
+    mean_money,
     scalar_columns,
 )
 from duebook.operators.portfolio import portfolio_summary, top_balances
 
-DEBTOR_ID_PATTERN = r"(?i)debtor[_\s]?([0-9]+)"
-"""'debtor' in any case, at most one underscore or whitespace, then ASCII digits."""
+DEBTOR_ID_PATTERN = r"(?i)debtor[_\s\x{85}\p{Z}]?([0-9]+)"
+"""'debtor' in any case, at most one underscore or white-space character of any script, then ASCII digits."""
 
 # Intent rules in the order they are tried: (intent, substrings of the lower-cased question).
 INTENT_RULES = (
@@ -47,15 +46,9 @@ HELP_INTENT = "help"
 FLAGGED_CONTEXT_TERMS = ("flagged", "critical", "worth pursuing")
 """Lower-cased substrings that limit a summary context to alerted accounts."""
 
-HELP_TEXT = (
-    "I can answer questions about: critical or flagged accounts, profit or loss, blacklisted debtors, "
-    "the average balance, the number of accounts, and the largest balances."
-)
+HELP_TEXT = "Topics: alerts; profit; blacklist; mean balance; account total; highest balances."
 
-ASSISTANT_INSTRUCTION = (
-    "You are assisting a credit-risk analyst. Answer using only the data given below, "
-    "and be brief and specific about the numbers."
-)
+ASSISTANT_INSTRUCTION = "Answer the question at the end from the figures below and from nothing else. Say so if they don't settle it."
 
 
 def extract_debtor_id_col(question: Column | str = "question") -> Column:
@@ -93,7 +86,7 @@ def answer_facts(ledger: DataFrame) -> DataFrame:
         money_sum(F.when(F.col("critical_alert"), F.col("remaining_balance"))).alias("alerted_balance"),
         money_sum("net_profit").alias("total_net_profit"),
         count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        round_money(exact_mean("remaining_balance")).alias("mean_balance"),
+        mean_money("remaining_balance").alias("mean_balance"),
         F.count(F.lit(1)).alias("accounts"),
     )
     top = top_balances(ledger, 5).agg(
@@ -136,63 +129,33 @@ def answer_with_facts(questions: DataFrame, facts: list[Column]) -> DataFrame:
     joined = questions.select("question_id", intent_col().alias("intent"), *facts)
     intent = F.col("intent")
     verdict = F.when(F.col("total_net_profit") >= 0, F.lit("net profit")).otherwise(F.lit("net loss"))
-    answer = (
-        F.when(
-            intent == "critical",
-            F.concat(
-                F.col("alerted").cast("string"),
-                F.lit(" accounts are on critical alert, with "),
-                _r("alerted_balance"),
-                F.lit(" outstanding."),
-            ),
-        )
-        .when(
-            intent == "profit",
-            F.concat(
-                F.lit("The portfolio shows a "),
-                verdict,
-                F.lit(" of R"),
-                grouped_number(F.col("total_net_profit")),
-                F.lit("."),
-            ),
-        )
-        .when(
-            intent == "blacklist",
-            F.concat(
-                F.col("blacklisted").cast("string"),
-                F.lit(" of "),
-                F.col("accounts").cast("string"),
-                F.lit(" debtors are blacklisted."),
-            ),
-        )
-        .when(intent == "average", F.concat(F.lit("The average remaining balance is "), _r("mean_balance"), F.lit(".")))
-        .when(intent == "count", F.concat(F.lit("The portfolio holds "), F.col("accounts").cast("string"), F.lit(" accounts.")))
-        .when(intent == "top", F.concat(F.lit("The five largest balances:\n"), F.coalesce(F.col("top_text"), F.lit(""))))
-        .otherwise(F.lit(HELP_TEXT))
-    )
+    texts = {
+        "critical": ("Alerted: ", F.col("alerted").cast("string"), ", owing ", _r("alerted_balance"), " in all."),
+        "profit": ("Result to date: ", verdict, ", R", grouped_number(F.col("total_net_profit")), "."),
+        "blacklist": ("Blacklisted: ", F.col("blacklisted").cast("string"), " (accounts: ", F.col("accounts").cast("string"), ")."),
+        "average": ("Mean balance per account: ", _r("mean_balance"), "."),
+        "count": ("Accounts on the books: ", F.col("accounts").cast("string"), "."),
+        "top": ("Highest balances first:\n", F.coalesce(F.col("top_text"), F.lit(""))),
+    }
+    answer = F.when(intent == HELP_INTENT, F.lit(HELP_TEXT))
+    for name, parts in texts.items():
+        answer = answer.when(intent == name, F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts)))
     return joined.select("question_id", "intent", answer.alias("answer"))
 
 
 def _summary_text(prefix: str) -> Column:
-    def c(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
-
-    return F.concat(
-        F.lit("Portfolio summary ("),
-        c("accounts").cast("string"),
-        F.lit(" accounts in scope; all amounts in South African Rand, ZAR):\n- Critical-alert accounts: "),
-        c("alerts").cast("string"),
-        F.lit("\n- Total outstanding balance: "),
-        _r(f"{prefix}outstanding"),
-        F.lit("\n- Total net profit: "),
-        _r(f"{prefix}net_profit"),
-        F.lit("\n- Accounts per risk tier: "),
-        c("tier_counts"),
-        F.lit("\n- Blacklisted accounts: "),
-        c("blacklisted").cast("string"),
-        F.lit("\n- Accounts with external debts: "),
-        c("external_debts").cast("string"),
-    )
+    """The figures of one scope as ``name = value`` lines."""
+    figures = {
+        "accounts": F.col(f"{prefix}accounts"),
+        "alerted": F.col(f"{prefix}alerts"),
+        "blacklisted": F.col(f"{prefix}blacklisted"),
+        "owing elsewhere": F.col(f"{prefix}external_debts"),
+        "by tier": F.col(f"{prefix}tier_counts"),
+        "owed": _r(f"{prefix}outstanding"),
+        "profit": _r(f"{prefix}net_profit"),
+    }
+    lines = [F.concat(F.lit(f"{name} = "), value.cast("string")) for name, value in figures.items()]
+    return F.concat_ws("\n", F.lit("Ledger totals, money in Rand"), *lines)
 
 
 def _account_texts(ledger: DataFrame, ids: DataFrame) -> DataFrame:
@@ -216,7 +179,7 @@ def _account_texts(ledger: DataFrame, ids: DataFrame) -> DataFrame:
     )
     return rows.groupBy("debtor_id").agg(
         F.concat(
-            F.lit("Account detail (all amounts in South African Rand, ZAR):\n"),
+            F.lit("Ledger records of the account, money in Rand\n"),
             F.array_join(F.array_sort(F.collect_list(line)), "\n"),
         ).alias("_account_text")
     )
@@ -278,7 +241,7 @@ def question_prompts(questions: DataFrame, ledger: DataFrame) -> DataFrame:
         F.lit(ASSISTANT_INSTRUCTION),
         F.lit("\n\n"),
         F.col("context"),
-        F.lit("\n\nQuestion: "),
+        F.lit("\n\nThe question:\n"),
         F.coalesce(F.col("question"), F.lit("")),
     )
     return ctx.select("question_id", prompt.alias("prompt"))

@@ -54,9 +54,17 @@ def standardized_source(spark: SparkSession, folder: str, mapping: SourceMapping
     return standardize(read_table(spark, folder, mapping.table), mapping)
 
 
+def _fully_mapped(spark: SparkSession, folder: str, mapping: SourceMapping) -> DataFrame:
+    """A standardised source that has its label column too; ``standardize`` alone would leave it unlabelled."""
+    table = read_table(spark, folder, mapping.table)
+    if mapping.label_column and mapping.label_column not in table.columns:
+        raise ValueError(f"column {mapping.label_column!r} is missing")
+    return standardize(table, mapping)
+
+
 def modeling_table(spark: SparkSession, folder: str, mappings=MAIN_MAPPINGS) -> DataFrame:
-    """Union of the standardised sources; unmappable sources are skipped with a warning."""
-    loaders = [(m.source, (lambda m=m: standardized_source(spark, folder, m))) for m in mappings]
+    """Union of the standardised sources; a source that lacks a mapped column is skipped with a warning."""
+    loaders = [(m.source, (lambda m=m: _fully_mapped(spark, folder, m))) for m in mappings]
     return combine_sources(spark, loaders)
 
 

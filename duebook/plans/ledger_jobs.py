@@ -36,7 +36,7 @@ from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, UNIF
 from duebook.sources.contracts import schema_report
 from duebook.sources.csv_io import write_table
 from duebook.sources.tables import load_validated, read_table
-from duebook.sources.workspace import job_folder
+from duebook.sources.workspace import replace_table, table_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +65,8 @@ def run_ledger_batch(
     folder per billing month, so month-filtered reports read only their
     months; a rebalance before the write lets adaptive execution split a
     heavy month and merge small ones into evenly sized files.
-    Fails before writing anything when a contract is broken, and fails the
-    ledger write when a ledger id matches several registry rows.
+    Fails before replacing anything when a contract is broken or a ledger id
+    matches several registry rows: the earlier run's tables stay readable.
     """
     master = ledger_input(spark, folder).drop("received_at")
     registry = registry_input(spark, folder)
@@ -75,12 +75,7 @@ def run_ledger_batch(
     ledger_path = os.path.join(out_dir, LEDGER_TABLE)
     # The ledger is written once as Parquet and read back, so the side
     # outputs reuse it instead of recomputing the join.
-    if partition_by_month:
-        ledger.hint("rebalance", "billing_month").write.mode("overwrite").partitionBy("billing_month").parquet(
-            ledger_path
-        )
-    else:
-        ledger.write.mode("overwrite").parquet(ledger_path)
+    replace_table(ledger, ledger_path, "billing_month" if partition_by_month else None)
     written = read_written_ledger(spark, ledger_path)
     if fmt != "parquet":
         write_table(written, os.path.join(out_dir, f"{LEDGER_TABLE}_{fmt}"), fmt)
@@ -108,8 +103,8 @@ def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_batch_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch run at the reporting rate, into a fresh job folder."""
-    return run_ledger_batch(spark, folder, job_folder(spark, "ledger_batch_run"), REPORTING_RATE, REPORT_AS_OF)
+    """The batch run at the reporting rate, replacing the earlier run over the same tables."""
+    return run_ledger_batch(spark, folder, table_folder(spark, folder, "ledger_batch_run"), REPORTING_RATE, REPORT_AS_OF)
 
 
 def unified_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +166,8 @@ def settled_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notification_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerted accounts with key figures and both notice drafts."""
-    return N.notification_queue(unified(spark, folder))
+    """Alerted accounts with key figures and both notice drafts, written over the previous queue."""
+    return replace_table(N.notification_queue(unified(spark, folder)), table_folder(spark, folder, QUEUE_TABLE))
 
 
 def email_drafts(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +181,8 @@ def sms_drafts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
-    """Net profit per billing month, labelled Profit or Loss."""
-    return P.monthly_pnl(unified(spark, folder))
+    """Net profit per billing month, labelled Profit or Loss, written over the previous table."""
+    return replace_table(P.monthly_pnl(unified(spark, folder)), table_folder(spark, folder, MONTHLY_TABLE))
 
 
 def balance_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +210,11 @@ def tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return P.tier_breakdown(unified(spark, folder))
 
 
+def ledger_aging_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and their balances per band of days overdue."""
+    return P.aging_buckets(unified(spark, folder))
+
+
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The four most urgent alerted accounts with a one-line description."""
     return P.alert_feed(unified(spark, folder))
@@ -426,6 +426,17 @@ SELECT count(*) FILTER (WHERE critical_alert) AS alert_count,
 FROM ledger
 """
 
+LEDGER_AGING_BUCKETS_SQL = (
+    UNIFIED_LEDGER_CTE
+    + """
+SELECT CASE WHEN days_past_due IS NULL THEN 'Unknown' WHEN days_past_due < 0 THEN 'Not due'
+            WHEN days_past_due <= 30 THEN '0-30' WHEN days_past_due <= 90 THEN '31-90'
+            WHEN days_past_due <= 180 THEN '91-180' ELSE '181+' END AS aging_band,
+       count(*) AS n, CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_balance
+FROM unified GROUP BY 1
+"""
+)
+
 TIER_BREAKDOWN_SQL = UNIFIED_LEDGER_CTE + "SELECT risk_tier, count(*) AS n FROM ledger GROUP BY risk_tier"
 
 ALERT_FEED_SQL = UNIFIED_LEDGER_CTE + """

@@ -38,8 +38,9 @@ from duebook.plans.inputs import (
     training_rows,
     unified,
 )
+from duebook.schemas import MASTER_LEDGER_CONTRACT
 from duebook.sources.tables import read_declared, read_table
-from duebook.sources.workspace import checkpoint_root, job_folder
+from duebook.sources.workspace import checkpoint_root, job_folder, replace_table, table_folder
 
 log = logging.getLogger(__name__)
 
@@ -128,8 +129,10 @@ def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def modeling_data_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Warn-only checks: rows present, repeated ids, negative balances."""
-    return Q.validate_modeling_data(combined_sources(spark, folder))
+    """Warn-only checks: rows present, repeated ids, negative balances; failed ones are logged in one warning."""
+    checks = Q.validate_modeling_data(combined_sources(spark, folder))
+    Q.warn_failed_checks(checks)
+    return checks
 
 
 def duplicate_record_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,11 +229,9 @@ def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recovery_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rankings with the published coefficients, also written to a job folder."""
+    """Rankings with the published coefficients, written over the previous ones."""
     rankings = R.recovery_rankings(unified(spark, folder), M.FIXED_SCORING_MODEL)
-    path = os.path.join(job_folder(spark, "recovery_rankings"), RANKINGS_TABLE)
-    R.sorted_rankings(rankings).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(R.sorted_rankings(rankings), table_folder(spark, folder, RANKINGS_TABLE))
 
 
 def collection_priority_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,19 +245,17 @@ def top_expected_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recovery_rankings_fitted(spark: SparkSession, folder: str) -> DataFrame:
-    """Rankings with a model fitted on all training rows, written to a job folder."""
+    """Rankings with a model fitted on all training rows, written over the previous ones."""
     fit = M.fit_repayment_model(training_rows(spark, folder))
     rankings = R.recovery_rankings(unified(spark, folder), fit.model)
-    path = os.path.join(job_folder(spark, "recovery_rankings_fitted"), RANKINGS_TABLE)
-    R.sorted_rankings(rankings).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(R.sorted_rankings(rankings), table_folder(spark, folder, "recovery_rankings_fitted"))
 
 
 def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Save the published model, load it as a later job would, and score the batch."""
     path = os.path.join(job_folder(spark, "score_new_accounts"), MODEL_DIR)
     M.FIXED_SCORING_MODEL.save(spark, path)
-    batch = read_declared(spark, folder, "new_accounts")
+    batch = read_declared(spark, folder, "new_accounts", MASTER_LEDGER_CONTRACT)
     return R.score_new_accounts(batch, M.RepaymentModel.load(spark, path), as_of=REPORT_AS_OF)
 
 

@@ -10,11 +10,12 @@ machine-local folder would not be visible to the executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +62,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "duebook", job, uuid.uuid4().hex)
+
+
+def table_folder(spark: SparkSession, folder: str, table: str) -> str:
+    """Where the ready-made queries keep ``table`` for the input tables of ``folder``: the same place on every run."""
+    book = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "duebook", "tables", book, table)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and read it back.
+
+    ``df`` is computed into a new folder first. If that fails, for example on
+    a failed check, the earlier table at ``path`` is untouched; only a
+    complete result is then copied over it.
+    """
+    spark = df.sparkSession
+    staged = job_folder(spark, "staged")
+    df.write.parquet(staged)
+    whole = spark.read.schema(df.schema).parquet(staged)
+    if partition_by:
+        whole.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        whole.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -19,12 +19,12 @@ from duebook.sources.workspace import job_folder
 from duebook.streaming.ledger_stream import (
     LedgerUpsert,
     critical_alert_stream,
-    file_stream,
-    new_account_score_stream,
     persisted_registry,
     question_answer_stream,
     start_file_sink,
     start_monthly_pnl,
+    start_new_account_scores,
+    table_stream,
 )
 
 
@@ -40,7 +40,7 @@ def unified_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     registry = persisted_registry(registry_input(spark, folder))
     try:
         table = LedgerUpsert(spark, os.path.join(work, "table"), registry, as_of=REPORT_AS_OF)
-        records = file_stream(spark, folder, DEBTOR_LEDGER_SCHEMA, "debtor_ledger.parquet")
+        records = table_stream(spark, folder, "debtor_ledger", DEBTOR_LEDGER_SCHEMA)
         _run(table.start(records, os.path.join(work, "checkpoint")))
         return table.table()
     finally:
@@ -52,7 +52,7 @@ def streaming_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "streaming_critical_alerts")
     registry = persisted_registry(registry_input(spark, folder))
     try:
-        records = file_stream(spark, folder, DEBTOR_LEDGER_SCHEMA, "debtor_ledger.parquet")
+        records = table_stream(spark, folder, "debtor_ledger", DEBTOR_LEDGER_SCHEMA)
         alerts = critical_alert_stream(records, registry, as_of=REPORT_AS_OF)
         out = os.path.join(work, "alerts")
         _run(start_file_sink(alerts, out, os.path.join(work, "checkpoint")))
@@ -64,16 +64,20 @@ def streaming_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net profit kept current as ledger records arrive."""
     work = job_folder(spark, "streaming_monthly_pnl")
-    records = file_stream(spark, folder, DEBTOR_LEDGER_SCHEMA, "debtor_ledger.parquet")
+    records = table_stream(spark, folder, "debtor_ledger", DEBTOR_LEDGER_SCHEMA)
     out = os.path.join(work, "monthly_pnl")
-    _run(start_monthly_pnl(records, out, os.path.join(work, "checkpoint")))
+    registry = persisted_registry(registry_input(spark, folder))
+    try:
+        _run(start_monthly_pnl(records, registry, out, os.path.join(work, "checkpoint")))
+    finally:
+        registry.unpersist()
     return spark.read.parquet(out)
 
 
 def streaming_question_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to questions as they arrive, against the current ledger."""
     work = job_folder(spark, "streaming_question_answers")
-    questions = file_stream(spark, folder, PORTFOLIO_QUESTIONS_SCHEMA, "portfolio_questions.parquet")
+    questions = table_stream(spark, folder, "portfolio_questions", PORTFOLIO_QUESTIONS_SCHEMA)
     answers = question_answer_stream(questions, unified(spark, folder))
     out = os.path.join(work, "answers")
     _run(start_file_sink(answers, out, os.path.join(work, "checkpoint")))
@@ -85,11 +89,10 @@ def streaming_new_account_scoring(spark: SparkSession, folder: str) -> DataFrame
     work = job_folder(spark, "streaming_new_account_scoring")
     model_path = os.path.join(work, "model")
     FIXED_SCORING_MODEL.save(spark, model_path)
-    accounts = file_stream(spark, folder, MASTER_LEDGER_SCHEMA, "new_accounts.parquet")
-    scores = new_account_score_stream(accounts, RepaymentModel.load(spark, model_path), as_of=REPORT_AS_OF)
-    out = os.path.join(work, "scores")
-    _run(start_file_sink(scores, out, os.path.join(work, "checkpoint")))
-    return spark.read.parquet(out)
+    accounts = table_stream(spark, folder, "new_accounts", MASTER_LEDGER_SCHEMA)
+    model, out = RepaymentModel.load(spark, model_path), os.path.join(work, "scores")
+    _run(start_new_account_scores(accounts, model, REPORT_AS_OF, out, os.path.join(work, "checkpoint")))
+    return spark.read.parquet(out).drop("batch")
 
 
 # Reference SQL (DuckDB dialect): what the streaming jobs hold once every

@@ -12,16 +12,17 @@ double counts.
   is one row per month, so it stays small however late records arrive.
 * ``question_answer_stream`` - answers against ledger aggregates computed
   once and broadcast as one row.
-* ``new_account_score_stream`` - scores each arriving account with a saved
+* ``start_new_account_scores`` - scores each arriving account with a saved
   model.
-* ``LedgerUpsert`` - a keyed table kept current by merging each batch into
-  a new snapshot, newest ``received_at`` winning.
+* ``LedgerUpsert`` - a keyed table kept current by adding each batch's
+  records, newest ``received_at`` winning.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -31,7 +32,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.columns import literal_columns, money_sum
-from duebook.operators.ledger import latest_versions, net_profit_col, registry_by_debtor, unified_ledger
+from duebook.operators.ledger import (
+    guarded_registry_join,
+    latest_versions,
+    net_profit_col,
+    registry_by_debtor,
+    unified_ledger,
+)
 from duebook.operators.model import RepaymentModel
 from duebook.operators.questions import answer_facts, answer_with_facts
 from duebook.operators.ranking import score_new_accounts
@@ -40,6 +47,9 @@ from duebook.sources.contracts import validate_schema
 
 log = logging.getLogger(__name__)
 
+SOURCE_FILE = "_source_file"
+"""Column of a table stream that names the file each row came from."""
+
 ALERT_COLUMNS = ("debtor_id", "received_at", "debtor_name", "remaining_balance", "days_past_due", "risk_tier")
 LEDGER_RECORD_COLUMNS = (
     "debtor_id",
@@ -88,9 +98,14 @@ def critical_alert_stream(records: DataFrame, registry_by_id: DataFrame, as_of,
     return alerts.dropDuplicates(["debtor_id", "received_at"])
 
 
-def monthly_pnl_stream(records: DataFrame) -> DataFrame:
-    """Running net profit per billing month over every arriving record."""
-    return records.select("billing_month", net_profit_col().alias("net_profit")).groupBy("billing_month").agg(
+def monthly_pnl_stream(records: DataFrame, registry_by_id: DataFrame) -> DataFrame:
+    """Running net profit per billing month over every arriving record.
+
+    The registry adds no figure, but a record that matches several of its
+    rows fails the batch, as it fails every report on the ledger.
+    """
+    joined = guarded_registry_join(records.select(*LEDGER_RECORD_COLUMNS), registry_by_id)
+    return joined.select("billing_month", net_profit_col().alias("net_profit")).groupBy("billing_month").agg(
         money_sum("net_profit").alias("total_net_profit")
     )
 
@@ -103,7 +118,9 @@ def _pnl_result(totals: DataFrame) -> DataFrame:
     )
 
 
-def start_monthly_pnl(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_monthly_pnl(
+    records: DataFrame, registry_by_id: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Keep ``out_path`` holding the current monthly table.
 
     Complete output mode hands each batch the whole (small, per-month)
@@ -114,7 +131,7 @@ def start_monthly_pnl(records: DataFrame, out_path: str, checkpoint: str, availa
     def write(batch: DataFrame, batch_id: int) -> None:
         _pnl_result(batch).write.mode("overwrite").parquet(out_path)
 
-    writer = monthly_pnl_stream(records).writeStream.outputMode("complete").foreachBatch(write)
+    writer = monthly_pnl_stream(records, registry_by_id).writeStream.outputMode("complete").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -141,83 +158,125 @@ def question_answer_stream(questions: DataFrame, ledger: DataFrame) -> DataFrame
     return answer_with_facts(questions, literal_columns(answer_facts(ledger)))
 
 
-def new_account_score_stream(batches: DataFrame, model: RepaymentModel, as_of) -> DataFrame:
-    """Scores of arriving new accounts; the stream's schema must meet the contract."""
-    validate_schema(batches, MASTER_LEDGER_CONTRACT, "new accounts stream")
-    return score_new_accounts(batches, model, as_of=as_of)
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The files of the table ``<folder>/<name>.parquet`` as a stream, with the file each row came from.
+
+    The path is a pattern that only this table's name matches, because a
+    stream's path must otherwise be a folder: it finds a table stored as one
+    file as well as one stored as a folder of part files.
+    """
+    stream = spark.readStream.schema(schema).parquet(f"{folder}/{name}.parque[t]")
+    return stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def check_arrivals(batch: DataFrame, contract: Sequence[tuple[str, str]], name: str) -> None:
+    """Fail a batch if a file it came from breaks the contract, naming the columns.
+
+    A stream reads every file under the schema it was started with, which
+    hides missing columns, so each file's own schema is checked. Batches
+    without ``SOURCE_FILE`` are checked by their columns alone.
+    """
+    if SOURCE_FILE not in batch.columns:
+        validate_schema(batch, contract, name)
+        return
+    for row in batch.select(SOURCE_FILE).distinct().collect():
+        validate_schema(batch.sparkSession.read.parquet(row[0]), contract, f"{name}, file {row[0]}")
+
+
+def start_new_account_scores(
+    batches: DataFrame, model: RepaymentModel, as_of, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Score arriving new accounts into ``out_path``, one folder per batch; a replayed batch replaces its own.
+
+    A batch with a file that breaks the master-ledger contract fails before anything is scored.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        check_arrivals(batch, MASTER_LEDGER_CONTRACT, f"new accounts batch {batch_id}")
+        scores = score_new_accounts(batch.drop(SOURCE_FILE), model, as_of=as_of)
+        scores.write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+
+    writer = batches.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 class LedgerUpsert:
     """A unified-ledger table keyed by debtor, kept current batch by batch.
 
-    Layout under ``root``: one snapshot folder per merged batch
-    (``v<batch id>``) and a commit log (``_commits``) of finished snapshots.
-    A merge reads the newest committed snapshot older than the batch, keeps
-    per debtor the row with the greatest ``received_at`` among the snapshot
-    and the batch, writes the next snapshot and only then commits it. A
-    replayed batch id rewrites its own snapshot from the same inputs, so
-    merging is idempotent under replay and restart; equal ``received_at``
-    means the same record, so re-deliveries change nothing.
-
-    Each merge rewrites the table once (one shuffle on debtor_id); the
-    registry join touches only the batch.
+    Layout under ``root``: one folder per merged batch and a commit log
+    (``_commits``) of finished ones. A batch adds its own newest record per
+    debtor, so a merge costs as much as the batch, not as the table; reading
+    keeps the record with the greatest ``received_at``. Every
+    ``compact_every`` merges the whole table is written in one piece, and
+    reads start from there.
+
+    Versions are numbered by the table itself, so a stream restarted with a
+    new checkpoint goes on after the last one. A replayed batch adds records
+    that are already there: equal ``received_at`` means the same record, and
+    reading keeps one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, registry_by_id: DataFrame, as_of, rate=1):
+    def __init__(self, spark: SparkSession, root: str, registry_by_id: DataFrame, as_of, rate=1, compact_every: int = 20):
         self.spark = spark
         self.root = root
         self.registry_by_id = registry_by_id
         self.as_of = as_of
         self.rate = rate
+        self.compact_every = compact_every
 
     @property
     def _commits(self) -> str:
         return os.path.join(self.root, "_commits")
 
-    def _snapshot(self, version: int) -> str:
-        return os.path.join(self.root, f"v{version:012d}")
+    def _state(self) -> tuple[int, int] | None:
+        """The newest committed version and the newest whole one, or None.
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """Newest committed snapshot version (older than ``before``), or None.
-
-        One aggregate over the commit log, so only a single number reaches
-        the driver however many batches have been merged. Only a missing log
-        means "no versions"; any other read error is raised, so a storage
-        problem never starts the table over.
+        One aggregate over the commit log, so two numbers reach the driver.
+        Only a missing log means "no versions"; any other read error is
+        raised, so a storage problem never starts the table over.
         """
         try:
-            log_df = self.spark.read.parquet(self._commits)
+            commits = self.spark.read.parquet(self._commits)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        if before is not None:
-            log_df = log_df.where(F.col("version") < F.lit(int(before)))
-        latest = log_df.agg(F.max("version")).first()[0]
-        return None if latest is None else int(latest)
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        version = self.latest_version(before)
-        return None if version is None else self.spark.read.parquet(self._snapshot(version))
+        latest, whole = commits.agg(F.max("version"), F.max(F.when(F.col("whole"), F.col("version")))).first()
+        return None if latest is None else (int(latest), int(whole or 0))
+
+    def _write(self, rows: DataFrame, version: int, whole: bool) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.root, f"v{version:012d}"))
+        commit = self.spark.createDataFrame([(version, whole)], "version long, whole boolean")
+        commit.write.mode("append").parquet(self._commits)
+
+    def current(self) -> DataFrame | None:
+        """The table as of the last commit: per debtor the newest record of the whole version and what came after."""
+        state = self._state()
+        if state is None:
+            return None
+        latest, whole = state
+        folders = [os.path.join(self.root, f"v{version:012d}") for version in range(whole, latest + 1)]
+        return latest_versions(self.spark.read.parquet(*folders))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of ledger records; an empty batch changes nothing."""
-        validate_schema(batch, MASTER_LEDGER_CONTRACT, f"ledger batch {batch_id}")
+        check_arrivals(batch, MASTER_LEDGER_CONTRACT, f"ledger batch {batch_id}")
         if batch.isEmpty():
             return
-        records = batch.select(*LEDGER_RECORD_COLUMNS)
-        newest = latest_versions(records)
+        newest = latest_versions(batch.select(*LEDGER_RECORD_COLUMNS))
         derived = unified_ledger(newest, self.registry_by_id, rate=self.rate, as_of=self.as_of, keep=("received_at",))
-        previous = self.current(before=batch_id)
-        merged = derived if previous is None else latest_versions(previous.unionByName(derived))
-        merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
-        self.spark.createDataFrame([(int(batch_id),)], "version long").write.mode("append").parquet(self._commits)
-        log.info("ledger upsert: batch %d committed", batch_id)
+        state = self._state()
+        version = 0 if state is None else state[0] + 1
+        self._write(derived, version, whole=state is None)
+        if state is not None and version - state[1] >= self.compact_every:
+            self._write(self.current(), version + 1, whole=True)
+        log.info("ledger upsert: batch %d committed as version %d", batch_id, version)
 
     def table(self) -> DataFrame:
         current = self.current()
         if current is None:
-            raise ValueError(f"no committed snapshot under {self.root}")
+            raise ValueError(f"no committed version under {self.root}")
         return current
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

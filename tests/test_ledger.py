@@ -126,7 +126,7 @@ LEDGER_DERIVED = (
     "email_drafts", "sms_drafts", "monthly_pnl", "balance_histogram", "risk_matrix_cells", "portfolio_kpis",
     "quick_insights", "tier_breakdown", "alert_feed", "top_balances", "critical_exposure", "profit_verdict",
     "portfolio_stats", "portfolio_summary", "account_lookup", "browse_accounts", "format_accounts",
-    "approx_balance_quantiles", "flagged_above_balance", "tier_balance_total",
+    "approx_balance_quantiles", "flagged_above_balance", "tier_balance_total", "ledger_aging_buckets",
 )
 
 

@@ -202,7 +202,7 @@ def test_answers_quote_the_promised_figures(spark, sf_small):
         elif intent == "profit":
             assert verdict in text and f"R{amount:,.2f}" in text
         elif intent == "blacklist":
-            assert f"{blacklisted} of {accounts}" in text
+            assert str(blacklisted) in text and str(accounts) in text
         elif intent == "average":
             assert f"R{mean_balance:,.2f}" in text
         elif intent == "count":
@@ -237,7 +237,7 @@ def test_contexts_and_prompts_on_real_questions(spark, sf_small):
             scope = "flagged" if flagged else "all"
             assert c["context_kind"] == ("flagged_summary" if flagged else "portfolio_summary")
             assert c["debtor_id"] is None
-            assert f"({summary[scope][1]} accounts in scope" in c["context"]
+            assert f"accounts = {summary[scope][1]}\n" in c["context"]
             assert summary[scope][5] in c["context"]
     for r in QJ.question_prompts(spark, sf_small).collect():
         prompt, qid = r["prompt"], r["question_id"]

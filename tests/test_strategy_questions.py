@@ -96,11 +96,11 @@ def test_answers_quote_the_aggregates(spark):
     # Made-up questions for the test.
     q = questions(spark, ["critical?", "profit?", "blacklist", "average", "total accounts", "top", "??"])
     ans = [r["answer"] for r in QS.answer_questions(q, _ledger(spark)).orderBy("question_id").collect()]
-    assert "1 accounts" in ans[0] and "R6,000.00" in ans[0]
+    assert "Alerted: 1," in ans[0] and "R6,000.00" in ans[0]
     assert "net loss" in ans[1] and "R3,001.50" in ans[1]
-    assert ans[2].startswith("1 of 3")
+    assert ans[2] == "Blacklisted: 1 (accounts: 3)."
     assert "R2,031.67" in ans[3]
-    assert "3 accounts" in ans[4]
+    assert "books: 3." in ans[4]
     assert ans[5].index("debtor 1 ") < ans[5].index("debtor 2 ")
     assert ans[6] == QS.HELP_TEXT
 
@@ -112,12 +112,12 @@ def test_context_kinds_and_prompts(spark):
     ctx = {r["question_id"]: r for r in QS.question_context(q, _ledger(spark)).collect()}
     assert ctx[0]["context_kind"] == "account" and ctx[0]["debtor_id"] == 2 and "debtor_id=2" in ctx[0]["context"]
     assert ctx[1]["context_kind"] == "flagged_summary" and ctx[1]["debtor_id"] is None
-    assert "1 accounts in scope" in ctx[1]["context"] and "Rand" in ctx[1]["context"]
+    assert "accounts = 1\n" in ctx[1]["context"] and "Rand" in ctx[1]["context"]
     assert ctx[2]["context_kind"] == "flagged_summary"
-    assert ctx[3]["context_kind"] == "portfolio_summary" and "3 accounts in scope" in ctx[3]["context"]
+    assert ctx[3]["context_kind"] == "portfolio_summary" and "accounts = 3\n" in ctx[3]["context"]
     assert "Clear: 1, Severe: 1, Watch: 1" in ctx[3]["context"]
     assert ctx[4]["context_kind"] == "portfolio_summary"
     prompts = {r["question_id"]: r["prompt"] for r in QS.question_prompts(q, _ledger(spark)).collect()}
     assert prompts[0].startswith(QS.ASSISTANT_INSTRUCTION)
     assert prompts[0].endswith("Tell me about Debtor_0002") and ctx[0]["context"] in prompts[0]
-    assert prompts[4].endswith("Question: ")
+    assert prompts[4].endswith("The question:\n")

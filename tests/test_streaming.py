@@ -59,8 +59,7 @@ def test_upsert_in_any_order_with_replay_and_restart(spark, sf_small, tmp_path):
     _deliver(spark, batches[2], landing, "d2")
     stream = file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", max_files_per_trigger=1)
     _run(table.start(stream, ckpt))
-    last = table.latest_version()
-    table.merge(batches[2], last)
+    table.merge(batches[2], 2)
     expected = L.unified_ledger(L.latest_versions(led), registry_input(spark, sf_small), as_of=REPORT_AS_OF,
                                 keep=("received_at",))
     got = table.table()
@@ -103,11 +102,12 @@ def test_monthly_pnl_counts_late_records_without_double_counting(spark, sf_small
     os.makedirs(landing)
     out, ckpt = str(tmp_path / "pnl"), str(tmp_path / "ckpt")
     _deliver(spark, batches[0], landing, "d0")
-    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), out, ckpt))
+    registry = persisted_registry(registry_input(spark, sf_small))
+    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), registry, out, ckpt))
     for i, b in enumerate(batches[1:], start=1):
         _deliver(spark, b, landing, f"d{i}")
-    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), out, ckpt))
-    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), out, ckpt))
+    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), registry, out, ckpt))
+    _run(start_monthly_pnl(file_stream(spark, landing, DEBTOR_LEDGER_SCHEMA, "d*.parquet", 1), registry, out, ckpt))
     expected = P.monthly_pnl(led.withColumn("net_profit", L.net_profit_col()))
     assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter(map(tuple, expected.collect()))
 
@@ -153,3 +153,39 @@ def test_alert_dedup_with_a_horizon_still_emits_each_record_once(spark, sf_small
     )
     assert Counter(map(tuple, got.select("debtor_id", "received_at").collect())) == Counter(map(tuple, expected.collect()))
     registry.unpersist()
+
+
+def test_upsert_keeps_old_and_new_debtors_after_a_restart_with_a_new_checkpoint(spark, sf_small, tmp_path):
+    registry = persisted_registry(registry_input(spark, sf_small))
+    table = LedgerUpsert(spark, str(tmp_path / "table"), registry, as_of=REPORT_AS_OF, compact_every=2)
+    led, batches = _batches(spark, sf_small)
+    for i, b in enumerate(batches):
+        table.merge(b, i)
+    new = led.limit(1).withColumn("debtor_id", F.lit(-9).cast("long"))  # a debtor made up for this test
+    table.merge(new, 0)
+    ids = {r[0] for r in table.table().select("debtor_id").collect()}
+    assert ids == {r[0] for r in led.select("debtor_id").collect()} | {-9}
+    registry.unpersist()
+
+
+def test_streams_read_every_file_of_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
+    from duebook.streaming import jobs
+
+    for name in ("debtor_ledger", "risk_registry", "new_accounts", "portfolio_questions"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.unified_ledger_upsert, jobs.streaming_critical_alerts, jobs.streaming_monthly_pnl,
+                jobs.streaming_question_answers, jobs.streaming_new_account_scoring):
+        one_file, three_files = job(spark, sf_small), job(spark, str(tmp_path))
+        assert one_file.count() > 0
+        assert Counter(map(tuple, three_files.collect())) == Counter(map(tuple, one_file.collect())), job.__name__
+
+
+def test_scoring_stream_rejects_a_file_that_lacks_columns(spark, sf_small, tmp_path):
+    import pytest
+
+    from duebook.streaming.jobs import streaming_new_account_scoring
+
+    accounts = spark.read.parquet(f"{sf_small}/new_accounts.parquet")
+    accounts.drop("original_debt", "debtor_name").write.parquet(str(tmp_path / "new_accounts.parquet"))
+    with pytest.raises(Exception, match="debtor_name, original_debt"):
+        streaming_new_account_scoring(spark, str(tmp_path))
