@@ -177,3 +177,16 @@ def decode_ids(tokens: DataFrame, model: bytes) -> DataFrame:
             yield pd.Series([tokenizer.decode(ids) for ids in rows], dtype=object)
 
     return tokens.withColumn("decoded", decode("ids"))
+
+
+def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with ``pieces``: each text's ``ids`` and the text they decode to, in one pass with one tokenizer."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_pieces(model)
+        for texts in batches:
+            ids = [tokenizer.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i) for i in ids]})
+
+    return docs.withColumn("pieces", both("text"))

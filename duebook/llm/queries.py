@@ -83,7 +83,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's subword ids, and a digest of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = tokenizer_content("piece_bpe_32k.model")
-    tokens = pieces.decode_ids(pieces.encode_texts(docs, model).drop("text"), model)
+    tokens = pieces.round_trips(docs, model).select("doc_id", "pieces.*")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

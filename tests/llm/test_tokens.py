@@ -92,3 +92,10 @@ def test_nothing_to_pack(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     cut = written(packing.cut_documents(docs, tokenizer_content("byte_bpe_50k.tiktoken")), "packing")
     assert packing.pack_pieces(cut).count() == 0
+
+
+def test_round_trips_equal_the_two_steps(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    model = tokenizer_content("piece_bpe_32k.model")
+    steps = pieces.decode_ids(pieces.encode_texts(docs, model), model).select("doc_id", "ids", "decoded")
+    assert pieces.round_trips(docs, model).select("doc_id", "pieces.*").exceptAll(steps).count() == 0
