@@ -1,18 +1,23 @@
 """Command line for the batch jobs.
 
     python -m duebook ledger-run --tables DIR --out DIR [--rate 16.5] [--as-of 2027-01-01] [--format csv]
-                                 [--partition-by-month]
-    python -m duebook train --tables DIR --out DIR [--seed 42] [--as-of 2027-01-01]
+                                 [--input-format csv] [--partition-by-month]
+    python -m duebook train --tables DIR --out DIR [--seed 42] [--as-of 2027-01-01] [--sources FILE]
+    python -m duebook score --tables DIR --out DIR --model DIR [--as-of 2027-01-01]
     python -m duebook strategy --tables DIR --out DIR
 
-``--tables`` holds the input tables as ``<name>.parquet``; outputs are
-written under ``--out``, replacing an earlier run. Spark settings come from
+``--tables`` holds the input tables as ``<name>.parquet``, or ``<name>.csv``
+with ``--input-format csv``; outputs are written under ``--out``, replacing
+an earlier run. ``--sources`` is a JSON list of source mappings (the fields
+of ``SourceMapping``) to train on instead of the known sources; no ledger is
+ranked then. ``--model`` is the ``repayment_model`` that ``train`` saved. Spark settings come from
 ``spark-submit`` or the environment; ``--master`` is for local runs.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 
 
@@ -25,11 +30,17 @@ def main(argv: list[str] | None = None) -> None:
     ledger.add_argument("--rate", type=float, default=16.5)
     ledger.add_argument("--as-of", default=None)
     ledger.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    ledger.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
     ledger.add_argument("--partition-by-month", action="store_true")
 
     train = sub.add_parser("train", help="standardise, split, fit, evaluate, save and rank")
     train.add_argument("--seed", type=int, default=42)
     train.add_argument("--as-of", default=None)
+    train.add_argument("--sources", type=argparse.FileType(encoding="utf-8"), default=None)
+
+    score = sub.add_parser("score", help="score new accounts with a saved model")
+    score.add_argument("--model", required=True)
+    score.add_argument("--as-of", default=None)
 
     sub.add_parser("strategy", help="recovery-strategy cost and benefit at each cutoff")
 
@@ -57,14 +68,25 @@ def main(argv: list[str] | None = None) -> None:
             as_of=args.as_of,
             fmt=args.format,
             partition_by_month=args.partition_by_month,
+            input_fmt=args.input_format,
         )
         print(f"unified ledger: {out.count()} rows written to {args.out}")
     elif args.job == "train":
-        from duebook.plans.modelling_jobs import run_train_evaluate_rank
-
-        out = run_train_evaluate_rank(spark, args.tables, args.out, seed=args.seed, as_of=args.as_of)
+        from duebook.operators.training import SourceMapping
+        from duebook.plans.modelling_jobs import run_train_evaluate_rank, run_training
+
+        if args.sources:
+            mappings = [SourceMapping(**m) for m in json.load(args.sources)]
+            out = run_training(spark, args.tables, args.out, mappings, seed=args.seed)
+        else:
+            out = run_train_evaluate_rank(spark, args.tables, args.out, seed=args.seed, as_of=args.as_of)
         for row in out.collect():
             print(row.asDict())
+    elif args.job == "score":
+        from duebook.plans.modelling_jobs import run_scoring
+
+        out = run_scoring(spark, args.tables, args.model, args.out, as_of=args.as_of)
+        print(f"new accounts: {out.count()} scores written to {args.out}")
     else:
         from duebook.plans.strategy_jobs import run_recovery_strategy
 

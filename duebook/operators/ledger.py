@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import decimal_lit, round_money
+from duebook.functions.columns import count_true, decimal_lit, money_sum, round_money
 from duebook.schemas import LEDGER_MONEY_COLUMNS, MASTER_MONEY_COLUMNS, UNIFIED_LEDGER_COLUMNS
 
 SEVERE_CUTOFF = Decimal("5000")
@@ -225,6 +225,35 @@ def latest_versions(ledger: DataFrame, key: str = "debtor_id", version: str = "r
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*ledger.columns)
 
 
+def registry_coverage(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """How many debtors are in the ledger, the registry or both, what they owe, and whose flags conflict.
+
+    Each debtor counts once, with the balance of its latest ledger version.
+    Flags conflict when a debtor's registry rows differ in either of them;
+    a missing flag differs from a given one.
+    """
+    owed = latest_versions(ledger.select("debtor_id", "original_debt", "amount_paid", "received_at")).select(
+        "debtor_id", (F.col("original_debt") - F.col("amount_paid")).alias("balance"), F.lit(True).alias("in_ledger")
+    )
+    flags = [F.coalesce(F.col(c).cast("int"), F.lit(-1)) for c in ("is_blacklisted", "has_external_debts")]
+    differ = [F.min(flag) != F.max(flag) for flag in flags]
+    screened = registry.groupBy("debtor_id").agg((differ[0] | differ[1]).alias("conflicting"))
+    coverage = (
+        F.when(F.col("in_ledger").isNull(), "registry only")
+        .when(F.col("conflicting").isNull(), "ledger only")
+        .otherwise("both")
+    )
+    return (
+        owed.join(screened, "debtor_id", "full_outer")
+        .groupBy(coverage.alias("coverage"))
+        .agg(
+            F.count(F.lit(1)).alias("n_debtors"),
+            money_sum("balance").alias("total_balance"),
+            count_true("conflicting").alias("n_conflicting"),
+        )
+    )
+
+
 def critical_accounts(ledger: DataFrame) -> DataFrame:
     """Rows whose alert is true; false and null alerts are dropped."""
     return ledger.where(F.col("critical_alert"))

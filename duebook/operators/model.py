@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -109,6 +110,7 @@ class FitResult:
     std_errors: dict[str, float | None]
     null_deviance: float
     residual_deviance: float
+    converged: bool = True
 
     @property
     def n_terms(self) -> int:
@@ -139,7 +141,8 @@ def fit_repayment_model(
 
     Rows missing the label or any feature are dropped and counted. One
     pass computes the counts and each feature's range; constant features
-    get a null estimate. Fails when no row is kept.
+    get a null estimate. Fails when no row is kept, and warns when the
+    estimates still moved after ``max_iter`` passes.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
@@ -189,16 +192,18 @@ def fit_repayment_model(
         errors = list(summary.coefficientStandardErrors)
         residual_dev = float(summary.deviance)
         null_dev = float(summary.nullDeviance)
+        converged = summary.numIterations < max_iter
     finally:
         assembled.unpersist()
+    if not converged:
+        warnings.warn(f"repayment fit did not converge in {max_iter} iterations on {active}", stacklevel=2)
 
     coef = dict(zip(active, [float(b) for b in fitted.coefficients]))
     se = dict(zip(active, errors[: len(active)]))
     se[INTERCEPT] = errors[-1]
     model = RepaymentModel(tuple(features), float(fitted.intercept), tuple(coef.get(f) for f in features))
-    return FitResult(
-        model, used, dropped, {INTERCEPT: se[INTERCEPT], **{f: se.get(f) for f in features}}, null_dev, residual_dev
-    )
+    std_errors = {INTERCEPT: se[INTERCEPT], **{f: se.get(f) for f in features}}
+    return FitResult(model, used, dropped, std_errors, null_dev, residual_dev, converged)
 
 
 def coefficient_table(spark: SparkSession, fit: FitResult) -> DataFrame:
@@ -458,3 +463,50 @@ def confusion_matrix(scored: DataFrame, threshold: float = 0.5, score: str = PRO
         predicted_class(threshold, score).cast("int").alias("predicted"), F.col(label).cast("int").alias("actual")
     ).agg(F.count(F.lit(1)).alias("n"))
 
+
+
+def classification_counts(
+    scored: DataFrame,
+    group_col: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    threshold: float = 0.5,
+    score: str = PROBABILITY,
+    label: str = LABEL,
+) -> DataFrame:
+    """Right and wrong predictions per group, and rows that a missing feature leaves unscored."""
+    complete = _complete(features, label)
+    positive, repaid = F.col(score) > threshold, F.col(label) == 1
+    return scored.groupBy(group_col).agg(
+        F.count_if(complete & positive & repaid).alias("true_positives"),
+        F.count_if(complete & positive & ~repaid).alias("false_positives"),
+        F.count_if(complete & ~positive & ~repaid).alias("true_negatives"),
+        F.count_if(complete & ~positive & repaid).alias("false_negatives"),
+        F.count_if(~complete).alias("unscored"),
+    )
+
+
+def fit_and_rate(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> tuple[DataFrame, RepaymentModel | None]:
+    """Fit on ``rows`` and rate the fit on them: (term, estimate, rows_used, rows_dropped, auc), and the model.
+
+    Where the complete rows hold fewer than two label values there is
+    nothing to tell apart: every estimate and the AUC are null, the model None.
+    """
+    spark = rows.sparkSession
+    complete = _complete(features, label)
+    seen = rows.agg(
+        F.count_if(complete).alias("used"),
+        F.count_if(~complete).alias("dropped"),
+        F.count_distinct(F.when(complete, F.col(label))).alias("labels"),
+    ).first()
+    if seen["labels"] < 2:
+        model, share = None, None
+        estimates = dict.fromkeys([INTERCEPT, *features])
+    else:
+        model = fit_repayment_model(rows, features, label).model
+        share = auc(predict_probability(rows.where(complete), model), label=label).first()["auc"]
+        estimates = model.estimates()
+    table = spark.createDataFrame(
+        [(term, estimate, seen["used"], seen["dropped"], share) for term, estimate in estimates.items()],
+        "term string, estimate double, rows_used long, rows_dropped long, auc double",
+    )
+    return table, model

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import ledger as L
+from duebook.operators import movements
 from duebook.operators import notices as N
 from duebook.operators import portfolio as P
 from duebook.operators.questions import requested_ids
@@ -32,10 +33,10 @@ from duebook.plans.inputs import (
     registry_input,
     unified,
 )
-from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, UNIFIED_LEDGER_COLUMNS
+from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, TABLE_SCHEMAS, UNIFIED_LEDGER_COLUMNS
 from duebook.sources.contracts import schema_report
-from duebook.sources.csv_io import write_table
-from duebook.sources.tables import load_validated, read_table
+from duebook.sources.csv_io import read_delivered_csv, write_table
+from duebook.sources.tables import load_validated, read_declared, read_table
 from duebook.sources.workspace import replace_table, table_folder
 
 log = logging.getLogger(__name__)
@@ -56,9 +57,13 @@ def run_ledger_batch(
     as_of: dt.date | str | None = None,
     fmt: str = "parquet",
     partition_by_month: bool = False,
+    input_fmt: str = "parquet",
 ) -> DataFrame:
     """Whole batch ledger run; returns the written unified ledger.
 
+    The inputs are ``<folder>/<name>.parquet``, or ``<folder>/<name>.csv``
+    with ``input_fmt="csv"``; each may be one file or a folder of files.
+
     Writes ``unified_ledger``, ``rate_audit``, ``notification_queue`` and
     ``monthly_pnl`` under ``out_dir`` (Parquet, or CSV with ``fmt="csv"``),
     replacing earlier runs. ``partition_by_month`` writes the ledger in one
@@ -68,8 +73,14 @@ def run_ledger_batch(
     Fails before replacing anything when a contract is broken or a ledger id
     matches several registry rows: the earlier run's tables stay readable.
     """
-    master = ledger_input(spark, folder).drop("received_at")
-    registry = registry_input(spark, folder)
+    if input_fmt == "csv":
+        master, registry = (
+            read_delivered_csv(spark, os.path.join(folder, f"{name}.csv"), TABLE_SCHEMAS[name], contract)
+            for name, contract in (("debtor_ledger", MASTER_LEDGER_CONTRACT), ("risk_registry", RISK_REGISTRY_CONTRACT))
+        )
+    else:
+        master = ledger_input(spark, folder).drop("received_at")
+        registry = registry_input(spark, folder)
     ledger = L.unified_ledger(master, registry, rate=rate, as_of=as_of)
 
     ledger_path = os.path.join(out_dir, LEDGER_TABLE)
@@ -140,6 +151,21 @@ def registry_join_guard(spark: SparkSession, folder: str) -> DataFrame:
     return L.registry_join_guard(ledger_input(spark, folder), registry_input(spark, folder))
 
 
+def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Debtors in the ledger, the registry or both, what they owe, and whose flags conflict."""
+    return L.registry_coverage(ledger_input(spark, folder), registry_input(spark, folder))
+
+
+def cash_collected_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Money collected and reversed per month, from the changes between successive ledger records."""
+    return movements.cash_collected_by_month(ledger_input(spark, folder))
+
+
+def invoice_payment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For each invoice, how often its customer was known to have paid late by then."""
+    return movements.invoice_payment_history(read_declared(spark, folder, "invoice_delays"))
+
+
 def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's money columns restated at the reporting rate, unrounded."""
     return L.convert_currency(ledger_input(spark, folder), REPORTING_RATE)
@@ -511,3 +537,43 @@ TIER_BALANCE_TOTAL_ORACLE_SQL = UNIFIED_LEDGER_CTE + """
 SELECT risk_tier, count(*) AS n, CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_balance
 FROM ledger GROUP BY risk_tier
 """
+
+CASH_COLLECTED_BY_MONTH_SQL = """
+WITH versions AS (
+  SELECT DISTINCT debtor_id, received_at, amount_paid FROM debtor_ledger WHERE amount_paid IS NOT NULL
+), payments AS (
+  SELECT CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         amount_paid - lag(amount_paid) OVER (PARTITION BY debtor_id ORDER BY received_at) AS payment
+  FROM versions
+)
+SELECT month, count(*) FILTER (WHERE payment > 0) AS n_payments,
+       CAST(coalesce(sum(payment) FILTER (WHERE payment > 0), 0) AS DECIMAL(28,2)) AS collected,
+       count(*) FILTER (WHERE payment < 0) AS n_reversals,
+       CAST(coalesce(-sum(payment) FILTER (WHERE payment < 0), 0) AS DECIMAL(28,2)) AS reversed
+FROM payments WHERE payment <> 0 GROUP BY month
+"""
+
+INVOICE_PAYMENT_HISTORY_SQL = """
+WITH i AS (SELECT DISTINCT invoice_id, cust_num, invoice_date, due_date, delay_flag FROM invoice_delays)
+SELECT a.invoice_id, a.cust_num, count(b.invoice_id) AS prior_due,
+       count(*) FILTER (WHERE b.delay_flag <> 0) AS prior_late,
+       count(*) FILTER (WHERE b.delay_flag <> 0) / nullif(count(b.invoice_id), 0) AS late_share
+FROM i a LEFT JOIN i b
+  ON a.cust_num = b.cust_num AND a.invoice_id <> b.invoice_id AND b.due_date < a.invoice_date AND b.delay_flag IS NOT NULL
+GROUP BY a.invoice_id, a.cust_num
+"""
+
+REGISTRY_COVERAGE_SQL = """
+WITH latest AS (
+  SELECT debtor_id, any_value(original_debt - amount_paid) AS balance FROM (
+    SELECT *, rank() OVER (PARTITION BY debtor_id ORDER BY received_at DESC) AS age FROM debtor_ledger) WHERE age = 1
+  GROUP BY debtor_id
+), flags AS (
+  SELECT debtor_id, count(*) > 1 AS conflicting
+  FROM (SELECT DISTINCT debtor_id, is_blacklisted, has_external_debts FROM risk_registry) GROUP BY debtor_id
+)
+SELECT CASE WHEN l.debtor_id IS NULL THEN 'registry only' WHEN f.debtor_id IS NULL THEN 'ledger only' ELSE 'both' END AS coverage,
+       count(*) AS n_debtors, CAST(coalesce(sum(balance), 0) AS DECIMAL(28,2)) AS total_balance,
+       count(*) FILTER (WHERE conflicting) AS n_conflicting
+FROM latest l FULL JOIN flags f ON l.debtor_id = f.debtor_id GROUP BY 1
+"""

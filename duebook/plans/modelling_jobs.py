@@ -1,9 +1,10 @@
 """Training, model and ranking jobs, and their ready-made queries.
 
-``run_train_evaluate_rank`` is the whole modelling job: standardise the
-sources (skipping unmappable ones), run the warn-only checks, split
-70/15/15, fit on the train part, evaluate on validation and test, save the
-model and coefficient summary, and write the ranked ledger. The labelled
+``run_training`` is the modelling job on any sources: standardise them
+(skipping unmappable ones), run the warn-only checks, split 70/15/15, fit on
+the train part, evaluate on validation and test, and save the model and
+coefficient summary. ``run_train_evaluate_rank`` adds the ranked ledger, and
+``run_scoring`` scores later batches with the saved model. The labelled
 rows are persisted once because the split reads them twice, and the split is
 checkpointed because the fit and the evaluation read it many times.
 """
@@ -12,6 +13,9 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +30,12 @@ from duebook.operators.training import (
     BANK_DEBT_MAPPING,
     COLLECTIONS_MAPPING,
     INVOICE_DELAY_MAPPING,
+    MAIN_MAPPINGS,
     SYNTHETIC_BANKING_MAPPING,
+    TRAINING_SOURCES,
+    SourceMapping,
     labeled_rows as labeled,
+    standardize,
 )
 from duebook.plans.ledger_jobs import UNIFIED_LEDGER_CTE
 from duebook.plans.inputs import (
@@ -38,35 +46,41 @@ from duebook.plans.inputs import (
     training_rows,
     unified,
 )
-from duebook.schemas import MASTER_LEDGER_CONTRACT
-from duebook.sources.tables import read_declared, read_table
+from duebook.schemas import MASTER_LEDGER_CONTRACT, TABLE_SCHEMAS
+from duebook.sources.tables import conform, load_validated, read_declared, read_table
 from duebook.sources.workspace import checkpoint_root, job_folder, replace_table, table_folder
 
 log = logging.getLogger(__name__)
 
-MODEL_DIR, SUMMARY_TABLE, RANKINGS_TABLE, EVALUATION_TABLE = (
+MODEL_DIR, SUMMARY_TABLE, RANKINGS_TABLE, EVALUATION_TABLE, CLASSIFICATION_TABLE = (
     "repayment_model",
     "model_summary",
     "recovery_rankings",
     "evaluation",
+    "classification",
 )
 
 
-def run_train_evaluate_rank(
+def run_training(
     spark: SparkSession,
     folder: str,
     out_dir: str,
+    mappings: Sequence[SourceMapping] = MAIN_MAPPINGS,
+    sources: Sequence[str] | None = None,
     seed: int = 42,
-    as_of=None,
 ) -> DataFrame:
-    """Whole modelling job; returns the evaluation rows (validation, test).
+    """Map the given sources, check, split, fit, save the model and evaluate it; returns the evaluation.
 
-    ``as_of`` dates the ranked ledger's ages (default today).
+    ``mappings`` name each source's table and columns; a source that lacks
+    one is skipped with a warning. ``sources`` limits the training rows to
+    some of them. Writes ``repayment_model``, ``model_summary``,
+    ``evaluation`` (accuracy and AUC) and ``classification`` (right and wrong
+    predictions), both for the validation and the test part.
     """
     checkpoint_root(spark)
-    modeling = combined_sources(spark, folder)
+    modeling = combined_sources(spark, folder, mappings)
     Q.warn_failed_checks(Q.validate_modeling_data(modeling))
-    rows = labeled(modeling).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = labeled(modeling, sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         split, sizes = split_rows(rows, 0.70, 0.15, seed)
         # The fit iterates over the split many times; a reliable checkpoint in
@@ -75,29 +89,52 @@ def run_train_evaluate_rank(
         split = split.checkpoint(eager=True)
         log.info("split sizes: train %d, validation %d, test %d", *sizes)
         fit = M.fit_repayment_model(split.where(F.col("split") == "train"))
-        model_path = os.path.join(out_dir, MODEL_DIR)
-        fit.model.save(spark, model_path)
+        fit.model.save(spark, os.path.join(out_dir, MODEL_DIR))
         M.model_summary(spark, fit).write.mode("overwrite").parquet(os.path.join(out_dir, SUMMARY_TABLE))
 
         held_out = M.predict_probability(split.where(F.col("split") != "train"), fit.model)
-        metrics = M.evaluate_model(held_out, group_col="split")
-        n_split = spark.createDataFrame(
-            [("validation", sizes[1]), ("test", sizes[2])], "split string, n_split long"
-        )
-        evaluation = n_split.join(metrics, "split", "left").select(
-            "split",
-            "n_split",
-            F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-            "accuracy",
-            "auc",
-        )
-        evaluation.write.mode("overwrite").parquet(os.path.join(out_dir, EVALUATION_TABLE))
+        parts = spark.createDataFrame([("validation", sizes[1]), ("test", sizes[2])], "split string, n_split long")
+        for table, figures in (
+            (EVALUATION_TABLE, M.evaluate_model(held_out, group_col="split")),
+            (CLASSIFICATION_TABLE, M.classification_counts(held_out, "split")),
+        ):
+            counts = [f.name for f in figures.schema if f.dataType.typeName() == "long"]
+            report = parts.join(figures, "split", "left").fillna(0, subset=counts)
+            report.write.mode("overwrite").parquet(os.path.join(out_dir, table))
     finally:
         rows.unpersist()
+    return spark.read.parquet(os.path.join(out_dir, EVALUATION_TABLE))
+
+
+def run_train_evaluate_rank(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    seed: int = 42,
+    as_of=None,
+) -> DataFrame:
+    """Training on the known sources, then the ranked ledger; returns the evaluation rows (validation, test).
 
-    rankings = R.recovery_rankings(unified(spark, folder, as_of=as_of), M.RepaymentModel.load(spark, model_path))
+    ``as_of`` dates the ranked ledger's ages (default today).
+    """
+    evaluation = run_training(spark, folder, out_dir, MAIN_MAPPINGS, TRAINING_SOURCES, seed)
+    model = M.RepaymentModel.load(spark, os.path.join(out_dir, MODEL_DIR))
+    rankings = R.recovery_rankings(unified(spark, folder, as_of=as_of), model)
     R.sorted_rankings(rankings).write.mode("overwrite").parquet(os.path.join(out_dir, RANKINGS_TABLE))
-    return spark.read.parquet(os.path.join(out_dir, EVALUATION_TABLE))
+    return evaluation
+
+
+def run_scoring(spark: SparkSession, folder: str, model_path: str, out_path: str, as_of=None) -> DataFrame:
+    """Score ``new_accounts`` with a saved model, replacing the scores at ``out_path``; returns them.
+
+    Only loads the model and never fits one: without a saved model, or with a
+    batch that breaks the master-ledger contract, it fails and leaves the
+    earlier scores as they are.
+    """
+    model = M.RepaymentModel.load(spark, model_path)
+    delivered = load_validated(read_table(spark, folder, "new_accounts"), MASTER_LEDGER_CONTRACT, "new_accounts")
+    batch = conform(delivered, TABLE_SCHEMAS["new_accounts"])
+    return replace_table(R.score_new_accounts(batch, model, as_of=as_of), out_path)
 
 
 # Ready-made queries -------------------------------------------------------
@@ -281,6 +318,56 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.select("*", *scalar_columns(means))
 
 
+def saved_model_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits and saves the repayment model, then scores the new accounts in a run that only loads it."""
+    path = table_folder(spark, folder, MODEL_DIR)
+    M.fit_repayment_model(training_rows(spark, folder)).model.save(spark, path)
+    return run_scoring(spark, folder, path, table_folder(spark, folder, "new_account_scores"), REPORT_AS_OF)
+
+
+CALLER_SOURCES = (
+    SourceMapping("collections", "collection_accounts", "customer_id", "outstanding_amount", "payment_status",
+                  "value_in", ("Paid",), ratio_denominator="loan_amount"),
+    SourceMapping("loans", "bank_loans", "customer_id", "outstanding_balance", "loan_status",
+                  "value_in", ("Closed",), ratio_denominator="loan_amount"),
+)
+"""Two books described only by their ids, balances, original amounts and outcomes."""
+
+
+def train_caller_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains on ``CALLER_SOURCES``; returns right and wrong predictions on validation and test."""
+    out_dir = table_folder(spark, folder, "train_caller_sources")
+    run_training(spark, folder, out_dir, CALLER_SOURCES)
+    return spark.read.parquet(os.path.join(out_dir, CLASSIFICATION_TABLE))
+
+
+def source_specific_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One model per source on the features that source has, each saved for later scoring."""
+    term = F.datediff("due_date", "invoice_date").alias("payment_term")
+    invoices = read_table(spark, folder, "invoice_delays").select("*", term)
+    amount_and_term = standardize(invoices, replace(INVOICE_DELAY_MAPPING, days="payment_term"))
+    books = (
+        (COLLECTIONS_MAPPING.source, standardize_collections(spark, folder), M.DRAFT_FEATURES),
+        (
+            INVOICE_DELAY_MAPPING.source,
+            amount_and_term.withColumnRenamed("days_past_due", "payment_term"),
+            ("balance_amount", "payment_term"),
+        ),
+        (
+            SYNTHETIC_BANKING_MAPPING.source,
+            standardize_synthetic_banking(spark, folder),
+            ("balance_amount", "debt_ratio", "days_past_due"),
+        ),
+    )
+    tables = []
+    for source, rows, features in books:
+        table, model = M.fit_and_rate(rows, features)
+        if model is not None:
+            model.save(spark, table_folder(spark, folder, f"{MODEL_DIR}_{source}"))
+        tables.append(table.select(F.lit(source).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The whole modelling job in a fresh job folder; returns validation and test metrics."""
     return run_train_evaluate_rank(spark, folder, job_folder(spark, "train_evaluate_rank"), as_of=REPORT_AS_OF)

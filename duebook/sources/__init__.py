@@ -7,7 +7,7 @@ from duebook.sources.contracts import (
     type_fits,
     validate_schema,
 )
-from duebook.sources.csv_io import csv_scan, csv_sink, write_table
+from duebook.sources.csv_io import csv_scan, csv_sink, read_delivered_csv, write_table
 from duebook.sources.tables import conform, load_validated, read_declared, read_table, table_path
 from duebook.sources.workspace import checkpoint_root, job_folder
 
@@ -21,6 +21,7 @@ __all__ = [
     "job_folder",
     "load_validated",
     "read_declared",
+    "read_delivered_csv",
     "read_table",
     "schema_report",
     "table_path",

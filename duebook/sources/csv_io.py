@@ -5,13 +5,25 @@ trims whitespace around unquoted cells. Pass a schema wherever the
 layout is known: inference reads the data an extra time. The sink
 overwrites its target, quotes with ``"`` and keeps multi-line cells (such
 as email drafts) intact; read those back with ``multi_line=True``.
+
+``read_delivered_csv`` is for tables that others deliver: it finds columns
+by header name, checks every cell against the table's contract and names
+the columns that break it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duebook.sources.contracts import ContractError
+
+_WRITTEN_AS = {T.DateType: r"^\d{4}-\d{2}-\d{2}$", T.BooleanType: "^(?i)(true|false|t|f)$"}
+"""How cells of a type are spelled, where Spark's own casts accept more than that."""
+
 
 def csv_scan(
     spark: SparkSession,
@@ -35,6 +47,43 @@ def csv_scan(
     return reader.csv(path)
 
 
+def _typed(name: str, dtype: T.DataType) -> Column:
+    """A text cell as ``dtype``; null where it does not fit."""
+    cell = F.col(f"`{name}`")
+    spelling = _WRITTEN_AS.get(type(dtype))
+    return F.when(cell.rlike(spelling), cell.try_cast(dtype)) if spelling else cell.try_cast(dtype)
+
+
+def read_delivered_csv(
+    spark: SparkSession, path: str, schema: T.StructType, contract: Sequence[tuple[str, str]], multi_line: bool = True
+) -> DataFrame:
+    """Headed CSV, one file or a folder of them, as the contract's columns with the types of ``schema``.
+
+    Spaces and tabs around a cell are removed; a cell then empty or ``NA`` is
+    null. Columns may come in any order, the same in all files of a table,
+    and others may lie between them. Raises naming every missing column, or
+    else every column with a cell that does not fit; the cells are checked in
+    one pass. A file whose cells may hold line breaks is read by one task:
+    deliver large tables as several files, or pass ``multi_line=False``.
+    """
+    names = [name for name, _ in contract]
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    header = reader.csv(path).columns
+    missing = [name for name in names if name not in header]
+    if missing:
+        raise ContractError(f"{path}: missing required columns: {', '.join(missing)}")
+    layout = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    cells = reader.schema(layout).option("enforceSchema", False).csv(path)
+    trimmed = [F.trim(F.col(f"`{name}`"), F.lit(" \t")) for name in names]
+    cells = cells.select(*[F.when(~c.isin("", "NA"), c).alias(n) for n, c in zip(names, trimmed, strict=True)])
+    typed = {name: _typed(name, schema[name].dataType) for name in names}
+    misfits = cells.agg(*[F.count_if(F.col(n).isNotNull() & typed[n].isNull()).alias(n) for n in names]).first()
+    wrong = [f"{name} ({misfits[name]} cells)" for name in names if misfits[name]]
+    if wrong:
+        raise ContractError(f"{path}: cells that do not fit the column's type: {', '.join(wrong)}")
+    return cells.select(*[typed[name].alias(name) for name in names])
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV, replacing whatever was at ``path``.
 
