@@ -48,12 +48,17 @@ class PieceTokenizer:
             self._text[i] = bytes([value])
         self._automaton = ahocorasick.Automaton()
         for piece in self._ids:
-            self._automaton.add_word(piece, len(piece))
+            self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
+        #: The next shorter piece that a longer one starts with; its first character if there is none.
+        self._shorter = {
+            p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self._ids), p[0]) for p in self._ids if len(p) > 1
+        }
         #: Neighbouring characters within pieces. No merge crosses a place whose two neighbours are not among them.
         self._joined = {pair for p in self._ids for pair in zip(p, p[1:], strict=False)}
         self._by_word = not any(b == SPACE != a for a, b in self._joined)
         self._fits: dict[tuple[str, str], bool] = {}
+        self._parts: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
@@ -76,28 +81,34 @@ class PieceTokenizer:
         fit = self._fits[left, right] = self._merge(left + right) == [p for p in (left, right) if p]
         return fit
 
+    def _longest(self, text: str, at: int) -> str:
+        """The longest piece that starts at a position, or the character there if none does."""
+        last, piece = next(self._automaton.iter_long(text, at), (at, ""))
+        return piece if last + 1 - len(piece) == at else text[at : at + 1]
+
     def _cut(self, text: str) -> list[str]:
         """The pieces of ``text``; a character outside the vocabulary is a piece of its own."""
-        ends: list[list[int]] = [[i + 1] for i in range(len(text))]
-        for last, size in self._automaton.iter(text):
-            if size > 1:
-                ends[last + 1 - size].append(last + 1)
-        fits, failed, at, pieces, before = self._fits, 0, 0, [], ""
-        while at < len(text):
-            for end in reversed(ends[at]):
-                if failed >> end & 1:
-                    continue
-                piece = text[at:end]
-                fit = fits.get((before, piece))
-                if fit or fit is None and self._compatible(before, piece):
-                    pieces.append(piece)
-                    at, before = end, piece
-                    break
+        fits, shorter = self._fits, self._shorter
+        failed, at, pieces, before = 0, 0, [], ""
+        piece = self._longest(text, 0)
+        while True:
+            while piece:
+                if not failed >> at + len(piece) & 1:
+                    fit = fits.get((before, piece))
+                    if fit or fit is None and self._compatible(before, piece):
+                        break
+                piece = shorter.get(piece)
+            if piece:
+                pieces.append(piece)
+                at, before = at + len(piece), piece
+                if at == len(text):
+                    return pieces
+                piece = self._longest(text, at)
             else:
                 failed |= 1 << at
-                at -= len(pieces.pop())
-                before = pieces[-1] if pieces else ""
-        return pieces
+                tried = pieces.pop()
+                at, before = at - len(tried), pieces[-1] if pieces else ""
+                piece = shorter.get(tried)
 
     def _spelled(self, character: str) -> bytes:
         """Ids of a character outside the vocabulary: its bytes, or the unknown piece."""
@@ -108,40 +119,47 @@ class PieceTokenizer:
     def _encode_part(self, part: str) -> bytes:
         return b"".join([self._ids.get(piece) or self._spelled(piece) for piece in self._cut(part)])
 
+    def _part(self, part: str) -> bytes:
+        found = self._parts[part] = self._encode_part(part)
+        return found
+
     def _word(self, word: str) -> bytes:
         """Packed ids of a new word; parts between which no merge can happen are cut one by one and remembered."""
         gaps = [i for i, pair in enumerate(zip(word, word[1:], strict=False), 1) if pair not in self._joined]
-        if gaps:
-            parts = [word[a:b] for a, b in zip([0, *gaps], [*gaps, len(word)], strict=True)]
-            found = b"".join([self._words.get(part) or self._word(part) for part in parts])
-        else:
-            found = self._encode_part(word)
-        self._words[word] = found
-        return found
+        parts = [word[a:b] for a, b in zip([0, *gaps], [*gaps, len(word)], strict=True)]
+        return b"".join([self._parts.get(part) or self._part(part) for part in parts])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without begin or end ids; null and empty texts have none."""
         if not text:
             return np.zeros(0, dtype="<i4")
         text = self._prefix + text.replace(" ", SPACE)
+        if len(self._parts) >= REMEMBERED:
+            self._parts.clear()
         if not self._by_word:
             return np.frombuffer(self._word(text), dtype="<i4")
-        words, run = [], ""
-        for part in text.split(SPACE)[0 if text[0] != SPACE else 1 :]:
-            if part:
-                words.append(f"{run}{SPACE}{part}" if words or text[0] == SPACE else part)
-                run = ""
-            else:
-                run += SPACE
-        if run:
-            words.append(run)
+        # Every word but a first one without a space begins with one; it is left out of the remembered words.
+        head, *words = text.split(SPACE)
+        if "" in words:
+            words = self._with_runs(words)
         known = self._words
         if len(known) >= REMEMBERED:
             known.clear()
+        for word in set(words).difference(known):
+            known[word] = self._word(SPACE + word)
+        return np.frombuffer((self._word(head) if head else b"") + b"".join(map(known.__getitem__, words)), dtype="<i4")
+
+    @staticmethod
+    def _with_runs(words: list[str]) -> list[str]:
+        """Words with further spaces before them put back in front, where a text has several in a row."""
+        joined, run = [], 0
         for word in words:
-            if word not in known:
-                self._word(word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4")
+            if word:
+                joined.append(SPACE * run + word)
+                run = 0
+            else:
+                run += 1
+        return joined + [SPACE * (run - 1)] if run else joined
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids; the space that encoding put before the text is taken off again."""
