@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+"""Words, parts and pairs of pieces that a worker keeps of each kind; they are learned again when forgotten."""
+ROWS_AT_ONCE = 500
+"""Rows whose ids and decoded texts a worker holds before it hands them back."""
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -204,7 +207,8 @@ def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = load_pieces(model)
         for texts in batches:
-            ids = [tokenizer.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i) for i in ids]})
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                ids = [tokenizer.encode(t) for t in texts.iloc[start : start + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i) for i in ids]})
 
     return docs.withColumn("pieces", both("text"))
