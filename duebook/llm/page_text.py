@@ -3,8 +3,10 @@
 A page is read as a row of text blocks. Each is described by its number of
 words and its link density, those of the blocks before and after it, and
 where it stands: inside the page's main element, outside it, or under an
-element that names a menu, an advert, a form or the like. A decision tree
-grown from the labelled blocks below tells main text from the rest.
+element that names a menu, an advert, a form or the like. Where most of the
+page's text lies decides whether such a name or a main element is believed.
+A decision tree grown from the labelled blocks below tells main text from the
+rest.
 """
 
 from __future__ import annotations
@@ -81,8 +83,20 @@ OTHER_PURPOSES = frozenset(
     "overlay pager pagination popup promo promotion recommended related reply replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-#: The same, but only outside the main element, where they name the page's own head.
+#: Those whose text can outgrow the main text, so that its length says nothing about them.
+SIDE_TEXTS = frozenset(
+    "aside comment comments complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr notice notices "
+    "recommended related reply replies sidebar".split()
+)
+#: The same as other purposes, but only outside the main element, where they name the page's own head.
 PAGE_HEADS = frozenset({"header", "masthead"})
+#: Words that may stand beside these in a name, as in "site-footer"; any other word, as in "has-sidebar", gives it another sense.
+NAME_PARTS = frozenset(
+    "area article bar block bottom box button buttons container entry global group inner item items left links list main page panel "
+    "post primary right section secondary site slot top wrap wrapper".split()
+)
+#: An element with more than this share of the page's text is a wrapper, whatever its name.
+WRAPPER_SHARE = 0.8
 
 _DROPPED = "script|style|noscript|template|svg|iframe|object|canvas|head|title|math|audio|video"
 _OTHER_TAGS = frozenset({"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "label", "fieldset"})
@@ -102,45 +116,110 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Block:
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags, and the number of the innermost element around it."""
 
     text: str
     words: int
     link_density: float
     place: int
+    unlinked: int = 0
+    element: int = -1
+
+
+@dataclass
+class _Element:
+    """What an element's tag and names say of it; ``parent`` is the number of the element around it, or -1."""
+
+    tag: str
+    parent: int
+    main: str
+    other: bool
+    side_text: bool
+    page_head: bool
+
+
+def _says(names: list[set[str]], purposes: frozenset[str]) -> bool:
+    """Whether one of the names, taken as a whole, is that of such a purpose."""
+    return any(words & purposes and words <= OTHER_PURPOSES | PAGE_HEADS | NAME_PARTS for words in names)
 
 
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
-    open: list[tuple[str, int]] = field(default_factory=list)
+    elements: list[_Element] = field(default_factory=list)
+    inside: int = -1
     parts: list[tuple[str, bool]] = field(default_factory=list)
     links: int = 0
-    has_main: bool = False
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(t for t, _ in self.parts)).split())
         if text:
             words = len(text.split(" "))
-            linked = sum(len(html.unescape(t).split()) for t, in_link in self.parts if in_link)
-            self.blocks.append(Block(text, words, min(1.0, linked / words), self.open[-1][1] if self.open else -1))
+            linked = min(words, sum(len(html.unescape(t).split()) for t, in_link in self.parts if in_link))
+            self.blocks.append(Block(text, words, linked / words, -1, words - linked, self.inside))
         self.parts = []
 
     def start(self, tag: str, attributes: str) -> None:
-        place = self.open[-1][1] if self.open else -1
-        names = {w.lower() for m in _NAMED.finditer(attributes) for w in _NAME_WORD.findall(next(filter(None, m.groups()), ""))}
-        other = tag in _OTHER_TAGS or names & OTHER_PURPOSES or (place < 1 and (tag == "header" or names & PAGE_HEADS))
-        if place == -2 or other:
-            place = -2
-        elif tag in ("article", "main") or "main" in names and "role" in attributes.lower():
-            place, self.has_main = 1, True
-        self.open.append((tag, place))
+        values = [next(filter(None, m.groups()), "") for m in _NAMED.finditer(attributes)]
+        names = [{w.lower() for w in _NAME_WORD.findall(name)} for value in values for name in value.split()]
+        main = tag if tag in ("article", "main") else "main" if {"main"} in names and "role" in attributes.lower() else ""
+        other = tag in _OTHER_TAGS or _says(names, OTHER_PURPOSES)
+        side_text = tag in SIDE_TEXTS or _says(names, SIDE_TEXTS)
+        page_head = tag == "header" or _says(names, PAGE_HEADS)
+        self.elements.append(_Element(tag, self.inside, main, other, side_text, page_head))
+        self.inside = len(self.elements) - 1
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        at = self.inside
+        while at >= 0 and self.elements[at].tag != tag:
+            at = self.elements[at].parent
+        if at >= 0:
+            self.inside = self.elements[at].parent
+
+    def set_places(self) -> None:
+        """Each block's place, once it is known how many unlinked words every element holds.
+
+        A form, or an element named like a menu or a banner, that holds nearly
+        all of the page's text is only a wrapper. Inside other purposes, <main> is
+        still the main element, and so is an <article> longer than all text
+        outside them. Text outside the main elements is judged like that of a
+        page without one if it is longer than each of them.
+        """
+        held, whole = [0] * len(self.elements), 0
+        for block in self.blocks:
+            if block.element >= 0:
+                held[block.element] += block.unlinked
+            else:
+                whole += block.unlinked
+        for at in range(len(self.elements) - 1, -1, -1):
+            element = self.elements[at]
+            if element.side_text:
+                continue
+            if element.parent >= 0:
+                held[element.parent] += held[at]
+            else:
+                whole += held[at]
+
+        def places(least: float) -> list[int]:
+            found: list[int] = []
+            for element, words in zip(self.elements, held, strict=True):
+                place = found[element.parent] if element.parent >= 0 else -1
+                wrapper = not element.side_text and words > WRAPPER_SHARE * whole
+                if (element.other or (element.page_head and place < 1)) and not wrapper:
+                    place = -2
+                elif element.main and (place != -2 or element.main == "main" or words > least):
+                    place = 1
+                found.append(place)
+            return [*found, -1]  # the last one is for blocks outside all elements
+
+        found = places(float("inf"))
+        found = places(sum(b.unlinked for b in self.blocks if found[b.element] != -2))
+        mains = [(held[i], e.main) for i, e in enumerate(self.elements) if found[i] == 1 and found[e.parent] != 1]
+        outside = sum(b.unlinked for b in self.blocks if found[b.element] == -1)
+        unmarked = 0 if outside > max(mains, default=(-1, ""))[0] else -1
+        marked = 1 if outside <= sum(words for words, _ in mains) or any(main == "main" for _, main in mains) else 0
+        for block in self.blocks:
+            block.place = {-1: unmarked, 1: marked}.get(found[block.element], -2)
 
 
 def read_blocks(page: str | None) -> list[Block]:
@@ -170,9 +249,7 @@ def read_blocks(page: str | None) -> list[Block]:
     if at < len(page):
         reader.parts.append((page[at:], reader.links > 0))
     reader.end_block()
-    if not reader.has_main:
-        for block in reader.blocks:
-            block.place = max(block.place, 0) if block.place != -2 else -2
+    reader.set_places()
     return reader.blocks
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from duebook.llm import page_text, secret_ledger
@@ -57,6 +58,29 @@ def test_main_text_without_an_article_element():
     assert page_text.main_text(page) == f"{long}\n\n{long}"
 
 
+STORY = "This paragraph has quite a few words, so that it reads like the text of a page and not like a label."
+MENU = "<nav><a href=/>Home</a> <a href=/x>More</a></nav>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=form1>{menu}<article>{story}</article></form>",
+        "<form id=form1>{menu}<div>{story}</div></form>",
+        "{menu}<div class='content has-sidebar'><article>{story}</article></div>",
+        "{menu}<article class='post category-social'>{story}</article><article class='post'>{story}</article>",
+        "{menu}<div class=widget><article>{story}</article></div><div id=comments><article>Nice.</article>" + f"<p>{STORY}</p>" * 9 + "</div>",
+        "{menu}<div class=sidebar><main>{story}</main></div><div>Some other words stand here.</div>",
+        "{menu}<div>{story}</div><article class=card><a href=/y>Another story</a></article>",
+        "{menu}<article>{story}</article><aside>" + f"<p>{STORY}</p>" * 9 + "</aside>",
+        "{menu}<div>{story}</div><div class=site-footer>" + f"<p>{STORY}</p>" * 9 + "</div>",
+    ],
+)
+def test_names_around_the_main_text_do_not_hide_it(page):
+    found = page_text.main_text(page.format(menu=MENU, story=f"<p>{STORY}</p><p>{STORY}</p>"))
+    assert found == "\n\n".join([STORY] * 2 * page.count("{story}"))
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<article><p>cut off in a ta<b", "t"), (4, "<p>x" * 50_000, "t")], "page_id long, html string, text string")
     found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
