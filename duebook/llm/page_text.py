@@ -98,7 +98,8 @@ NAME_PARTS = frozenset(
 #: An element with more than this share of the page's text is a wrapper, whatever its name.
 WRAPPER_SHARE = 0.8
 
-_DROPPED = "script|style|noscript|template|svg|iframe|object|canvas|head|title|math|audio|video"
+_RAW_TEXT = "script|style"
+_DROPPED = frozenset({"noscript", "template", "svg", "iframe", "object", "canvas", "title", "math", "audio", "video"})
 _OTHER_TAGS = frozenset({"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "label", "fieldset"})
 _CONTAINERS = _OTHER_TAGS | {"article", "main", "header", "section", "div", "ul", "ol", "table", "td", "li", "dl", "figure", "span"}
 _INLINE = frozenset(
@@ -106,7 +107,7 @@ _INLINE = frozenset(
     "sup time tt u var wbr".split()
 )
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<dropped>{_DROPPED})\b(?:.*?</(?P=dropped)\s*>|.*\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW_TEXT})\b(?:.*?</(?P=raw)\s*>|.*\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>\"[^\"]*\"|'[^']*'|[^>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -150,6 +151,7 @@ class _Reader:
     inside: int = -1
     parts: list[tuple[str, bool]] = field(default_factory=list)
     links: int = 0
+    dropped: list[tuple] = field(default_factory=list)
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(t for t, _ in self.parts)).split())
@@ -176,6 +178,17 @@ class _Reader:
         if at >= 0:
             self.inside = self.elements[at].parent
 
+    def start_dropped(self, tag: str) -> None:
+        """Remembers where the reader stands, to go back there if the element has an end tag."""
+        self.dropped.append((tag, len(self.blocks), self.parts, len(self.parts), self.inside, self.links))
+
+    def end_dropped(self, tag: str) -> None:
+        for i in range(len(self.dropped) - 1, -1, -1):
+            if self.dropped[i][0] == tag:
+                _, blocks, self.parts, parts, self.inside, self.links = self.dropped[i]
+                del self.dropped[i:], self.blocks[blocks:], self.parts[parts:]
+                return
+
     def set_places(self) -> None:
         """Each block's place, once it is known how many unlinked words every element holds.
 
@@ -225,7 +238,8 @@ class _Reader:
 def read_blocks(page: str | None) -> list[Block]:
     """The text blocks of a whole page in order, without scripts, styles, comments and the page's head.
 
-    Unclosed and unopened elements are allowed; a page cut off inside a tag loses only that tag.
+    Unclosed and unopened elements are allowed; a page cut off inside a tag loses only that tag. Of the elements left
+    out, only an unclosed script or style, whose content is no markup, reaches to the end of the page.
     """
     reader, at, page = _Reader(), 0, page or ""
     for m in _MARKUP.finditer(page):
@@ -235,6 +249,12 @@ def read_blocks(page: str | None) -> list[Block]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if tag in _DROPPED:
+            if m["close"]:
+                reader.end_dropped(tag)
+            elif not m["attributes"].endswith("/"):
+                reader.start_dropped(tag)
+            continue
         if tag not in _INLINE:
             reader.end_block()
         elif tag == "br":

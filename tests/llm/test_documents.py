@@ -81,6 +81,21 @@ def test_names_around_the_main_text_do_not_hide_it(page):
     assert found == "\n\n".join([STORY] * 2 * page.count("{story}"))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>No</title><meta charset=utf-8><style>p{{}}</style><body><article>{story}</article>",
+        "<head><title>No</title><article>{story}</article>",
+        "<article><svg width='1' />{story}<svg><title>No</title><text>No</text></svg><math/></article>",
+        "<article><svg><path d=x>{story}<svg><text>No</text></svg></article>",
+        "<article><noscript><div>No</div></div></article></noscript><video src=x>{story}</article><script>No",
+        "<article><iframe src=x>{story}<canvas><p>No</p></canvas></article>",
+    ],
+)
+def test_unclosed_and_self_closed_elements_do_not_cut_the_page(page):
+    assert page_text.main_text(page.format(story=f"<p>{STORY}</p><p>{STORY}</p>")) == f"{STORY}\n\n{STORY}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<article><p>cut off in a ta<b", "t"), (4, "<p>x" * 50_000, "t")], "page_id long, html string, text string")
     found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
