@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.common import written
@@ -22,8 +22,13 @@ from duebook.llm.components import connected_components
 
 BLOCKS = 4
 PAGE_ROWS = 1024
+TILE_PAGES = 8
+MOST_TILES = 16
 _SLACK = 1e-6
-PAGE = "label int, size int, block int, strip long, page long, nodes binary, copies binary, vectors binary"
+PAGE = (
+    "label int, size int, block int, strip long, page long, pages long, pages_before long, pages_after long, "
+    "nodes binary, copies binary, vectors binary"
+)
 
 
 @lru_cache(maxsize=4)
@@ -92,7 +97,10 @@ def page_links(a: tuple, b: tuple | None, block: int, least_cosine: float) -> tu
 
 
 def _pages(classes: DataFrame, least_cosine: float) -> DataFrame:
-    """Pages of about ``PAGE_ROWS`` vectors per label, vector size, block and strip."""
+    """Pages of about ``PAGE_ROWS`` vectors per label, vector size, block and strip.
+
+    Each knows how many pages its own strip, the one before and the one after have.
+    """
 
     @F.pandas_udf("array<long>")
     def strips(vectors: pd.Series) -> pd.Series:
@@ -104,15 +112,44 @@ def _pages(classes: DataFrame, least_cosine: float) -> DataFrame:
     filed = classes.select("label", F.octet_length("vector").alias("size"), "node", "copies", "vector", F.posexplode(strips("vector")).alias("block", "strip"))
     filed = written(filed, "vector-links")
     strip = ["label", "size", "block", "strip"]
-    sizes = written(filed.groupBy(*strip).agg(F.count("*").alias("n")), "vector-links")
-    page = F.expr(f"pmod(xxhash64(node), ceil(n / {PAGE_ROWS}))").alias("page")
+    counts = filed.groupBy(*strip).agg(F.ceil(F.count("*") / PAGE_ROWS).alias("pages"))
+    along = Window.partitionBy(*strip[:-1]).orderBy("strip")
+    before, after = (F.coalesce(F.sum("pages").over(along.rangeBetween(step, step)), F.lit(0)) for step in (-1, 1))
+    sizes = written(counts.select(*strip, "pages", before.alias("pages_before"), after.alias("pages_after")), "vector-links")
+    page = [F.expr("pmod(xxhash64(node), pages)").alias("page"), "pages", "pages_before", "pages_after"]
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
         columns = [rows["node"].to_numpy("int64").tobytes(), rows["copies"].to_numpy("int64").tobytes(), b"".join(rows["vector"])]
-        return pd.DataFrame([[*key, *columns]], columns=["label", "size", "block", "strip", "page", "nodes", "copies", "vectors"])
+        return pd.DataFrame([[*key, *columns]], columns=[*keys, "nodes", "copies", "vectors"])
+
+    keys = [*strip, "page", "pages", "pages_before", "pages_after"]
+    return filed.join(sizes, strip).select(*strip, *page, "node", "copies", "vector").groupBy(*keys).applyInPandas(pack, PAGE)
 
-    return filed.join(sizes, strip).select(*strip, page, "node", "copies", "vector").groupBy(*strip, "page").applyInPandas(pack, PAGE)
+
+def page_pairs(pages: DataFrame) -> DataFrame:
+    """Every pair of pages of the same strip, and of a strip and the next, once.
+
+    The pairs of two strips form a square, which is cut into tiles of up to
+    ``TILE_PAGES`` by ``TILE_PAGES`` pairs, or larger ones where a side would
+    have more than ``MOST_TILES``. A page is sent to each tile that needs it,
+    and each tile can be compared in a task of its own. The bound keeps the
+    data sent in proportion to the pages.
+    """
+
+    def tiles(count: str) -> str:
+        return f"least(ceil({count} / {TILE_PAGES}), {MOST_TILES})"
+
+    key = ["label", "size", "block", "strip", "step", "tile", "tile_b"]
+    stepped = pages.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
+    own = F.expr(f"page * {tiles('pages')} div pages")
+    theirs = F.expr(f"sequence(if(step = 0, tile, 0), {tiles('if(step = 0, pages, pages_after)')} - 1)")
+    probes = stepped.where("step = 0 or pages_after > 0").withColumn("tile", own).withColumn("tile_b", F.explode(theirs))
+    probes = probes.withColumn("strip", F.col("strip") + F.col("step")).select(*key, "page", "nodes", "copies", "vectors")
+    theirs = F.expr(f"sequence(0, if(step = 0, tile_b, {tiles('pages_before')} - 1))")
+    other = stepped.where("step = 0 or pages_before > 0").withColumn("tile_b", own).withColumn("tile", F.explode(theirs))
+    other = other.select(*key, *(F.col(c).alias(f"{c}_b") for c in ("page", "nodes", "copies", "vectors")))
+    return probes.join(other, key).where("step = 1 or page <= page_b")
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
@@ -123,7 +160,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     nothing, and so do vectors of different lengths. Equal vectors are folded
     into one entry first, so a group of copies is never paired with itself.
     Strips with many vectors are cut into pages and joined page by page, which
-    bounds the memory of a task and skips no pair.
+    bounds the memory of a task, spreads the work and skips no pair.
     """
 
     @F.pandas_udf("binary")
@@ -143,10 +180,6 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     classes = written(classes, "vector-links")
     pages = written(_pages(classes, least_cosine), "vector-links")
 
-    other = pages.select("label", "size", "block", "strip", *(F.col(c).alias(f"{c}_b") for c in ("page", "nodes", "copies", "vectors")))
-    probes = pages.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("strip", F.col("strip") + F.col("step"))
-    pairs = probes.join(other, ["label", "size", "block", "strip"]).where("step = 1 or page <= page_b")
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def page(nodes: bytes, copies: bytes, packed: bytes) -> tuple:
             ids = np.frombuffer(nodes, "int64")
@@ -161,7 +194,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
                 yield pd.DataFrame({"a": gained["node"], "b": None, "links": gained["links"]}).astype({"b": "Int64"})
                 yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64").assign(links=0)
 
-    found = written(pairs.mapInPandas(compare, "a long, b long, links long"), "vector-links")
+    found = written(page_pairs(pages).mapInPandas(compare, "a long, b long, links long"), "vector-links")
     links = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found.where("links = 0").select("a", "b"), "vector-links")
     joined = classes.join(links, "node", "left").join(components, "node", "left")

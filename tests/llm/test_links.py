@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,6 +88,7 @@ def vectors(spark):
 
 def test_vector_links_equal_all_pairs(vectors, monkeypatch):
     monkeypatch.setattr(vector_links, "PAGE_ROWS", 20)
+    monkeypatch.setattr(vector_links, "TILE_PAGES", 2)
     rows, table = vectors
     usable = [(i, np.float32(v).astype(float), label) for i, v, label in rows if i is not None and v and None not in v and label is not None]
     usable = [(i, v / np.linalg.norm(v), label) for i, v, label in usable if np.isfinite(v).all() and v.any()]
@@ -100,6 +102,26 @@ def test_vector_links_equal_all_pairs(vectors, monkeypatch):
         assert (r["n_links"], r["component_id"], r["kept"]) == (links.get(i, 0), want.get(i, i), want.get(i, i) == i)
 
 
+def test_page_pairs_of_a_large_strip_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TILE_PAGES", 4)
+    counts = {3: 30, 4: 9, 6: 1}  # pages of each strip
+    rows = [
+        (1, 8, 0, strip, page, n, counts.get(strip - 1, 0), counts.get(strip + 1, 0), b"", b"", b"")
+        for strip, n in counts.items()
+        for page in range(n)
+    ]
+    pairs = vector_links.page_pairs(spark.createDataFrame(rows, vector_links.PAGE)).collect()
+    found = sorted((r["strip"] - r["step"], r["page"], r["strip"], r["page_b"]) for r in pairs)
+    pages = [(strip, page) for strip, n in counts.items() for page in range(n)]
+    assert found == sorted((*a, *b) for a in pages for b in pages if (a[0] == b[0] and a <= b) or a[0] + 1 == b[0])
+    tiles = Counter((r["strip"], r["step"], r["tile"], r["tile_b"]) for r in pairs)
+    assert max(tiles.values()) == 16 and len(tiles) > 50
+    monkeypatch.setattr(vector_links, "MOST_TILES", 3)
+    fewer = vector_links.page_pairs(spark.createDataFrame(rows, vector_links.PAGE)).collect()
+    assert sorted((r["strip"] - r["step"], r["page"], r["strip"], r["page_b"]) for r in fewer) == found
+    assert max(r["tile"] for r in fewer) == 2
+
+
 def test_top_matches_equal_a_full_scan(vectors, monkeypatch):
     monkeypatch.setattr(metric_search, "TREE_ROWS", 100)
     monkeypatch.setattr(metric_search, "QUERY_ROWS", 7)
