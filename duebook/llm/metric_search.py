@@ -95,11 +95,10 @@ def search_tree(tree: Tree, query_id: int, query: np.ndarray, k: int) -> list[tu
             break
         below = tree.below[node]
         if tree.leaf[node]:
+            below = below[tree.ids[below] != query_id]
             scores = tree.rows[below] @ query
-            order = np.lexsort((tree.ids[below], -scores))[: k + 1]
+            order = np.lexsort((tree.ids[below], -scores))[:k]
             for score, own in zip(scores[order].astype(np.int64).tolist(), tree.ids[below[order]].tolist(), strict=True):
-                if own == query_id:
-                    continue
                 if len(best) < k:
                     heapq.heappush(best, (score, -own))
                 elif (score, -own) > best[0]:
@@ -134,10 +133,10 @@ def whole_numbers(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, trees: int) -> DataFrame:
-    """(size, tree, content): ``vectors`` dealt into ``trees`` M-trees for each vector length."""
+    """(size, tree, content): ``vectors`` dealt into ``trees`` M-trees for each vector length, equal rows once."""
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id")
+        rows = rows.drop_duplicates(["vec_id", "vector"]).sort_values("vec_id")
         matrix = np.frombuffer(b"".join(rows["vector"])).reshape(len(rows), -1)
         content = pickle.dumps(build_tree(rows["vec_id"].to_numpy("int64"), matrix))
         return pd.DataFrame([[*key, content]], columns=["size", "tree", "content"])
@@ -152,8 +151,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Queries are packed into blocks and a copy of each block is sent to every
     tree, so trees are searched side by side and a task holds one tree and one
     block at a time. Each visit returns k rows a query, and the best k of
-    those are kept. A row never matches its own id.
+    those are kept. A row never matches its own id. Repeated rows count once,
+    as queries and as matches. Where an id has several different vectors, each
+    can match, and the shortest and least of them is the query.
     """
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("size", "vector")).alias("query")).select("vec_id", "query.*")
     trees = max(1, math.ceil(vectors.count() / TREE_ROWS))
     index = written(build_index(vectors, trees), "metric-search")
     blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))

@@ -139,6 +139,19 @@ def test_top_matches_equal_a_full_scan(vectors, monkeypatch):
         assert got[q] == [(i, -s) for s, i in scores[:10]]
 
 
+def test_repeated_rows_count_once_in_top_matches(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    whole = metric_search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    queries = whole.where("vec_id in (3, 29)")
+    often = queries
+    for _ in range(4):
+        often = often.unionByName(often)
+    once = sorted(metric_search.top_matches(whole, queries, k=10).collect())
+    assert [r["vec_id"] for r in once if r["query_id"] == 29] == list(range(28, 18, -1))
+    assert sorted(metric_search.top_matches(whole, often, k=10).collect()) == once
+    assert sorted(metric_search.top_matches(whole.unionByName(whole).unionByName(often), queries, k=10).collect()) == once
+
+
 def test_empty_vector_tables(vectors):
     _, table = vectors
     none = metric_search.whole_numbers(table.limit(0))
