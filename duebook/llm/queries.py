@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from duebook.llm import (
     fingerprints,
     language_id,
+    line_runs,
     metric_search,
     packing,
     page_text,
+    phrases,
     pieces,
     quality,
+    resampling,
     secret_ledger,
     toxicity,
     vector_links,
@@ -113,3 +116,20 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its number of characters."""
     found = page_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best, by counts over all documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it is among the tenth drawn by it."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of the text that stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = line_runs.drop_repeated_lines(docs, least_length=40, least_documents=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
