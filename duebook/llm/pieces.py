@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED = 150_000
-"""Words, parts and pairs of pieces that a worker keeps of each kind; they are learned again when forgotten."""
+REMEMBERED = 250_000
+"""Parts that a worker keeps, and half the words; they are learned again when forgotten."""
+PAIRS_REMEMBERED = 500_000
+"""Pairs of pieces that a worker keeps. They are fewer than the words: forgetting them costs the most."""
 ROWS_AT_ONCE = 500
 """Rows whose ids and decoded texts a worker holds before it hands them back."""
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
@@ -61,8 +63,13 @@ class PieceTokenizer:
         self._joined = {pair for p in self._ids for pair in zip(p, p[1:], strict=False)}
         self._by_word = not any(b == SPACE != a for a, b in self._joined)
         self._fits: dict[tuple[str, str], bool] = {}
+        #: By a piece and the longest one that starts behind it: the longest that may follow it, empty if none may.
+        self._next: dict[str, dict[str, str]] = {}
+        self._pairs = 0
         self._parts: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
+        self._longest_piece = max(map(len, self._ids), default=1)
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored neighbours, the leftmost first, until none is a piece."""
@@ -79,27 +86,43 @@ class PieceTokenizer:
 
     def _compatible(self, left: str, right: str) -> bool:
         """Whether two pieces stay as they are when merged again side by side; ``left`` is empty at the start."""
-        if len(self._fits) >= REMEMBERED:
-            self._fits.clear()
-        fit = self._fits[left, right] = self._merge(left + right) == [p for p in (left, right) if p]
+        fit = self._fits.get((left, right))
+        if fit is None:
+            if len(self._fits) >= PAIRS_REMEMBERED:
+                self._fits.clear()
+            fit = self._fits[left, right] = self._merge(left + right) == [p for p in (left, right) if p]
         return fit
 
+    def _following(self, left: str, piece: str) -> str:
+        """The longest piece that may follow ``left``: ``piece`` or one that it starts with; empty if there is none."""
+        longest = piece
+        while piece and not self._compatible(left, piece):
+            piece = self._shorter.get(piece, "")
+        if self._pairs >= PAIRS_REMEMBERED:
+            self._next.clear()
+            self._pairs = 0
+        self._pairs += 1
+        self._next.setdefault(left, {})[longest] = piece
+        return piece
+
     def _longest(self, text: str, at: int) -> str:
         """The longest piece that starts at a position, or the character there if none does."""
-        last, piece = next(self._automaton.iter_long(text, at), (at, ""))
-        return piece if last + 1 - len(piece) == at else text[at : at + 1]
+        near = text[at : at + self._longest_piece]
+        last, piece = next(self._automaton.iter_long(near), (0, ""))
+        return piece if last + 1 == len(piece) else near[:1]
 
     def _cut(self, text: str) -> list[str]:
         """The pieces of ``text``; a character outside the vocabulary is a piece of its own."""
-        fits, shorter = self._fits, self._shorter
+        known, shorter, nothing = self._next, self._shorter, {}
         failed, at, pieces, before = 0, 0, [], ""
         piece = self._longest(text, 0)
         while True:
+            after = known.get(before, nothing)
             while piece:
-                if not failed >> at + len(piece) & 1:
-                    fit = fits.get((before, piece))
-                    if fit or fit is None and self._compatible(before, piece):
-                        break
+                fit = after.get(piece)
+                piece = self._following(before, piece) if fit is None else fit
+                if not (failed and piece and failed >> at + len(piece) & 1):
+                    break
                 piece = shorter.get(piece)
             if piece:
                 pieces.append(piece)
@@ -128,6 +151,8 @@ class PieceTokenizer:
 
     def _word(self, word: str) -> bytes:
         """Packed ids of a new word; parts between which no merge can happen are cut one by one and remembered."""
+        if len(word) <= self._longest_piece and self._joined.issuperset(zip(word, word[1:], strict=False)):
+            return self._encode_part(word)
         gaps = [i for i, pair in enumerate(zip(word, word[1:], strict=False), 1) if pair not in self._joined]
         parts = [word[a:b] for a, b in zip([0, *gaps], [*gaps, len(word)], strict=True)]
         return b"".join([self._parts.get(part) or self._part(part) for part in parts])
@@ -145,11 +170,12 @@ class PieceTokenizer:
         head, *words = text.split(SPACE)
         if "" in words:
             words = self._with_runs(words)
-        known = self._words
-        if len(known) >= REMEMBERED:
-            known.clear()
+        if len(self._words) >= REMEMBERED:
+            # Words in use move on to the new half; the others are forgotten with the old one.
+            self._words, self._older_words = {}, self._words
+        known, older = self._words, self._older_words
         for word in set(words).difference(known):
-            known[word] = self._word(SPACE + word)
+            known[word] = older.get(word) or self._word(SPACE + word)
         return np.frombuffer((self._word(head) if head else b"") + b"".join(map(known.__getitem__, words)), dtype="<i4")
 
     @staticmethod
