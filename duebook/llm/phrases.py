@@ -38,7 +38,8 @@ HASHES_AT_ONCE = 1 << 22
 """Hashes that a worker collects before it sums them up and hands them on."""
 PARTITION_MASS = 1 << 22
 """Occurrences that a hash partition should get; their number divided by the threshold bounds its counters."""
-PHRASES_AT_ONCE = 200_000
+PHRASES_AT_ONCE = 400_000
+"""Different phrases that a worker counts before it hands them on."""
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Characters that end a piece become line breaks and tabs become spaces.
@@ -161,14 +162,14 @@ def _buffers(batches: Iterator[pd.DataFrame]) -> Iterator[_Buffer]:
 
 
 class Summary:
-    """A mergeable Misra-Gries summary of 64-bit keys: no count is too low by more than ``error``.
+    """A mergeable Misra-Gries summary of whole-number keys: no count is too low by more than ``error``.
 
     ``error`` never exceeds the number of occurrences divided by ``capacity`` + 1.
     """
 
     def __init__(self, capacity: int):
         self.capacity, self.error = capacity, 0
-        self.keys, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.keys, self.counts = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
         self._new: list[tuple[np.ndarray, np.ndarray]] = []
         self._size = 0
 
@@ -199,18 +200,21 @@ class Summary:
 def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.ndarray | None, partitions: int) -> np.ndarray:
     """The bit map ``earlier`` with the hashes of all phrases of ``sizes`` that occur ``least`` times or more.
 
-    A task sums up what it reads and sends one row per hash partition. A
-    partition is a range of hashes, so it owns a stretch of the bit map, and
-    all stretches together never exceed the map's fixed size.
+    A task sums up what it reads and sends one row per hash partition, with
+    32 bits of each hash. A partition is a range of hashes, so it owns a
+    stretch of the bit map, and all stretches together never exceed the map's
+    fixed size.
     """
     width = (1 << FILTER_BITS) // partitions
+    own_bits = partitions.bit_length() - 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, size = [], 0
 
         def summed() -> pd.DataFrame:
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            bounds = np.searchsorted(keys, np.arange(partitions, dtype=np.uint64) * np.uint64((1 << 64) // partitions))
+            keys, counts = np.unique(np.concatenate(found) >> np.uint64(32 - own_bits), return_counts=True)
+            bounds = np.searchsorted(keys, np.arange(partitions, dtype=np.uint64) << np.uint64(32))
+            keys = keys.astype(np.uint32)
             rows = [
                 (p, keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), int(counts[a:b].sum()))
                 for p, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(keys)], strict=True))
@@ -235,7 +239,7 @@ def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.n
             summary.settle()
             frequent = summary.keys[summary.counts + summary.error >= least]
             bits = np.zeros(width, dtype=np.uint8)
-            bits[(frequent >> np.uint64(64 - FILTER_BITS)) % np.uint64(width)] = 1
+            bits[frequent >> np.uint32(32 + own_bits - FILTER_BITS)] = 1
             return pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
         for batch in batches:
@@ -244,7 +248,7 @@ def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.n
                     if part is not None:
                         yield stretch()
                     part, summary = row.part, Summary(row.total // least + 1)
-                summary.add(np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int32).astype(np.int64))
+                summary.add(np.frombuffer(row.keys, np.uint32), np.frombuffer(row.counts, np.int32).astype(np.int64))
         if part is not None:
             yield stretch()
 
@@ -257,45 +261,95 @@ def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.n
     return bits
 
 
-def _exact_counts(texts: DataFrame, survivors: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, n), summed per task: the surviving phrases, and all words of a language as the phrase ''."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: Counter = Counter()
-
-        def rows() -> pd.DataFrame:
-            table = pd.DataFrame([(lang, phrase, n) for (lang, phrase), n in totals.items()], columns=["lang", "phrase", "n"])
-            totals.clear()
-            return table
+class _Tally:
+    """Exact counts of the phrases that a task has met; each phrase is spelled out once."""
+
+    def __init__(self):
+        self.hashes, self.checks = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
+        self.counts, self.number = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.spelled: list[tuple[str, str]] = []
+
+    def add(self, buffer: _Buffer, survivors: np.ndarray, longest: int) -> None:
+        """Counts the surviving phrases of a buffer. Phrases are the same only if two independent hashes agree."""
+        checks, found = buffer.words(_BASES[1]), []
+        for size, at, hashes in buffer.phrases(survivors, longest, range(1, longest + 1)):
+            good = _survives(survivors, hashes)
+            at, hashes = at[good], hashes[good]
+            check = checks[at]
+            for k in range(1, size):
+                check = _mixed(check * np.uint64(_BASES[0]) + checks[at + k])
+            found.append((hashes, check, at, at + size - 1))
+        hashes, check, first, last = map(np.concatenate, zip(*found, strict=True))
+        if not len(hashes):
+            return
+        order = np.argsort(hashes)
+        hashes, check = hashes[order], check[order]
+        new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (check[1:] != check[:-1])))
+        start = np.flatnonzero(new)
+        times, hashes, check = np.diff(start, append=len(order)), hashes[start], check[start]
+        first, last = first[order[start]], last[order[start]]
+
+        known = np.searchsorted(self.hashes, hashes)
+        met = known < len(self.hashes)
+        met[met] = (self.hashes[known[met]] == hashes[met]) & (self.checks[known[met]] == check[met])
+        np.add.at(self.counts, known[met], times[met])
+        new = ~met
+        number = np.arange(len(self.spelled), len(self.spelled) + int(new.sum()))
+        places = zip(buffer.starts[first[new]].tolist(), buffer.ends[last[new]].tolist(), buffer.text[first[new]].tolist(), strict=True)
+        self.spelled += [(buffer.langs[text], b" ".join(buffer.data[a:b].split()).decode()) for a, b, text in places]
+        merged = [np.concatenate(pair) for pair in (
+            (self.hashes, hashes[new]), (self.checks, check[new]), (self.counts, times[new]), (self.number, number))]
+        order = np.argsort(merged[0], kind="stable")
+        self.hashes, self.checks, self.counts, self.number = [column[order] for column in merged]
+
+    def rows(self, partitions: int) -> pd.DataFrame:
+        """The counts by hash partition and language, phrases joined by line breaks, which they cannot hold."""
+        shares: dict[tuple[int, str], tuple[list[str], list[int]]] = {}
+        parts = (self.hashes >> np.uint64(65 - partitions.bit_length())).tolist()
+        for part, number, n in zip(parts, self.number.tolist(), self.counts.tolist(), strict=True):
+            lang, phrase = self.spelled[number]
+            phrases, counts = shares.setdefault((part, lang), ([], []))
+            phrases.append(phrase)
+            counts.append(n)
+        table = [(p, lang, "\n".join(phrases), np.array(n).tobytes()) for (p, lang), (phrases, n) in shares.items()]
+        return pd.DataFrame(table, columns=["part", "lang", "phrases", "counts"])
+
+
+def _exact_counts(texts: DataFrame, survivors: np.ndarray, least: int, longest: int, partitions: int) -> DataFrame:
+    """(lang, phrase, n) of all phrases that occur ``least`` times, and all words of a language as the phrase ''."""
 
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tally, words = _Tally(), Counter()
         for buffer in _buffers(batches):
             for lang, n in zip(buffer.langs, buffer.fresh_words().tolist(), strict=True):
-                totals[lang, ""] += n
-            checks = buffer.words(_BASES[1])
-            for size, at, hashes in buffer.phrases(survivors, longest, range(1, longest + 1)):
-                good = _survives(survivors, hashes)
-                at, hashes = at[good], hashes[good]
-                if not len(at):
-                    continue
-                check = checks[at]
-                for k in range(1, size):
-                    check = _mixed(check * np.uint64(_BASES[0]) + checks[at + k])
-                order = np.argsort(hashes, kind="stable")
-                at, hashes, check = at[order], hashes[order], check[order]
-                # Neighbours are the same phrase only if two independent hashes agree.
-                new = (hashes[1:] != hashes[:-1]) | (check[1:] != check[:-1])
-                first = np.flatnonzero(np.concatenate(([True], new)))
-                times = np.diff(first, append=len(at)).tolist()
-                begin, end = buffer.starts[at[first]].tolist(), buffer.ends[at[first] + size - 1].tolist()
-                for a, b, text, n in zip(begin, end, buffer.text[at[first]].tolist(), times, strict=True):
-                    phrase = buffer.data[a:b]
-                    totals[buffer.langs[text], (phrase if size == 1 else b" ".join(phrase.split())).decode()] += n
-            if len(totals) >= PHRASES_AT_ONCE:
-                yield rows()
-        if totals:
-            yield rows()
-
-    return texts.mapInPandas(count, "lang string, phrase string, n long")
+                words[lang] += n
+            tally.add(buffer, survivors, longest)
+            if len(tally.spelled) >= PHRASES_AT_ONCE:
+                yield tally.rows(partitions)
+                tally = _Tally()
+        yield tally.rows(partitions)
+        sums = [(0, lang, "", np.array([n]).tobytes()) for lang, n in words.items()]
+        yield pd.DataFrame(sums, columns=["part", "lang", "phrases", "counts"])
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, totals = None, Counter()
+
+        def frequent() -> pd.DataFrame:
+            rows = [(lang, phrase, n) for (lang, phrase), n in totals.items() if n >= least or not phrase]
+            totals.clear()
+            return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                if row.part != part:
+                    yield frequent()
+                    part = row.part
+                for phrase, n in zip(row.phrases.split("\n"), np.frombuffer(row.counts, np.int64).tolist(), strict=True):
+                    totals[row.lang, phrase] += n
+        yield frequent()
+
+    dealt = texts.mapInPandas(deal, "part int, lang string, phrases string, counts binary")
+    return dealt.repartition("part").sortWithinPartitions("part").mapInPandas(total, "lang string, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
@@ -316,8 +370,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> Dat
     survivors = _surviving(texts, least, [2], survivors, partitions)
     if longest > 2:
         survivors = _surviving(texts, least, range(3, longest + 1), survivors, partitions)
-    counted = _exact_counts(texts, survivors, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    return _exact_counts(texts, survivors, least, longest, partitions)
 
 
 def _within(words: str, least: int, most: str) -> str:
