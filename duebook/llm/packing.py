@@ -12,8 +12,9 @@ different lengths and not on the number of documents.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+import re
+from collections.abc import Iterator, Mapping
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,34 +28,69 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, tas
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a rank file's content, kept for later tasks of the same worker.
+#: The splitting pattern gives up on very long runs of white space, so these are split off first.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class ByteTokenizer:
+    """A byte-level BPE tokenizer from a rank file's content, which has a token in base 64 and its id on each line.
 
-    Each line holds a token in base 64 and its id. The names of special tokens in a text are ordinary text.
+    ``special`` gives the ids of names such as an end mark that a text may
+    hold; without it they are ordinary text.
     """
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
+
+    def __init__(self, ranks: bytes, special: Mapping[str, int] | None = None):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self._tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=self._tokens, special_tokens=dict(special or {}))
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """Merges a whole text as if it were one word."""
+        return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=self._tokens, special_tokens={})
+
+    def _plain(self, text: str) -> list[int]:
+        return self._encoding.encode(text, allowed_special="all", disallowed_special=())
+
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of a whole text of any length."""
+        text, ids, done = text or "", [], 0
+        for gap in LONG_GAP.finditer(text):
+            # The last space of a gap belongs to what follows it.
+            end = gap.end() if gap.end() == len(text) else gap.end() - 1
+            ids += self._plain(text[done : gap.start()])
+            ids += self._unsplit.encode_ordinary(text[gap.start() : end])
+            done = end
+        return ids + self._plain(text[done:]) if done else self._plain(text)
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> ByteTokenizer:
+    """The tokenizer, kept for later tasks of the same worker."""
+    return ByteTokenizer(ranks, dict(special))
 
 
-def cut_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0, special: Mapping[str, int] | None = None
+) -> DataFrame:
     """Pieces of at most ``window`` tokens, in which each id of each document lies exactly once.
 
     ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers and
     ``start`` counts its document's ids before it. ``task`` and ``nth`` number
     the pieces of one length within the task that cut them. A null or empty
-    text is the end id alone.
+    text is the end id alone. Names in ``special`` get their ids where a text
+    holds them.
     """
+    names = tuple((special or {}).items())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task, met = load_tokenizer(ranks), TaskContext.get().partitionId(), {}
+        tokenizer, task, met = load_tokenizer(ranks, names), TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][at : at + 500], batch["text"][at : at + 500], strict=True):
-                    ids = np.array(tokenizer.encode_ordinary(text or ""), dtype="<u4").tobytes() + end
+                    ids = np.array(tokenizer.encode(text), dtype="<u4").tobytes() + end
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         length = min(window, total - start)

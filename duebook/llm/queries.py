@@ -63,7 +63,8 @@ def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -
 def packed_documents(spark: SparkSession, folder: str, window: int = 1024) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_table(spark, folder, "documents")
-    cut = packing.cut_documents(docs, tokenizer_content("byte_bpe_50k.tiktoken"), window)
+    special = {"<|endoftext|>": 50256}
+    cut = packing.cut_documents(docs, tokenizer_content("byte_bpe_50k.tiktoken"), window, special=special)
     cut = written(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "packing")
     packed = packing.pack_pieces(cut, window)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

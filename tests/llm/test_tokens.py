@@ -80,12 +80,29 @@ def test_packed_ids_are_each_documents_own(spark):
     assert sum(r["length"] for r in packed) / len(sequences) / window > 0.97
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    want = defaultdict(int)
+    want = defaultdict(list)
     for i, t in [(i % 11, t) for i, t in enumerate(TEXTS * 3)] + [(None, "no id")]:
-        want[i, *tokenizer.encode(t or "", add_special_tokens=False).ids, 0] += 1
-    starts = {(d, *ids[:2]) for (d, _), own in documents.items() for s, ids in own if s == 0}
-    assert starts == {key[:3] for key in want}
-    assert sum(r["length"] for r in packed) == sum((len(key) - 1) * n for key, n in want.items())
+        ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
+        want[i, len(ids)] += [(start, ids[start : start + window]) for start in range(0, len(ids), window)]
+    assert {key: sorted(own) for key, own in documents.items()} == {key: sorted(own) for key, own in want.items()}
+
+
+@pytest.mark.parametrize("special", [{}, {"<|endoftext|>": 50256}])
+def test_byte_ids_equal_the_library(special):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = not special
+    own = packing.ByteTokenizer(tokenizer_content("byte_bpe_50k.tiktoken"), special)
+    gaps = [a + gap + b for gap in (" " * 30_000, "\n" * 10_001, " \n\u2003" * 8000) for a in ("", "word") for b in ("", "word", "\x1c", "<|endoftext|>")]
+    for text in [*TEXTS, *gaps, "x<|endoftext|>y <|endoftext|>"]:
+        assert own.encode(text) == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_a_million_spaces_can_be_packed():
+    own = packing.ByteTokenizer(tokenizer_content("byte_bpe_50k.tiktoken"))
+    ids = own.encode("a" + " " * 1_000_000 + "b")
+    assert own._encoding.decode(ids) == "a" + " " * 1_000_000 + "b"
 
 
 def test_nothing_to_pack(spark):
