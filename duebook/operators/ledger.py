@@ -3,9 +3,10 @@
 Plan shape. The registry is reduced to one row per ``debtor_id`` (with the
 number of registry rows behind it) by a hash aggregate with map-side partial
 aggregation, then left-joined to the ledger on ``debtor_id``. The join
-therefore never multiplies rows, and the guard against duplicated matched
-ids is a ``raise_error`` filter on the joined rows that no later filter can
-pass: it fails the query in the same pass instead of needing a separate job. Both sides are large and
+therefore never multiplies rows. The guard against duplicated matched ids is
+a scalar subquery over the repeated registry ids. It is the same for every
+row, so filters and column pruning pass it freely, and a report that needs no
+flag needs no join. Both sides are large and
 grow together, so no broadcast is forced; adaptive execution turns the join
 into a broadcast at run time only when the reduced registry is measured
 small, and splits a debtor that holds a huge share of the ledger (skew
@@ -105,34 +106,48 @@ def registry_join_guard(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def guarded_registry_join(master: DataFrame, registry: DataFrame, fill_missing_flags: bool = False) -> DataFrame:
-    """Left join to the per-id registry; fails the query on a duplicated match.
+def _duplicate_error(debtor_id: Column, billing_month: Column, rows: Column) -> Column:
+    parts = ("ledger debtor_id ", debtor_id, " (billing month ", billing_month, ") matches ", rows)
+    texts = [F.lit(p) if isinstance(p, str) else F.coalesce(p.cast("string"), F.lit("NA")) for p in parts]
+    return F.raise_error(F.concat(*texts, F.lit(" risk registry rows; the join would duplicate ledger rows")))
+
+
+def _no_duplicate_match(master: DataFrame, registry: DataFrame) -> Column:
+    """True for the whole query, which fails instead if a ledger id matches several registry rows.
+
+    Only the ledger's ids and months are read, and only for ids that the
+    registry repeats.
+    """
+    repeated = registry.groupBy("debtor_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    met = master.select("debtor_id", "billing_month").join(repeated, "debtor_id")
+    first = met.agg(F.min(F.struct("debtor_id", "billing_month", "rows")).alias("m"))
+    error = _duplicate_error(F.col("m.debtor_id"), F.col("m.billing_month"), F.col("m.rows"))
+    return first.select(F.when(F.col("m").isNotNull(), error).otherwise(F.lit(True))).scalar()
+
+
+def guarded_registry_join(
+    master: DataFrame, registry: DataFrame, fill_missing_flags: bool = False, debtors: DataFrame | None = None
+) -> DataFrame:
+    """Left join to the per-id registry; fails the query on a duplicated match, whatever a report keeps of it.
 
     ``registry`` is the raw registry or the output of ``registry_by_debtor``
-    (which a long-running job can persist once and reuse).
+    (which a long-running job can persist once and reuse). With the latter,
+    and on streams, each joined row is checked instead: a small batch is
+    then read once, and later filters stay above the check. ``debtors``
+    limits the rows to its ``debtor_id`` values before they are joined; the
+    check still covers the whole ledger.
     """
+    by_row = master.isStreaming or _REGISTRY_ROWS in registry.columns
     by_id = registry if _REGISTRY_ROWS in registry.columns else registry_by_debtor(registry)
-    joined = master.join(by_id, on="debtor_id", how="left")
-    # Every joined row must be seen by the check, whatever a report keeps
-    # afterwards. The optimizer moves later filters below a deterministic
-    # check; the partition id makes this one non-deterministic, so they stay
-    # above it, and neither is the check moved below the join, where it would fire for
-    # repeated ids the ledger never holds.
-    check = F.when(
-        F.col(_REGISTRY_ROWS) > 1,
-        F.raise_error(
-            F.concat(
-                F.lit("ledger debtor_id "),
-                F.col("debtor_id").cast("string"),
-                F.lit(" (billing month "),
-                F.coalesce(master["billing_month"].cast("string"), F.lit("NA")),
-                F.lit(") matches "),
-                F.col(_REGISTRY_ROWS).cast("string"),
-                F.lit(" risk registry rows; the join would duplicate ledger rows"),
-            )
-        ),
-    ).otherwise(F.spark_partition_id() >= 0)
-    joined = joined.where(check).drop(_REGISTRY_ROWS)
+    kept = master if debtors is None else master.join(debtors.select("debtor_id"), "debtor_id", "left_semi")
+    joined = kept.join(by_id, on="debtor_id", how="left")
+    if by_row:
+        # The partition id makes the check non-deterministic, so the optimizer moves nothing past it.
+        error = _duplicate_error(F.col("debtor_id"), kept["billing_month"], F.col(_REGISTRY_ROWS))
+        joined = joined.where(F.when(F.col(_REGISTRY_ROWS) > 1, error).otherwise(F.spark_partition_id() >= 0))
+    else:
+        joined = joined.where(_no_duplicate_match(master, registry))
+    joined = joined.drop(_REGISTRY_ROWS)
     if fill_missing_flags:
         joined = joined.withColumns(
             {c: F.coalesce(F.col(c), F.lit(False)) for c in ("is_blacklisted", "has_external_debts")}
@@ -196,6 +211,7 @@ def unified_ledger(
     as_of: dt.date | str | None = None,
     fill_missing_flags: bool = False,
     keep=(),
+    debtors: DataFrame | None = None,
 ) -> DataFrame:
     """The unified risk ledger: one row per master-ledger row, 13 columns.
 
@@ -206,10 +222,11 @@ def unified_ledger(
     ``critical_alert`` and ``risk_tier``. An owing debtor absent from the
     registry gets null flags, a null alert and the ``Watch`` tier unless
     ``fill_missing_flags`` reads missing flags as false. ``keep`` names
-    extra input columns (such as ``received_at``) to carry to the end.
+    extra input columns (such as ``received_at``) to carry to the end, and
+    ``debtors`` the only ids wanted, if not all.
     """
     converted = convert_currency(master, rate)
-    joined = guarded_registry_join(converted, registry, fill_missing_flags)
+    joined = guarded_registry_join(converted, registry, fill_missing_flags, debtors)
     return derive_risk(joined, rate, as_of, keep)
 
 

@@ -30,10 +30,12 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.sources.workspace import checkpoint_root
+from duebook.functions.running import bucket_of
+from duebook.sources.workspace import checkpoint_root, current_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -75,16 +77,16 @@ class RepaymentModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.linear_predictor()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the coefficient table (overwrites)."""
+        """Make this the current model at ``path``, a table of coefficients."""
         rows = [(0, INTERCEPT, float(self.intercept))] + [
             (i + 1, f, None if b is None else float(b)) for i, (f, b) in enumerate(zip(self.features, self.coefficients))
         ]
         df = spark.createDataFrame(rows, "position int, term string, estimate double")
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        replace_table(df.coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RepaymentModel:
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["position"])
+        rows = sorted(current_table(spark, path).collect(), key=lambda r: r["position"])
         intercept = rows[0]["estimate"]
         return cls(
             tuple(r["term"] for r in rows[1:]),
@@ -206,6 +208,94 @@ def fit_repayment_model(
     return FitResult(model, used, dropped, std_errors, null_dev, residual_dev, converged)
 
 
+@dataclass(frozen=True)
+class GroupFit:
+    """A group's model, or None where its complete rows hold fewer than two outcomes."""
+
+    model: RepaymentModel | None
+    rows_used: int
+    rows_dropped: int
+
+
+def fit_by_group(
+    rows: DataFrame,
+    group: str,
+    features: Sequence[str],
+    label: str = LABEL,
+    max_iter: int = 50,
+    tol: float = 1e-9,
+) -> dict[object, GroupFit]:
+    """The same fit as ``fit_repayment_model`` for each value of ``group``, all groups in one pass per iteration.
+
+    Meant for a handful of groups (sources, years): their coefficients go
+    into the query as constants. Each iteration adds up, per group, the
+    gradient and the curvature of the likelihood over standardised features;
+    solving for the next step takes a matrix of a few rows. A feature that is
+    constant in a group gets no estimate there.
+    """
+    complete, k = _complete(features, label), len(features)
+    x = [F.when(complete, F.col(f).cast("double")) for f in features]
+    stats = rows.groupBy(group).agg(
+        F.count_if(complete).alias("used"), F.count_if(~complete).alias("dropped"),
+        F.count_distinct(F.when(complete, F.col(label))).alias("labels"),
+        *[f(c).alias(f"{name}_{i}") for i, c in enumerate(x) for name, f in (("mean", F.avg), ("sd", F.stddev_pop), ("low", F.min), ("high", F.max))],
+    ).collect()
+    fits = {r[group]: GroupFit(None, r["used"], r["dropped"]) for r in stats}
+    fitted = {r[group]: r for r in stats if r["labels"] == 2}
+    if not fitted:
+        return fits
+
+    def by_group(value) -> Column:
+        """A number that depends on the row's group."""
+        chain = F.lit(0.0)
+        for key in fitted:
+            chain = F.when(F.col(group) == F.lit(key), F.lit(float(value(key)))).otherwise(chain)
+        return chain
+
+    used = {key: [i for i in range(k) if r[f"low_{i}"] != r[f"high_{i}"]] for key, r in fitted.items()}
+    scaled = [
+        (c - by_group(lambda g, i=i: fitted[g][f"mean_{i}"])) * by_group(lambda g, i=i: 1 / fitted[g][f"sd_{i}"] if i in used[g] else 0.0)
+        for i, c in enumerate(x)
+    ]
+    train = rows.where(complete & F.col(group).isin(*fitted)).select(
+        group, F.col(label).cast("double").alias("_y"), F.lit(1.0).alias("_z0"), *[z.alias(f"_z{i + 1}") for i, z in enumerate(scaled)]
+    )
+    train = train.persist()
+    pairs = [(i, j) for i in range(k + 1) for j in range(i, k + 1)]
+    beta = {key: np.zeros(k + 1) for key in fitted}
+    moving = set(fitted)
+    try:
+        for _ in range(max_iter):
+            eta = sum((by_group(lambda g, i=i: beta[g][i]) * F.col(f"_z{i}") for i in range(1, k + 1)), by_group(lambda g: beta[g][0]))
+            p = 1 / (1 + F.exp(-eta))
+            step = train.withColumn("_p", p).groupBy(group).agg(
+                *[F.sum((F.col("_y") - F.col("_p")) * F.col(f"_z{i}")).alias(f"g{i}") for i in range(k + 1)],
+                *[F.sum(F.col("_p") * (1 - F.col("_p")) * F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"h{i}_{j}") for i, j in pairs],
+            )
+            for r in step.collect():
+                key = r[group]
+                if key not in moving:
+                    continue
+                terms = [0, *[i + 1 for i in used[key]]]
+                curvature = np.array([[r[f"h{min(i, j)}_{max(i, j)}"] for j in terms] for i in terms])
+                change = np.linalg.lstsq(curvature, np.array([r[f"g{i}"] for i in terms]), rcond=None)[0]
+                beta[key][terms] += change
+                if np.abs(change).max() <= tol * max(1.0, np.abs(beta[key]).max()):
+                    moving.discard(key)
+            if not moving:
+                break
+    finally:
+        train.unpersist()
+    if moving:
+        warnings.warn(f"repayment fit did not converge in {max_iter} iterations for {sorted(map(str, moving))}", stacklevel=2)
+    for key, r in fitted.items():
+        slopes = {i: float(beta[key][i + 1] / r[f"sd_{i}"]) for i in used[key]}
+        intercept = float(beta[key][0]) - sum(b * r[f"mean_{i}"] for i, b in slopes.items())
+        model = RepaymentModel(tuple(features), intercept, tuple(slopes.get(i) for i in range(k)))
+        fits[key] = GroupFit(model, r["used"], r["dropped"])
+    return fits
+
+
 def coefficient_table(spark: SparkSession, fit: FitResult) -> DataFrame:
     """term, estimate, rows_used, rows_dropped (intercept first)."""
     rows = [(t, e, fit.rows_used, fit.rows_dropped) for t, e in fit.model.estimates().items()]
@@ -281,24 +371,6 @@ def _share_won(wins: Column) -> Column:
     return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), wins / pairs)
 
 
-def _bucket_of(score: Column, edges: Column, n_edges: int) -> Column:
-    """Number of edges strictly below ``score`` (edges sorted), by binary lifting."""
-    steps = []
-    s = 1
-    while s <= n_edges:
-        steps.append(s)
-        s *= 2
-    steps.reverse()
-    step_arr = F.array(*[F.lit(x) for x in steps])
-    return F.aggregate(
-        step_arr,
-        F.lit(0),
-        lambda acc, st: F.when(
-            (acc + st <= F.size(edges)) & (F.element_at(edges, acc + st) < score), acc + st
-        ).otherwise(acc),
-    )
-
-
 def _class_edges(rows: DataFrame, score: str, label: str, scope: Column, n_bins: int, accuracy: int = 10000) -> DataFrame:
     """Per scope, bin edges of which half are quantiles of the positives' scores and half of the negatives'."""
     probs = [i / (n_bins // 2) for i in range(1, n_bins // 2)]
@@ -396,7 +468,7 @@ def binned_auc_by_scope(
     per_bin = (
         _scored_counts(rows, score, label, scope_col)
         .join(F.broadcast(edges), "scope")
-        .withColumn("_bin", _bucket_of(F.col("_s"), F.col("_edges"), n_bins))
+        .withColumn("_bin", bucket_of(F.col("_s"), F.col("_edges"), n_bins))
         .groupBy("scope", "_bin")
         .agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     )
@@ -485,28 +557,31 @@ def classification_counts(
     )
 
 
-def fit_and_rate(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> tuple[DataFrame, RepaymentModel | None]:
-    """Fit on ``rows`` and rate the fit on them: (term, estimate, rows_used, rows_dropped, auc), and the model.
+def fit_and_rate(
+    rows: DataFrame, group: str, features: dict[str, Sequence[str]], label: str = LABEL
+) -> tuple[DataFrame, dict[str, RepaymentModel | None]]:
+    """Fit each group on its own features and rate the fit on the group's complete rows.
 
-    Where the complete rows hold fewer than two label values there is
+    Returns (group, term, estimate, rows_used, rows_dropped, auc) and the
+    models. Where the complete rows hold fewer than two outcomes there is
     nothing to tell apart: every estimate and the AUC are null, the model None.
     """
-    spark = rows.sparkSession
-    complete = _complete(features, label)
-    seen = rows.agg(
-        F.count_if(complete).alias("used"),
-        F.count_if(~complete).alias("dropped"),
-        F.count_distinct(F.when(complete, F.col(label))).alias("labels"),
-    ).first()
-    if seen["labels"] < 2:
-        model, share = None, None
-        estimates = dict.fromkeys([INTERCEPT, *features])
-    else:
-        model = fit_repayment_model(rows, features, label).model
-        share = auc(predict_probability(rows.where(complete), model), label=label).first()["auc"]
-        estimates = model.estimates()
-    table = spark.createDataFrame(
-        [(term, estimate, seen["used"], seen["dropped"], share) for term, estimate in estimates.items()],
-        "term string, estimate double, rows_used long, rows_dropped long, auc double",
-    )
-    return table, model
+    every = sorted({f for own in features.values() for f in own})
+    # A feature that is not the group's own is made constant, so it neither drops rows nor gets an estimate.
+    own = {f: F.col(group).isin(*[g for g, names in features.items() if f in names]) for f in every}
+    rows = rows.select(group, label, *[F.when(own[f], F.col(f).cast("double")).otherwise(0.0).alias(f) for f in every])
+    fits = fit_by_group(rows, group, every, label)
+    chance = F.lit(None).cast("double")
+    for key, fit in fits.items():
+        if fit.model is not None:
+            chance = F.when(F.col(group) == key, fit.model.probability()).otherwise(chance)
+    scored = rows.where(_complete(every, label)).withColumn(PROBABILITY, chance)
+    shares = {r["scope"]: r["auc"] for r in auc_by_scope(scored, label=label, scope_col=group, include_all=False).collect()}
+    table, models = [], {}
+    for key, names in features.items():
+        fit = fits.get(key, GroupFit(None, 0, 0))
+        estimates = fit.model.estimates() if fit.model else {}
+        models[key] = RepaymentModel.of(estimates[INTERCEPT], **{f: estimates[f] for f in names}) if fit.model else None
+        table += [(key, term, estimates.get(term), fit.rows_used, fit.rows_dropped, shares.get(key)) for term in (INTERCEPT, *names)]
+    schema = f"{group} string, term string, estimate double, rows_used long, rows_dropped long, auc double"
+    return rows.sparkSession.createDataFrame(table, schema), models

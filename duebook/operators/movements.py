@@ -94,3 +94,43 @@ def invoice_payment_history(invoices: DataFrame) -> DataFrame:
         .select("invoice_id", "cust_num", prior_due.alias("prior_due"), prior_late.alias("prior_late"))
         .withColumn("late_share", F.try_divide(F.col("prior_late").cast("double"), F.col("prior_due").cast("double")))
     )
+
+
+def month_end_book(ledger: DataFrame) -> DataFrame:
+    """Accounts and money owed as known at the end of each month, from the first month with a record to the last.
+
+    An account's state is its newest record received by then. Only changes
+    are added up: what an account's last record of a month adds to the book,
+    less what its state before had added. Later records therefore never
+    change an earlier month, and an account has at most one row per month.
+    """
+    balance = F.col("original_debt") - F.col("amount_paid")
+    states = (
+        ledger.withColumn("month", F.trunc(utc_day("received_at"), "month"))
+        .groupBy("debtor_id", "month")
+        .agg(F.max_by(F.struct(balance.alias("balance")), "received_at")["balance"].alias("balance"))
+    )
+    figures = {
+        "n_accounts": F.lit(1).cast("long"),
+        "n_owing": F.when(F.col("balance") > 0, 1).otherwise(0).cast("long"),
+        "total_owed": F.when(F.col("balance") > 0, F.col("balance")).otherwise(0),
+        "total_overpaid": F.when(F.col("balance") < 0, -F.col("balance")).otherwise(0),
+    }
+    before = Window.partitionBy("debtor_id").orderBy("month")
+    held = states.select("debtor_id", "month", *[figure.alias(name) for name, figure in figures.items()])
+    changes = held.select("month", *[(F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in figures])
+    monthly = changes.groupBy("month").agg(*[F.sum(c).alias(c) for c in figures])
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    # One row per calendar month.
+    book = months.join(monthly, "month", "left")
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in figures}
+    return book.select(
+        "month",
+        totals["n_accounts"].cast("long").alias("n_accounts"),
+        F.coalesce("n_accounts", F.lit(0)).cast("long").alias("n_new"),
+        totals["n_owing"].cast("long").alias("n_owing"),
+        totals["total_owed"].cast("decimal(28,2)").alias("total_owed"),
+        totals["total_overpaid"].cast("decimal(28,2)").alias("total_overpaid"),
+    )

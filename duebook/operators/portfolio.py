@@ -10,13 +10,14 @@ feeds them the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import (
     bool_text,
-    count_true,
-    mean_money,
+    cents_sum,
+    from_cents,
+    half_up_ratio,
     money_sum,
     money_text,
     scalar_columns,
@@ -27,11 +28,48 @@ from duebook.schemas import MONEY_SUM
 LEDGER_VIEW = "ledger"
 
 
+CUBE_KEYS = ("billing_month", "risk_tier", "critical_alert", "is_blacklisted", "has_external_debts")
+
+
+def portfolio_cube(ledger: DataFrame) -> DataFrame:
+    """The ledger summed up by month, tier, alert and flags: what the reports marked "ledger or cube" need of it.
+
+    One row per combination that occurs, null being a value of its own, with
+    rows, rows with a balance, total balance and total net profit. Its size
+    follows the number of months, not of accounts.
+    """
+    return ledger.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("remaining_balance").alias("n_with_balance"),
+        money_sum("remaining_balance").alias("total_balance"),
+        money_sum("net_profit").alias("total_net_profit"),
+    )
+
+
+def _weighed(ledger: DataFrame) -> DataFrame:
+    """A cube as it is; a ledger's rows with the cube's figures for one row each."""
+    if "n_with_balance" in ledger.columns:
+        return ledger
+    figures = {"n": F.lit(1)}
+    if "remaining_balance" in ledger.columns:
+        figures["n_with_balance"] = F.col("remaining_balance").isNotNull().cast("int")
+        figures["total_balance"] = F.col("remaining_balance")
+    if "net_profit" in ledger.columns:
+        figures["total_net_profit"] = F.col("net_profit")
+    return ledger.withColumns(figures)
+
+
+def _rows(condition: Column | None = None) -> Column:
+    """Number of ledger rows, or of those for which a condition is true."""
+    n = F.col("n") if condition is None else F.when(condition, F.col("n"))
+    return F.coalesce(F.sum(n), F.lit(0)).cast("long")
+
+
 def monthly_pnl(ledger: DataFrame) -> DataFrame:
-    """Net profit per billing month as stored (no truncation), Profit or Loss."""
+    """Net profit per billing month as stored (no truncation), Profit or Loss. Ledger or cube."""
     return (
-        ledger.groupBy("billing_month")
-        .agg(money_sum("net_profit").alias("total_net_profit"))
+        _weighed(ledger).groupBy("billing_month")
+        .agg(money_sum("total_net_profit").alias("total_net_profit"))
         .withColumn(
             "result", F.when(F.col("total_net_profit") >= 0, F.lit("Profit")).otherwise(F.lit("Loss"))
         )
@@ -109,44 +147,40 @@ def risk_matrix(ledger: DataFrame, cell_days: int | None = None, cell_balance: i
 
 
 def portfolio_kpis(ledger: DataFrame) -> DataFrame:
-    """Accounts, alerts, total outstanding and total net profit; one row."""
-    return ledger.agg(
-        F.count(F.lit(1)).alias("accounts"),
-        count_true("critical_alert").cast("long").alias("alerts"),
-        money_sum("remaining_balance").alias("total_outstanding"),
-        money_sum("net_profit").alias("total_net_profit"),
+    """Accounts, alerts, total outstanding and total net profit; one row. Ledger or cube."""
+    return _weighed(ledger).agg(
+        _rows().alias("accounts"),
+        _rows(F.col("critical_alert")).alias("alerts"),
+        money_sum("total_balance").alias("total_outstanding"),
+        money_sum("total_net_profit").alias("total_net_profit"),
     )
 
 
 def tier_breakdown(ledger: DataFrame) -> DataFrame:
-    """Rows per risk tier that occurs."""
-    return ledger.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("n"))
+    """Rows per risk tier that occurs. Ledger or cube."""
+    return _weighed(ledger).groupBy("risk_tier").agg(_rows().alias("n"))
 
 
 def quick_insights(ledger: DataFrame) -> DataFrame:
-    """Alert and Severe counts, total outstanding and the tier with most rows.
+    """Alert and Severe counts, total outstanding and the tier with most rows. Ledger or cube.
 
-    The most common tier comes from a per-tier count (at most a handful of
-    rows) reduced with ``max_by`` over (count, reversed name order), so a
-    tie goes to the alphabetically first tier.
+    One pass sums up each tier, and the handful of tier rows is folded into
+    one. A tie for most rows goes to the alphabetically first tier.
     """
-    totals = ledger.agg(
-        count_true("critical_alert").cast("long").alias("alert_count"),
-        count_true(F.col("risk_tier") == F.lit(TIER_SEVERE)).cast("long").alias("severe_count"),
-        money_sum("remaining_balance").alias("total_outstanding"),
+    tiers = _weighed(ledger).groupBy("risk_tier").agg(
+        _rows(F.col("critical_alert")).alias("alerts"), money_sum("total_balance").alias("outstanding"), _rows().alias("n")
     )
-    per_tier = ledger.where(F.col("risk_tier").isNotNull()).groupBy("risk_tier").agg(F.count(F.lit(1)).alias("n"))
-    top = per_tier.agg(
-        F.min_by(F.col("risk_tier"), F.struct((-F.col("n")).alias("neg_n"), F.col("risk_tier"))).alias("top_tier")
+    order = F.when(F.col("risk_tier").isNotNull(), F.struct(-F.col("n"), "risk_tier"))
+    totals = tiers.agg(
+        F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alert_count"),
+        F.coalesce(F.sum(F.when(F.col("risk_tier") == TIER_SEVERE, F.col("n"))), F.lit(0)).cast("long").alias("severe_count"),
+        money_sum("outstanding").alias("total_outstanding"),
+        F.min_by("risk_tier", order).alias("top_tier"),
     )
-    return totals.select("*", *scalar_columns(top)).select(
-        "alert_count",
-        "severe_count",
-        "total_outstanding",
-        "top_tier",
+    return totals.withColumn(
+        "insight",
         F.when(F.col("top_tier").isNull(), F.lit("No risk-tier information available"))
-        .otherwise(F.concat(F.col("top_tier"), F.lit(" contains the most accounts")))
-        .alias("insight"),
+        .otherwise(F.concat(F.col("top_tier"), F.lit(" contains the most accounts"))),
     )
 
 
@@ -206,17 +240,17 @@ def alert_feed(ledger: DataFrame, k: int = 4) -> DataFrame:
 
 
 def critical_exposure(ledger: DataFrame) -> DataFrame:
-    """Alerted accounts out of all accounts, and their total balance."""
-    return ledger.agg(
-        count_true("critical_alert").cast("long").alias("alerted"),
-        F.count(F.lit(1)).alias("accounts"),
-        money_sum(F.when(F.col("critical_alert"), F.col("remaining_balance"))).alias("alerted_balance"),
+    """Alerted accounts out of all accounts, and their total balance. Ledger or cube."""
+    return _weighed(ledger).agg(
+        _rows(F.col("critical_alert")).alias("alerted"),
+        _rows().alias("accounts"),
+        money_sum(F.when(F.col("critical_alert"), F.col("total_balance"))).alias("alerted_balance"),
     )
 
 
 def profit_verdict(ledger: DataFrame) -> DataFrame:
-    """Total net profit, ``net profit`` / ``net loss`` and the absolute amount."""
-    total = ledger.agg(money_sum("net_profit").alias("total_net_profit"))
+    """Total net profit, ``net profit`` / ``net loss`` and the absolute amount. Ledger or cube."""
+    total = _weighed(ledger).agg(money_sum("total_net_profit").alias("total_net_profit"))
     return total.select(
         "total_net_profit",
         F.when(F.col("total_net_profit") >= 0, F.lit("net profit")).otherwise(F.lit("net loss")).alias("verdict"),
@@ -225,16 +259,17 @@ def profit_verdict(ledger: DataFrame) -> DataFrame:
 
 
 def portfolio_stats(ledger: DataFrame) -> DataFrame:
-    """Blacklisted count, mean remaining balance (cents, half-up) and accounts."""
-    return ledger.agg(
-        count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        mean_money("remaining_balance").alias("mean_balance"),
-        F.count(F.lit(1)).alias("accounts"),
+    """Blacklisted count, mean remaining balance (cents, half-up) and accounts. Ledger or cube."""
+    counted = F.coalesce(F.sum("n_with_balance"), F.lit(0)).cast("decimal(12,0)")
+    return _weighed(ledger).agg(
+        _rows(F.col("is_blacklisted")).alias("blacklisted"),
+        from_cents(half_up_ratio(cents_sum("total_balance"), counted)).alias("mean_balance"),
+        _rows().alias("accounts"),
     )
 
 
 def portfolio_summary(ledger: DataFrame, flagged_only: bool | None = None) -> DataFrame:
-    """Counts, totals, tier breakdown and flag counts, per scope.
+    """Counts, totals, tier breakdown and flag counts, per scope. Ledger or cube.
 
     ``flagged_only=None`` gives two rows, scope ``all`` and ``flagged``
     (alerted rows only); ``True`` / ``False`` give just that scope. Both
@@ -245,19 +280,19 @@ def portfolio_summary(ledger: DataFrame, flagged_only: bool | None = None) -> Da
     """
     spark = ledger.sparkSession
     scopes = [s for s, keep in (("all", flagged_only in (None, False)), ("flagged", flagged_only in (None, True))) if keep]
-    tagged = ledger.withColumn(
+    tagged = _weighed(ledger).withColumn(
         "scope",
         F.explode(
             F.when(F.col("critical_alert"), F.array(F.lit("all"), F.lit("flagged"))).otherwise(F.array(F.lit("all")))
         ),
     ).where(F.col("scope").isin(*scopes))
     per_tier = tagged.groupBy("scope", "risk_tier").agg(
-        F.count(F.lit(1)).alias("accounts"),
-        count_true("critical_alert").cast("long").alias("alerts"),
-        F.sum("remaining_balance").alias("outstanding"),
-        F.sum("net_profit").alias("net_profit"),
-        count_true("is_blacklisted").cast("long").alias("blacklisted"),
-        count_true("has_external_debts").cast("long").alias("external_debts"),
+        _rows().alias("accounts"),
+        _rows(F.col("critical_alert")).alias("alerts"),
+        F.sum("total_balance").alias("outstanding"),
+        F.sum("total_net_profit").alias("net_profit"),
+        _rows(F.col("is_blacklisted")).alias("blacklisted"),
+        _rows(F.col("has_external_debts")).alias("external_debts"),
     )
     tier_text = F.array_join(
         F.sort_array(

@@ -124,6 +124,13 @@ def answer_questions(questions: DataFrame, ledger: DataFrame) -> DataFrame:
     return answer_with_facts(questions, literal_columns(answer_facts(ledger)))
 
 
+def answer_question(question: str, ledger: DataFrame) -> DataFrame:
+    """question, intent, answer of one question, by the same rules as ``answer_questions``."""
+    asked = ledger.sparkSession.createDataFrame([(0, question)], "question_id long, question string")
+    answered = answer_questions(asked, ledger)
+    return asked.join(answered, "question_id").select("question", "intent", "answer")
+
+
 def answer_with_facts(questions: DataFrame, facts: list[Column]) -> DataFrame:
     """Answers from the ``answer_facts`` figures given as columns."""
     joined = questions.select("question_id", intent_col().alias("intent"), *facts)

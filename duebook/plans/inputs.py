@@ -23,7 +23,7 @@ from duebook.operators.training import (
     standardize,
 )
 from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT
-from duebook.sources.tables import read_declared, read_table
+from duebook.sources.tables import read_declared, read_input, read_table
 
 REPORT_AS_OF = dt.date(2027, 1, 1)
 """Reporting date of the ready-made queries (ages are counted up to it)."""
@@ -44,32 +44,38 @@ def questions_input(spark: SparkSession, folder: str) -> DataFrame:
     return read_declared(spark, folder, "portfolio_questions")
 
 
-def unified(spark: SparkSession, folder: str, rate=1, as_of=REPORT_AS_OF) -> DataFrame:
-    """The unified ledger of ``folder``'s ledger and registry."""
-    master = ledger_input(spark, folder).drop("received_at")
-    return unified_ledger(master, registry_input(spark, folder), rate=rate, as_of=as_of)
+def unified(
+    spark: SparkSession, folder: str, rate=1, as_of=REPORT_AS_OF, debtors: DataFrame | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The unified ledger of ``folder``'s ledger and registry, or only the rows of ``debtors``."""
+    if fmt == "parquet":
+        master, registry = ledger_input(spark, folder).drop("received_at"), registry_input(spark, folder)
+    else:
+        master = read_input(spark, folder, "debtor_ledger", fmt, MASTER_LEDGER_CONTRACT)
+        registry = read_input(spark, folder, "risk_registry", fmt, RISK_REGISTRY_CONTRACT)
+    return unified_ledger(master, registry, rate=rate, as_of=as_of, debtors=debtors)
 
 
 def standardized_source(spark: SparkSession, folder: str, mapping: SourceMapping) -> DataFrame:
     return standardize(read_table(spark, folder, mapping.table), mapping)
 
 
-def _fully_mapped(spark: SparkSession, folder: str, mapping: SourceMapping) -> DataFrame:
+def _fully_mapped(spark: SparkSession, folder: str, mapping: SourceMapping, fmt: str) -> DataFrame:
     """A standardised source that has its label column too; ``standardize`` alone would leave it unlabelled."""
-    table = read_table(spark, folder, mapping.table)
+    table = read_input(spark, folder, mapping.table, fmt)
     if mapping.label_column and mapping.label_column not in table.columns:
         raise ValueError(f"column {mapping.label_column!r} is missing")
     return standardize(table, mapping)
 
 
-def modeling_table(spark: SparkSession, folder: str, mappings=MAIN_MAPPINGS) -> DataFrame:
+def modeling_table(spark: SparkSession, folder: str, mappings=MAIN_MAPPINGS, fmt: str = "parquet") -> DataFrame:
     """Union of the standardised sources; a source that lacks a mapped column is skipped with a warning."""
-    loaders = [(m.source, (lambda m=m: _fully_mapped(spark, folder, m))) for m in mappings]
+    loaders = [(m.source, (lambda m=m: _fully_mapped(spark, folder, m, fmt))) for m in mappings]
     return combine_sources(spark, loaders)
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return labeled_rows(modeling_table(spark, folder))
+def training_rows(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    return labeled_rows(modeling_table(spark, folder, fmt=fmt))
 
 
 def draft_modeling_table(spark: SparkSession, folder: str) -> DataFrame:

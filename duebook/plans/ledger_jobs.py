@@ -25,6 +25,7 @@ from duebook.operators import movements
 from duebook.operators import notices as N
 from duebook.operators import portfolio as P
 from duebook.operators.questions import requested_ids
+from duebook.operators.sql_requests import run_requests
 from duebook.plans.inputs import (
     REPORT_AS_OF,
     REPORTING_RATE,
@@ -33,19 +34,20 @@ from duebook.plans.inputs import (
     registry_input,
     unified,
 )
-from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, TABLE_SCHEMAS, UNIFIED_LEDGER_COLUMNS
+from duebook.schemas import MASTER_LEDGER_CONTRACT, RISK_REGISTRY_CONTRACT, UNIFIED_LEDGER_COLUMNS
 from duebook.sources.contracts import schema_report
-from duebook.sources.csv_io import read_delivered_csv, write_table
+from duebook.sources.csv_io import write_table
 from duebook.sources.tables import load_validated, read_declared, read_table
-from duebook.sources.workspace import replace_table, table_folder
+from duebook.sources.workspace import current_table, replace_table, table_folder
 
 log = logging.getLogger(__name__)
 
-LEDGER_TABLE, RATE_AUDIT_TABLE, QUEUE_TABLE, MONTHLY_TABLE = (
+LEDGER_TABLE, RATE_AUDIT_TABLE, QUEUE_TABLE, MONTHLY_TABLE, CUBE_TABLE = (
     "unified_ledger",
     "rate_audit",
     "notification_queue",
     "monthly_pnl",
+    "portfolio_cube",
 )
 
 
@@ -66,34 +68,26 @@ def run_ledger_batch(
 
     Writes ``unified_ledger``, ``rate_audit``, ``notification_queue`` and
     ``monthly_pnl`` under ``out_dir`` (Parquet, or CSV with ``fmt="csv"``),
-    replacing earlier runs. ``partition_by_month`` writes the ledger in one
-    folder per billing month, so month-filtered reports read only their
-    months; a rebalance before the write lets adaptive execution split a
-    heavy month and merge small ones into evenly sized files.
+    replacing earlier runs, and ``portfolio_cube``, from which the portfolio
+    reports can be given without the ledger. ``partition_by_month`` writes the
+    ledger in one folder per billing month, so month-filtered reports read
+    only their months.
     Fails before replacing anything when a contract is broken or a ledger id
     matches several registry rows: the earlier run's tables stay readable.
     """
-    if input_fmt == "csv":
-        master, registry = (
-            read_delivered_csv(spark, os.path.join(folder, f"{name}.csv"), TABLE_SCHEMAS[name], contract)
-            for name, contract in (("debtor_ledger", MASTER_LEDGER_CONTRACT), ("risk_registry", RISK_REGISTRY_CONTRACT))
-        )
-    else:
-        master = ledger_input(spark, folder).drop("received_at")
-        registry = registry_input(spark, folder)
-    ledger = L.unified_ledger(master, registry, rate=rate, as_of=as_of)
+    ledger = unified(spark, folder, rate=rate, as_of=as_of, fmt=input_fmt)
 
     ledger_path = os.path.join(out_dir, LEDGER_TABLE)
     # The ledger is written once as Parquet and read back, so the side
     # outputs reuse it instead of recomputing the join.
-    replace_table(ledger, ledger_path, "billing_month" if partition_by_month else None)
-    written = read_written_ledger(spark, ledger_path)
+    written = _in_order(replace_table(ledger, ledger_path, "billing_month" if partition_by_month else None))
+    cube = replace_table(P.portfolio_cube(written), os.path.join(out_dir, CUBE_TABLE))
     if fmt != "parquet":
         write_table(written, os.path.join(out_dir, f"{LEDGER_TABLE}_{fmt}"), fmt)
 
     write_table(L.rate_audit(spark, rate), os.path.join(out_dir, RATE_AUDIT_TABLE), fmt)
     write_table(N.notification_queue(written), os.path.join(out_dir, QUEUE_TABLE), fmt)
-    write_table(P.monthly_pnl(written), os.path.join(out_dir, MONTHLY_TABLE), fmt)
+    write_table(P.monthly_pnl(cube), os.path.join(out_dir, MONTHLY_TABLE), fmt)
     log.info("ledger batch run written to %s", out_dir)
     return written
 
@@ -104,7 +98,10 @@ def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:
     Reports over a large ledger should read this table rather than rejoin
     the inputs; a month-partitioned table is pruned by month filters.
     """
-    df = spark.read.parquet(path)
+    return _in_order(current_table(spark, path))
+
+
+def _in_order(df: DataFrame) -> DataFrame:
     return df.select(
         *[F.col(c).cast("date").alias(c) if c == "billing_month" else F.col(c) for c in UNIFIED_LEDGER_COLUMNS]
     )
@@ -161,6 +158,11 @@ def cash_collected_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return movements.cash_collected_by_month(ledger_input(spark, folder))
 
 
+def month_end_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and money owed as known at the end of each month."""
+    return movements.month_end_book(ledger_input(spark, folder))
+
+
 def invoice_payment_history(spark: SparkSession, folder: str) -> DataFrame:
     """For each invoice, how often its customer was known to have paid late by then."""
     return movements.invoice_payment_history(read_declared(spark, folder, "invoice_delays"))
@@ -211,6 +213,11 @@ def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(P.monthly_pnl(unified(spark, folder)), table_folder(spark, folder, MONTHLY_TABLE))
 
 
+def portfolio_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger summed up by month, tier, alert and flags, written over the previous summary."""
+    return replace_table(P.portfolio_cube(unified(spark, folder)), table_folder(spark, folder, CUBE_TABLE))
+
+
 def balance_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Balances in 30 shared equal-width bins, per alert status."""
     return P.balance_histogram(unified(spark, folder))
@@ -273,7 +280,7 @@ def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows of every debtor the question log names."""
-    return P.account_lookup(unified(spark, folder), requested_ids(questions_input(spark, folder)))
+    return unified(spark, folder, debtors=requested_ids(questions_input(spark, folder)))
 
 
 def browse_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,6 +304,28 @@ def ledger_sql_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {view}")
 
 
+#: What an assistant might ask of the ledger, allowed and not.
+SQL_REQUESTS = (
+    "SELECT * FROM ledger WHERE critical_alert AND remaining_balance > 5000",
+    "select risk_tier, sum(remaining_balance) from LEDGER group by risk_tier",
+    "WITH a AS (SELECT debtor_id FROM ledger) SELECT DISTINCT debtor_id FROM a",
+    "SELECT debtor_id, '; DROP TABLE ledger' AS note FROM ledger",
+    "SELECT no_such_column FROM ledger",
+    "SELECT * FROM ledger JOIN risk_registry USING (debtor_id)",
+    "CREATE TABLE copied AS SELECT * FROM ledger",
+    "SELECT * FROM ledger; DROP TABLE ledger",
+)
+
+
+def ledger_sql_requests(spark: SparkSession, folder: str, requests=SQL_REQUESTS) -> DataFrame:
+    """Runs SQL requests that only read the ledger and refuses the others: request, status, n_rows."""
+    report, _ = run_requests(spark, unified(spark, folder), requests)
+    for number, status, _, reason in report:
+        if reason:
+            log.warning("SQL request %d %s: %s", number, status, reason)
+    return spark.createDataFrame([row[:3] for row in report], "request int, status string, n_rows long")
+
+
 def flagged_above_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Alerted accounts above a 5,000 balance, through SQL on the ledger view."""
     view = P.register_ledger_view(unified(spark, folder))
@@ -411,6 +440,14 @@ SELECT billing_month, CAST(coalesce(sum(net_profit), 0) AS DECIMAL(28,2)) AS tot
 FROM ledger GROUP BY billing_month
 """
 
+PORTFOLIO_CUBE_SQL = UNIFIED_LEDGER_CTE + """
+SELECT billing_month, risk_tier, critical_alert, is_blacklisted, has_external_debts, count(*) AS n,
+       count(remaining_balance) AS n_with_balance,
+       CAST(coalesce(sum(remaining_balance), 0) AS DECIMAL(28,2)) AS total_balance,
+       CAST(coalesce(sum(net_profit), 0) AS DECIMAL(28,2)) AS total_net_profit
+FROM ledger GROUP BY ALL
+"""
+
 BALANCE_HISTOGRAM_SQL = UNIFIED_LEDGER_CTE + """
 , rows AS (SELECT remaining_balance AS x, critical_alert FROM ledger WHERE remaining_balance IS NOT NULL)
 , b AS (SELECT CAST(min(x) * 100 AS HUGEINT) AS lo, CAST(max(x) * 100 AS HUGEINT) AS hi, min(x) AS lo_m, max(x) AS hi_m FROM rows)
@@ -577,3 +614,24 @@ SELECT CASE WHEN l.debtor_id IS NULL THEN 'registry only' WHEN f.debtor_id IS NU
        count(*) FILTER (WHERE conflicting) AS n_conflicting
 FROM latest l FULL JOIN flags f ON l.debtor_id = f.debtor_id GROUP BY 1
 """
+
+MONTH_END_BOOK_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at AT TIME ZONE 'UTC')),
+                                     date_trunc('month', max(received_at AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM debtor_ledger
+), versions AS (
+  SELECT DISTINCT debtor_id, CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS arrived, received_at,
+         original_debt - amount_paid AS balance
+  FROM debtor_ledger
+), states AS (
+  SELECT m.month, v.*, min(arrived) OVER (PARTITION BY m.month, debtor_id) AS first_month,
+         row_number() OVER (PARTITION BY m.month, debtor_id ORDER BY received_at DESC) AS age
+  FROM months m LEFT JOIN versions v ON v.arrived <= m.month
+)
+SELECT month, count(debtor_id) AS n_accounts, count(*) FILTER (WHERE first_month = month) AS n_new,
+       count(*) FILTER (WHERE balance > 0) AS n_owing,
+       CAST(coalesce(sum(balance) FILTER (WHERE balance > 0), 0) AS DECIMAL(28,2)) AS total_owed,
+       CAST(coalesce(-sum(balance) FILTER (WHERE balance < 0), 0) AS DECIMAL(28,2)) AS total_overpaid
+FROM states WHERE age = 1 GROUP BY month
+"""

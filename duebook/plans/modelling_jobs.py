@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import scalar_columns
+from duebook.operators import backtests as B
 from duebook.operators import model as M
 from duebook.operators import quality as Q
 from duebook.operators import ranking as R
@@ -47,8 +48,9 @@ from duebook.plans.inputs import (
     unified,
 )
 from duebook.schemas import MASTER_LEDGER_CONTRACT, TABLE_SCHEMAS
-from duebook.sources.tables import conform, load_validated, read_declared, read_table
-from duebook.sources.workspace import checkpoint_root, job_folder, replace_table, table_folder
+from duebook.sources.csv_io import csv_scan, write_table
+from duebook.sources.tables import conform, load_validated, read_declared, read_input, read_table
+from duebook.sources.workspace import checkpoint_root, current_table, job_folder, replace_table, table_folder
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,7 @@ def run_training(
     mappings: Sequence[SourceMapping] = MAIN_MAPPINGS,
     sources: Sequence[str] | None = None,
     seed: int = 42,
+    input_fmt: str = "parquet",
 ) -> DataFrame:
     """Map the given sources, check, split, fit, save the model and evaluate it; returns the evaluation.
 
@@ -75,10 +78,11 @@ def run_training(
     one is skipped with a warning. ``sources`` limits the training rows to
     some of them. Writes ``repayment_model``, ``model_summary``,
     ``evaluation`` (accuracy and AUC) and ``classification`` (right and wrong
-    predictions), both for the validation and the test part.
+    predictions), both for the validation and the test part. With
+    ``input_fmt="csv"`` the tables are delivered CSV files.
     """
     checkpoint_root(spark)
-    modeling = combined_sources(spark, folder, mappings)
+    modeling = combined_sources(spark, folder, mappings, input_fmt)
     Q.warn_failed_checks(Q.validate_modeling_data(modeling))
     rows = labeled(modeling, sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -90,7 +94,7 @@ def run_training(
         log.info("split sizes: train %d, validation %d, test %d", *sizes)
         fit = M.fit_repayment_model(split.where(F.col("split") == "train"))
         fit.model.save(spark, os.path.join(out_dir, MODEL_DIR))
-        M.model_summary(spark, fit).write.mode("overwrite").parquet(os.path.join(out_dir, SUMMARY_TABLE))
+        replace_table(M.model_summary(spark, fit), os.path.join(out_dir, SUMMARY_TABLE))
 
         held_out = M.predict_probability(split.where(F.col("split") != "train"), fit.model)
         parts = spark.createDataFrame([("validation", sizes[1]), ("test", sizes[2])], "split string, n_split long")
@@ -100,10 +104,10 @@ def run_training(
         ):
             counts = [f.name for f in figures.schema if f.dataType.typeName() == "long"]
             report = parts.join(figures, "split", "left").fillna(0, subset=counts)
-            report.write.mode("overwrite").parquet(os.path.join(out_dir, table))
+            replace_table(report, os.path.join(out_dir, table))
     finally:
         rows.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, EVALUATION_TABLE))
+    return current_table(spark, os.path.join(out_dir, EVALUATION_TABLE))
 
 
 def run_train_evaluate_rank(
@@ -112,29 +116,37 @@ def run_train_evaluate_rank(
     out_dir: str,
     seed: int = 42,
     as_of=None,
+    input_fmt: str = "parquet",
 ) -> DataFrame:
     """Training on the known sources, then the ranked ledger; returns the evaluation rows (validation, test).
 
     ``as_of`` dates the ranked ledger's ages (default today).
     """
-    evaluation = run_training(spark, folder, out_dir, MAIN_MAPPINGS, TRAINING_SOURCES, seed)
+    evaluation = run_training(spark, folder, out_dir, MAIN_MAPPINGS, TRAINING_SOURCES, seed, input_fmt)
     model = M.RepaymentModel.load(spark, os.path.join(out_dir, MODEL_DIR))
-    rankings = R.recovery_rankings(unified(spark, folder, as_of=as_of), model)
-    R.sorted_rankings(rankings).write.mode("overwrite").parquet(os.path.join(out_dir, RANKINGS_TABLE))
+    rankings = R.recovery_rankings(unified(spark, folder, as_of=as_of, fmt=input_fmt), model)
+    replace_table(R.sorted_rankings(rankings), os.path.join(out_dir, RANKINGS_TABLE))
     return evaluation
 
 
-def run_scoring(spark: SparkSession, folder: str, model_path: str, out_path: str, as_of=None) -> DataFrame:
+def run_scoring(
+    spark: SparkSession, folder: str, model_path: str, out_path: str, as_of=None, input_fmt: str = "parquet", fmt: str = "parquet"
+) -> DataFrame:
     """Score ``new_accounts`` with a saved model, replacing the scores at ``out_path``; returns them.
 
     Only loads the model and never fits one: without a saved model, or with a
     batch that breaks the master-ledger contract, it fails and leaves the
-    earlier scores as they are.
+    earlier scores as they are. The batch may be delivered as CSV
+    (``input_fmt``), and the scores be written as CSV (``fmt``), the likeliest
+    to pay first.
     """
     model = M.RepaymentModel.load(spark, model_path)
-    delivered = load_validated(read_table(spark, folder, "new_accounts"), MASTER_LEDGER_CONTRACT, "new_accounts")
-    batch = conform(delivered, TABLE_SCHEMAS["new_accounts"])
-    return replace_table(R.score_new_accounts(batch, model, as_of=as_of), out_path)
+    delivered = read_input(spark, folder, "new_accounts", input_fmt, MASTER_LEDGER_CONTRACT)
+    batch = conform(load_validated(delivered, MASTER_LEDGER_CONTRACT, "new_accounts"), TABLE_SCHEMAS["new_accounts"])
+    scores = R.score_new_accounts(batch, model, as_of=as_of, sort=fmt == "csv")
+    if fmt == "parquet":
+        return replace_table(scores, out_path)
+    return csv_scan(spark, write_table(scores, out_path, fmt), scores.schema, multi_line=True)
 
 
 # Ready-made queries -------------------------------------------------------
@@ -338,7 +350,7 @@ def train_caller_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Trains on ``CALLER_SOURCES``; returns right and wrong predictions on validation and test."""
     out_dir = table_folder(spark, folder, "train_caller_sources")
     run_training(spark, folder, out_dir, CALLER_SOURCES)
-    return spark.read.parquet(os.path.join(out_dir, CLASSIFICATION_TABLE))
+    return current_table(spark, os.path.join(out_dir, CLASSIFICATION_TABLE))
 
 
 def source_specific_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,26 +358,39 @@ def source_specific_models(spark: SparkSession, folder: str) -> DataFrame:
     term = F.datediff("due_date", "invoice_date").alias("payment_term")
     invoices = read_table(spark, folder, "invoice_delays").select("*", term)
     amount_and_term = standardize(invoices, replace(INVOICE_DELAY_MAPPING, days="payment_term"))
-    books = (
-        (COLLECTIONS_MAPPING.source, standardize_collections(spark, folder), M.DRAFT_FEATURES),
-        (
-            INVOICE_DELAY_MAPPING.source,
+    books = {
+        COLLECTIONS_MAPPING.source: (standardize_collections(spark, folder), M.DRAFT_FEATURES),
+        INVOICE_DELAY_MAPPING.source: (
             amount_and_term.withColumnRenamed("days_past_due", "payment_term"),
             ("balance_amount", "payment_term"),
         ),
-        (
-            SYNTHETIC_BANKING_MAPPING.source,
+        SYNTHETIC_BANKING_MAPPING.source: (
             standardize_synthetic_banking(spark, folder),
             ("balance_amount", "debt_ratio", "days_past_due"),
         ),
-    )
-    tables = []
-    for source, rows, features in books:
-        table, model = M.fit_and_rate(rows, features)
+    }
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [rows for rows, _ in books.values()])
+    table, models = M.fit_and_rate(rows, "source", {source: features for source, (_, features) in books.items()})
+    for source, model in models.items():
         if model is not None:
             model.save(spark, table_folder(spark, folder, f"{MODEL_DIR}_{source}"))
-        tables.append(table.select(F.lit(source).alias("source"), "*"))
-    return reduce(DataFrame.unionByName, tables)
+    return table
+
+
+def late_payment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well models trained on earlier invoices tell who pays on time in 2024, 2025 and 2026."""
+    return B.late_payment_backtest(read_declared(spark, folder, "invoice_delays"), (2024, 2025, 2026))
+
+
+def recovery_ranking_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Money really repaid per tenth of the ranking by expected recovery, against ranking by balance."""
+    return B.recovery_ranking_gain(_fixed_scores(spark, folder))
+
+
+def batch_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the new accounts' balances and debt ratios lie from those of the training rows."""
+    batch = read_declared(spark, folder, "new_accounts", MASTER_LEDGER_CONTRACT)
+    return B.batch_drift(training_rows(spark, folder), R.score_new_accounts(batch, M.FIXED_SCORING_MODEL, as_of=REPORT_AS_OF))
 
 
 def train_evaluate_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,3 +577,35 @@ TOP_EXPECTED_RECOVERY_SQL = _ledger_sql("""
 SELECT CAST(row_number() OVER (ORDER BY expected_recovery_value DESC NULLS LAST, debtor_id) AS INTEGER) AS position, *
 FROM rankings ORDER BY position LIMIT 15
 """)
+
+RECOVERY_RANKING_GAIN_SQL = MODELING_CTE + """
+, r AS (SELECT balance_amount AS b, outcome_repaid AS y,
+               CAST(round(CAST(predicted_probability * CAST(balance_amount AS DOUBLE) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS e
+        FROM scored WHERE balance_amount > 0 AND predicted_probability IS NOT NULL)
+, t AS (SELECT b, y, 1 + 10 * (rank() OVER (ORDER BY e DESC) - 1) // count(*) OVER () AS by_e,
+               1 + 10 * (rank() OVER (ORDER BY b DESC) - 1) // count(*) OVER () AS by_b FROM r)
+SELECT CAST(k AS INTEGER) AS tenth, count(*) FILTER (WHERE by_e = k) AS n_rows,
+       CAST(coalesce(sum(b) FILTER (WHERE by_e = k AND y = 1), 0) AS DECIMAL(28,2)) AS repaid_balance,
+       CAST(sum(b) FILTER (WHERE by_e <= k AND y = 1) AS DOUBLE) / sum(b) FILTER (WHERE y = 1) AS captured_share,
+       CAST(sum(b) FILTER (WHERE by_b <= k AND y = 1) AS DOUBLE) / sum(b) FILTER (WHERE y = 1) AS captured_by_balance
+FROM range(1, 11) tenths(k) LEFT JOIN t ON true GROUP BY k
+"""
+
+BATCH_DRIFT_SQL = MODELING_CTE + """
+, v AS (
+  SELECT 'balance_amount' AS feature, CAST(balance_amount AS DOUBLE) AS x, 0 AS fresh FROM labeled
+  UNION ALL SELECT 'debt_ratio', debt_ratio, 0 FROM labeled
+  UNION ALL SELECT 'balance_amount', CAST(original_debt - amount_paid AS DOUBLE), 1 FROM new_accounts
+  UNION ALL SELECT 'debt_ratio', CAST(original_debt - amount_paid AS DOUBLE)
+                   / CAST(CASE WHEN original_debt IS NULL THEN NULL ELSE greatest(original_debt, 1) END AS DOUBLE), 1 FROM new_accounts
+), s AS (
+  SELECT feature, x, fresh, sum(1 - fresh) OVER f AS old_to_here, sum(fresh) OVER f AS new_to_here,
+         sum(1 - fresh) OVER p AS n_old, sum(fresh) OVER p AS n_new,
+         min(x) FILTER (WHERE fresh = 0) OVER p AS least, max(x) FILTER (WHERE fresh = 0) OVER p AS greatest
+  FROM v WHERE x IS NOT NULL WINDOW f AS (PARTITION BY feature ORDER BY x), p AS (PARTITION BY feature)
+)
+SELECT feature, CAST(max(n_old) AS BIGINT) AS n_training, CAST(max(n_new) AS BIGINT) AS n_batch,
+       max(abs(old_to_here / n_old - new_to_here / n_new)) AS distance,
+       count(*) FILTER (WHERE fresh = 1 AND (x < least OR x > greatest)) / max(n_new) AS outside_share
+FROM s GROUP BY feature
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import questions as Q
-from duebook.plans.inputs import questions_input, unified
+from duebook.plans.inputs import REPORT_AS_OF, questions_input, unified
 
 
 def extract_debtor_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +18,13 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     return Q.answer_questions(questions_input(spark, folder), unified(spark, folder))
 
 
+def ask_one_question(
+    spark: SparkSession, folder: str, question: str = "Which customers have the LARGEST balances?", rate=1, as_of=REPORT_AS_OF
+) -> DataFrame:
+    """The answer to one question, without a question log."""
+    return Q.answer_question(question, unified(spark, folder, rate=rate, as_of=as_of))
+
+
 def question_context(spark: SparkSession, folder: str) -> DataFrame:
     """The data context an assistant would get for each question."""
     return Q.question_context(questions_input(spark, folder), unified(spark, folder))

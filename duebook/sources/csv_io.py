@@ -3,7 +3,7 @@
 The scan reads a headed file whose empty and ``NA`` cells are missing and
 trims whitespace around unquoted cells. Pass a schema wherever the
 layout is known: inference reads the data an extra time. The sink
-overwrites its target, quotes with ``"`` and keeps multi-line cells (such
+quotes with ``"`` and keeps multi-line cells (such
 as email drafts) intact; read those back with ``multi_line=True``.
 
 ``read_delivered_csv`` is for tables that others deliver: it finds columns
@@ -14,12 +14,14 @@ the columns that break it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duebook.sources.contracts import ContractError
+from duebook.sources.workspace import publish
 
 _WRITTEN_AS = {T.DateType: r"^\d{4}-\d{2}-\d{2}$", T.BooleanType: "^(?i)(true|false|t|f)$"}
 """How cells of a type are spelled, where Spark's own casts accept more than that."""
@@ -54,28 +56,50 @@ def _typed(name: str, dtype: T.DataType) -> Column:
     return F.when(cell.rlike(spelling), cell.try_cast(dtype)) if spelling else cell.try_cast(dtype)
 
 
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with the same header line together."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(row[0]) for row in headers.groupBy("header").agg(F.collect_list("file")).select("collect_list(file)").collect()]
+
+
+def _cells(spark: SparkSession, paths: str | list[str], names: list[str], multi_line: bool, partial: bool) -> DataFrame:
+    """The named columns of files with one header, as text; null where a cell is empty or ``NA``."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    header = reader.csv(paths).columns
+    missing = [name for name in names if name not in header]
+    if missing and not partial:
+        raise ContractError(f"{paths}: missing required columns: {', '.join(missing)}")
+    layout = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    cells = reader.schema(layout).option("enforceSchema", False).csv(paths)
+    trimmed = {name: F.trim(F.col(f"`{name}`"), F.lit(" \t")) for name in names if name in header}
+    return cells.select(*[F.when(~c.isin("", "NA"), c).alias(n) for n, c in trimmed.items()])
+
+
 def read_delivered_csv(
-    spark: SparkSession, path: str, schema: T.StructType, contract: Sequence[tuple[str, str]], multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    contract: Sequence[tuple[str, str]] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Headed CSV, one file or a folder of them, as the contract's columns with the types of ``schema``.
 
     Spaces and tabs around a cell are removed; a cell then empty or ``NA`` is
-    null. Columns may come in any order, the same in all files of a table,
-    and others may lie between them. Raises naming every missing column, or
-    else every column with a cell that does not fit; the cells are checked in
-    one pass. A file whose cells may hold line breaks is read by one task:
-    deliver large tables as several files, or pass ``multi_line=False``.
+    null. Each file may have its columns in its own order, with others
+    between them. Raises naming every missing column, or else every column
+    with a cell that does not fit; the cells are checked in one pass. Without
+    a contract, the columns of ``schema`` that all files have are read. A file
+    whose cells may hold line breaks is read by one task: deliver large tables
+    as several files, or pass ``multi_line=False``.
     """
-    names = [name for name, _ in contract]
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    header = reader.csv(path).columns
-    missing = [name for name in names if name not in header]
-    if missing:
-        raise ContractError(f"{path}: missing required columns: {', '.join(missing)}")
-    layout = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    cells = reader.schema(layout).option("enforceSchema", False).csv(path)
-    trimmed = [F.trim(F.col(f"`{name}`"), F.lit(" \t")) for name in names]
-    cells = cells.select(*[F.when(~c.isin("", "NA"), c).alias(n) for n, c in zip(names, trimmed, strict=True)])
+    names = [name for name, _ in contract] if contract is not None else schema.names
+    groups = _by_header(spark, path)
+    parts = [_cells(spark, files, names, multi_line, contract is None) for files in groups if len(groups) > 1]
+    parts = parts or [_cells(spark, path, names, multi_line, contract is None)]
+    names = [name for name in names if all(name in part.columns for part in parts)]
+    cells = reduce(DataFrame.unionByName, [part.select(*names) for part in parts])
     typed = {name: _typed(name, schema[name].dataType) for name in names}
     misfits = cells.agg(*[F.count_if(F.col(n).isNotNull() & typed[n].isNull()).alias(n) for n in names]).first()
     wrong = [f"{name} ({misfits[name]} cells)" for name in names if misfits[name]]
@@ -85,14 +109,13 @@ def read_delivered_csv(
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV, replacing whatever was at ``path``.
+    """Write ``df`` as headed CSV into a new folder ``path``.
 
     Values are written exactly (no trimming) and every field is quoted, so
     padding inside a value survives a later trimming scan.
     """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("quoteAll", True)
         .option("nullValue", "NA")
@@ -102,11 +125,9 @@ def csv_sink(df: DataFrame, path: str) -> None:
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a job output, replacing what was there, as Parquet or headed CSV."""
-    if fmt == "csv":
-        csv_sink(df, path)
-    elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
-    else:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Makes ``df`` the current table at ``path``, as Parquet or headed CSV; returns the folder with its files."""
+    if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown output format {fmt!r}")
+    write = (lambda folder: csv_sink(df, folder)) if fmt == "csv" else df.write.parquet
+    return publish(df.sparkSession, path, write)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from duebook.schemas import TABLE_SCHEMAS
 from duebook.sources.contracts import validate_schema
+from duebook.sources.csv_io import read_delivered_csv
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_input(
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", contract: Sequence[tuple[str, str]] | None = None
+) -> DataFrame:
+    """The table as delivered: ``<folder>/<name>.parquet`` as stored, or ``<name>.csv`` with its declared types.
+
+    A CSV table must satisfy ``contract``; without one it has those declared
+    columns that the delivery has.
+    """
+    if fmt == "parquet":
+        return read_table(spark, folder, name)
+    if name not in TABLE_SCHEMAS:
+        raise ValueError(f"the columns of {name} are not declared; deliver it as Parquet")
+    return read_delivered_csv(spark, os.path.join(folder, f"{name}.csv"), TABLE_SCHEMAS[name], contract)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to the declared types.
 
@@ -80,7 +96,8 @@ def load_validated(
     the result, without an extra pass over the data.
     """
     for c in date_cols:
-        if c in df.columns and not isinstance(df.schema[c].dataType, T.DateType):
+        # Other types are no dates: the contract names them.
+        if c in df.columns and isinstance(df.schema[c].dataType, (T.StringType, T.TimestampType, T.TimestampNTZType)):
             df = df.withColumn(c, F.to_date(F.col(c)))
     validate_schema(df, contract, df_name)
     if report:

@@ -14,8 +14,11 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,19 +73,56 @@ def table_folder(spark: SparkSession, folder: str, table: str) -> str:
     return os.path.join(checkpoint_root(spark), "duebook", "tables", book, table)
 
 
+def _runs(spark: SparkSession, path: str) -> str | None:
+    """The newest entry of a table's run list, ``<number> <folder>``; None before the first run."""
+    try:
+        return spark.read.text(f"{path}/_runs").agg(F.max("value")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder with the files of the last finished run of the table at ``path``."""
+    newest = _runs(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"{path} holds no table")
+    return f"{path}/{newest.split(' ')[1]}"
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table that ``replace_table`` last finished at ``path``."""
+    return spark.read.parquet(current_path(spark, path))
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Gives ``write`` a new folder below ``path`` and names it the current one once it is complete.
+
+    The run list only grows, by one short line a run. Whenever a job is
+    stopped, readers find the whole earlier result or the whole new one.
+    Earlier runs stay until their owner removes them; nothing here deletes.
+    """
+    newest = _runs(spark, path)
+    number = int(newest.split(" ")[0]) + 1 if newest else 0
+    run = f"run-{uuid.uuid4().hex}"
+    write(f"{path}/{run}")
+    spark.createDataFrame([(f"{number:012d} {run}",)], "value string").coalesce(1).write.mode("append").text(f"{path}/_runs")
+    return f"{path}/{run}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and read it back.
+    """Makes ``df`` the current table at ``path`` and reads it back; see ``publish``.
 
-    ``df`` is computed into a new folder first. If that fails, for example on
-    a failed check, the earlier table at ``path`` is untouched; only a
-    complete result is then copied over it.
+    The rows are computed and written once. With ``partition_by`` there is a
+    folder per value, and a rebalance lets adaptive execution split a heavy
+    one and merge small ones into evenly sized files.
     """
-    spark = df.sparkSession
-    staged = job_folder(spark, "staged")
-    df.write.parquet(staged)
-    whole = spark.read.schema(df.schema).parquet(staged)
-    if partition_by:
-        whole.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    else:
-        whole.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+    def write(folder: str) -> None:
+        if partition_by:
+            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+        else:
+            df.write.parquet(folder)
+
+    return df.sparkSession.read.schema(df.schema).parquet(publish(df.sparkSession, path, write))

@@ -17,6 +17,7 @@ from duebook.operators.strategy import strategy_discontinuity
 from duebook.plans import ledger_jobs, modelling_jobs
 from duebook.schemas import DEBTOR_LEDGER_SCHEMA, INVOICE_DELAYS_SCHEMA, MASTER_LEDGER_CONTRACT
 from duebook.sources import ContractError, csv_sink, read_delivered_csv
+from duebook.sources.workspace import current_table
 
 HEADER = "note,amount_paid,debtor_id,debtor_name,billing_month,original_debt,cost_to_acquire\n"
 
@@ -62,7 +63,7 @@ def test_command_line_runs_the_ledger_on_csv(spark, sf_small, tmp_path, capsys):
     main(["ledger-run", "--tables", str(tmp_path / "in"), "--out", out, "--rate", "1", "--as-of", "2027-01-01",
           "--input-format", "csv"])
     money = ["debtor_id", "original_debt", "remaining_balance", "critical_alert", "risk_tier"]
-    got, want = spark.read.parquet(f"{out}/unified_ledger").select(money), ledger_jobs.unified_ledger(spark, sf_small).select(money)
+    got, want = current_table(spark, f"{out}/unified_ledger").select(money), ledger_jobs.unified_ledger(spark, sf_small).select(money)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
@@ -74,7 +75,7 @@ def test_command_line_trains_on_named_sources_and_scores_with_the_saved_model(sp
     sources.write_text(json.dumps([loans, loans | {"source": "lost", "balance": "no_such_column"}]))
     with pytest.warns(UserWarning, match="lost.*no_such_column"):
         main(["train", "--tables", sf_small, "--out", out, "--sources", str(sources)])
-    counts = spark.read.parquet(f"{out}/classification").collect()
+    counts = current_table(spark, f"{out}/classification").collect()
     assert {r["split"] for r in counts} == {"validation", "test"}
     for r in counts:
         assert r["n_split"] == sum(r[c] for c in r.asDict() if c not in ("split", "n_split")) > 0
@@ -82,7 +83,7 @@ def test_command_line_trains_on_named_sources_and_scores_with_the_saved_model(sp
     scores = str(tmp_path / "scores")
     main(["score", "--tables", sf_small, "--out", scores, "--model", f"{out}/repayment_model", "--as-of", "2027-01-01"])
     model = M.RepaymentModel.load(spark, f"{out}/repayment_model")
-    scored = spark.read.parquet(scores)
+    scored = current_table(spark, scores)
     assert scored.count() == spark.read.parquet(f"{sf_small}/new_accounts.parquet").count()
     off = scored.where(F.abs(F.col("predicted_payment_probability") - model.probability()) > 1e-12)
     assert off.isEmpty()
@@ -98,7 +99,7 @@ def test_scoring_fails_without_a_model_or_with_a_broken_batch_and_keeps_earlier_
     batch.write.parquet(str(tmp_path / "new_accounts.parquet"))
     with pytest.raises(ContractError, match="debtor_name, amount_paid"):
         modelling_jobs.run_scoring(spark, str(tmp_path), model, scores)
-    assert spark.read.parquet(scores).count() == before
+    assert current_table(spark, scores).count() == before
 
 
 def test_cash_collected_follows_an_account_across_days_and_repeats(spark):
@@ -156,7 +157,9 @@ def test_coverage_counts_each_debtor_once_and_sees_missing_flags_as_different(sp
 
 
 def test_a_source_with_one_label_has_no_estimates(spark):
-    rows = spark.createDataFrame([(1, 2.0), (1, 3.0), (None, 4.0)], "outcome_repaid int, balance_amount double")
-    table, model = M.fit_and_rate(rows, ["balance_amount"])
-    assert model is None
-    assert set(map(tuple, table.collect())) == {("intercept", None, 2, 1, None), ("balance_amount", None, 2, 1, None)}
+    rows = spark.createDataFrame([("a", 1, 2.0), ("a", 1, 3.0), ("a", None, 4.0)], "source string, outcome_repaid int, balance_amount double")
+    table, models = M.fit_and_rate(rows, "source", {"a": ["balance_amount"], "b": ["balance_amount"]})
+    assert models == {"a": None, "b": None}
+    assert set(map(tuple, table.where("source = 'a'").collect())) == {
+        ("a", "intercept", None, 2, 1, None), ("a", "balance_amount", None, 2, 1, None)
+    }

@@ -12,6 +12,7 @@ from duebook.plans import ledger_jobs as LJ
 from duebook.schemas import MASTER_LEDGER_CONTRACT, MASTER_LEDGER_SCHEMA
 from duebook.sources import ContractError, csv_scan, csv_sink, validate_schema
 from duebook.sources.contracts import check_schema
+from duebook.sources.workspace import current_path
 
 
 def test_csv_round_trip_keeps_multiline_drafts(spark, sf_small, tmp_path):
@@ -72,9 +73,9 @@ def test_batch_run_writes_every_output_and_reruns(spark, sf_small, tmp_path):
     assert second.count() == n
     for name in ("unified_ledger", "rate_audit", "notification_queue", "monthly_pnl"):
         assert os.path.isdir(os.path.join(out, name))
-    audit = csv_scan(spark, os.path.join(out, "rate_audit")).first()
+    audit = csv_scan(spark, current_path(spark, os.path.join(out, "rate_audit"))).first()
     assert float(audit["exchange_rate_used"]) == 16.5
-    queue = csv_scan(spark, os.path.join(out, "notification_queue"), multi_line=True)
+    queue = csv_scan(spark, current_path(spark, os.path.join(out, "notification_queue")), multi_line=True)
     assert queue.count() == second.where("critical_alert").count()
 
 
