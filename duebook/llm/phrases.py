@@ -142,6 +142,15 @@ class _Buffer:
                 pairs[at] = True
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit keys as the steps between them, high bytes together, which compress well."""
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _survives(survivors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes >> np.uint64(64 - FILTER_BITS)
     return (survivors[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -216,7 +225,7 @@ def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.n
             bounds = np.searchsorted(keys, np.arange(partitions, dtype=np.uint64) << np.uint64(32))
             keys = keys.astype(np.uint32)
             rows = [
-                (p, keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), int(counts[a:b].sum()))
+                (p, _packed(keys[a:b]), counts[a:b].astype(np.int32).tobytes(), int(counts[a:b].sum()))
                 for p, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(keys)], strict=True))
                 if a < b
             ]
@@ -248,7 +257,7 @@ def _surviving(texts: DataFrame, least: int, sizes: Sequence[int], earlier: np.n
                     if part is not None:
                         yield stretch()
                     part, summary = row.part, Summary(row.total // least + 1)
-                summary.add(np.frombuffer(row.keys, np.uint32), np.frombuffer(row.counts, np.int32).astype(np.int64))
+                summary.add(_unpacked(row.keys), np.frombuffer(row.counts, np.int32).astype(np.int64))
         if part is not None:
             yield stretch()
 
