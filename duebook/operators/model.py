@@ -410,7 +410,8 @@ def auc_by_scope(
     # Edges over every scored row bound each scope's buckets (each scope is a subset).
     every = per_score.where(F.col("scope") == "all") if include_all or scope_col is None else per_score
     edges = every.agg(F.percentile_approx("_s", probs, 10000)).first()[0] or []
-    splits = [float("-inf")] + sorted({float(e) for e in edges if e is not None and not math.isnan(e)}) + [float("inf")]
+    inner = sorted({float(e) for e in edges if e is not None and not math.isnan(e)}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_bkt", handleInvalid="keep").transform(per_score)
 
     offsets, running = [], {}

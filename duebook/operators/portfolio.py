@@ -10,7 +10,10 @@ feeds them the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import (
@@ -341,6 +344,46 @@ def account_lookup(ledger: DataFrame, ids: DataFrame | list[int]) -> DataFrame:
     return ledger.join(ids.select("debtor_id").where(F.col("debtor_id").isNotNull()), "debtor_id", "left_semi")
 
 
+def _matching(ledger: DataFrame, search: str) -> DataFrame:
+    """Rows whose name, tier or id contains the text, whatever its case; all rows for an empty one."""
+    term = search.lower()
+    if not term:
+        return ledger
+    texts = (F.lower("debtor_name"), F.lower("risk_tier"), F.col("debtor_id").cast("string"))
+    return ledger.where(reduce(Column.__or__, [F.coalesce(text.contains(F.lit(term)), F.lit(False)) for text in texts]))
+
+
+def account_pages(ledger: DataFrame, search: str = "", page_size: int = 10) -> Iterator[list[Row]]:
+    """The pages of ``browse_accounts`` by balance one after another, each at the cost of the first.
+
+    A page starts behind the last row of the one before instead of counting
+    all rows up to there. Rows equal to that one are told apart by how many of
+    them were shown.
+    """
+    rows = _matching(ledger, search)
+    order = [F.col("remaining_balance").desc_nulls_last(), F.col("debtor_id").asc_nulls_last()]
+    last, equal, position = None, 0, 0
+    while True:
+        rest = rows
+        if last:
+            balance, debtor = (F.lit(value) for value in last)
+            same = F.col("remaining_balance").eqNullSafe(balance)
+            lower = F.col("remaining_balance").isNull() & balance.isNotNull() | (F.col("remaining_balance") < balance)
+            onwards = F.col("debtor_id").isNull() | (F.col("debtor_id") >= debtor)
+            rest = rows.where(F.coalesce(lower, F.lit(False)) | (same & F.coalesce(onwards, F.lit(False))))
+        page = rest.orderBy(*order).limit(equal + page_size).select(*BROWSE_COLUMNS).collect()[equal:]
+        if not page:
+            return
+        keys = [(row["remaining_balance"], row["debtor_id"]) for row in page]
+        equal = keys.count(keys[-1]) + (equal if keys[-1] == last and keys[0] == last else 0)
+        last = keys[-1]
+        yield [Row(position=position + k, **row.asDict()) for k, row in enumerate(page, 1)]
+        position += len(page)
+
+
+BROWSE_COLUMNS = ("debtor_id", "debtor_name", "remaining_balance", "days_past_due", "critical_alert", "risk_tier")
+
+
 def browse_accounts(
     ledger: DataFrame,
     search: str = "",
@@ -355,31 +398,16 @@ def browse_accounts(
     folding); an empty search matches every row. Page ``p`` (0-based) holds
     the rows at positions ``p * size + 1`` to ``(p + 1) * size`` of the
     sorted matches, each with that 1-based position. The page is a bounded
-    top-(page+1)*size followed by an offset.
+    top-(page+1)*size followed by an offset; ``account_pages`` reads far into
+    the matches without it.
     """
-    term = search.lower()
-    rows = ledger
-    if term:
-        needle = F.lit(term)
-        rows = ledger.where(
-            F.coalesce(F.lower(F.col("debtor_name")).contains(needle), F.lit(False))
-            | F.coalesce(F.lower(F.col("risk_tier")).contains(needle), F.lit(False))
-            | F.coalesce(F.col("debtor_id").cast("string").contains(needle), F.lit(False))
-        )
+    rows = _matching(ledger, search)
     key = F.col(sort_by).desc_nulls_last() if descending else F.col(sort_by).asc_nulls_last()
     order = [key, F.col("debtor_id").asc_nulls_last()]
     first = page * page_size
     window = rows.orderBy(*order).limit(first + page_size)
     numbered = window.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return numbered.where(F.col("position") > first).select(
-        "position",
-        "debtor_id",
-        "debtor_name",
-        "remaining_balance",
-        "days_past_due",
-        "critical_alert",
-        "risk_tier",
-    )
+    return numbered.where(F.col("position") > first).select("position", *BROWSE_COLUMNS)
 
 
 def format_accounts(ledger: DataFrame, symbol: str = "R") -> DataFrame:

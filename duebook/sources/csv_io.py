@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from duebook.sources.workspace import publish
 _WRITTEN_AS = {T.DateType: r"^\d{4}-\d{2}-\d{2}$", T.BooleanType: "^(?i)(true|false|t|f)$"}
 """How cells of a type are spelled, where Spark's own casts accept more than that."""
 
+SOURCE_FILE = "_source_file"
+"""Column with the file that a row came from."""
+
 
 def csv_scan(
     spark: SparkSession,
@@ -56,12 +60,13 @@ def _typed(name: str, dtype: T.DataType) -> Column:
     return F.when(cell.rlike(spelling), cell.try_cast(dtype)) if spelling else cell.try_cast(dtype)
 
 
-def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path``, those with the same header line together."""
+def _by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """The files at ``path``, those with the same header line together; empty files are left out."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
     lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
     headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    return [sorted(row[0]) for row in headers.groupBy("header").agg(F.collect_list("file")).select("collect_list(file)").collect()]
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return [sorted(map(unquote, row["files"])) for row in groups]
 
 
 def _cells(spark: SparkSession, paths: str | list[str], names: list[str], multi_line: bool, partial: bool) -> DataFrame:
@@ -74,7 +79,8 @@ def _cells(spark: SparkSession, paths: str | list[str], names: list[str], multi_
     layout = T.StructType([T.StructField(name, T.StringType()) for name in header])
     cells = reader.schema(layout).option("enforceSchema", False).csv(paths)
     trimmed = {name: F.trim(F.col(f"`{name}`"), F.lit(" \t")) for name in names if name in header}
-    return cells.select(*[F.when(~c.isin("", "NA"), c).alias(n) for n, c in trimmed.items()])
+    named = [F.when(~c.isin("", "NA"), c).alias(n) for n, c in trimmed.items()]
+    return cells.select(*named, F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
 def read_delivered_csv(
@@ -108,6 +114,33 @@ def read_delivered_csv(
     return cells.select(*[typed[name].alias(name) for name in names])
 
 
+def check_delivered_files(
+    spark: SparkSession, files: list[str], schema: T.StructType, multi_line: bool = True
+) -> tuple[list[tuple[str, int, list[str]]], DataFrame | None]:
+    """Checks headed CSV files one by one; returns (file, rows, bad columns) of each, and the rows of the good ones.
+
+    Bad columns are those of ``schema`` that the file lacks, or else those
+    with a cell that does not fit. Names are as ``_metadata.file_path`` gives
+    them. Meant for a bounded number of files at a time.
+    """
+    found, good = {}, []
+    for group in _by_header(spark, [unquote(file) for file in files]):
+        cells = _cells(spark, group, schema.names, multi_line, partial=True)
+        missing = [name for name in schema.names if name not in cells.columns]
+        typed = {} if missing else {name: _typed(name, schema[name].dataType) for name in schema.names}
+        misfits = [F.count_if(F.col(n).isNotNull() & c.isNull()).alias(n) for n, c in typed.items()]
+        for row in cells.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_n"), *misfits).collect():
+            found[row[SOURCE_FILE]] = (row["_n"], missing or [name for name in typed if row[name]])
+        # A file with a header and no rows shows up only here.
+        found |= {file: (0, missing) for file in files if unquote(file) in group and file not in found}
+        whole = [file for file in group if not any(bad for name, (_, bad) in found.items() if unquote(name) == file)]
+        if whole and not missing:
+            cells = _cells(spark, whole, schema.names, multi_line, partial=False)
+            good.append(cells.select(*[c.alias(name) for name, c in typed.items()]))
+    report = [(file, *found.get(file, (0, list(schema.names)))) for file in files]
+    return report, reduce(DataFrame.unionByName, good) if good else None
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV into a new folder ``path``.
 

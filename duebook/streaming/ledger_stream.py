@@ -44,12 +44,10 @@ from duebook.operators.questions import answer_facts, answer_with_facts
 from duebook.operators.ranking import score_new_accounts
 from duebook.schemas import MASTER_LEDGER_CONTRACT
 from duebook.sources.contracts import validate_schema
+from duebook.sources.csv_io import SOURCE_FILE
 
 log = logging.getLogger(__name__)
 
-SOURCE_FILE = "_source_file"
-"""Column of a table stream that names the file each row came from."""
-
 ALERT_COLUMNS = ("debtor_id", "received_at", "debtor_name", "remaining_balance", "days_past_due", "risk_tier")
 LEDGER_RECORD_COLUMNS = (
     "debtor_id",
