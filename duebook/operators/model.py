@@ -34,7 +34,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.running import bucket_of
 from duebook.sources.workspace import checkpoint_root, current_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -371,14 +370,6 @@ def _share_won(wins: Column) -> Column:
     return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), wins / pairs)
 
 
-def _class_edges(rows: DataFrame, score: str, label: str, scope: Column, n_bins: int, accuracy: int = 10000) -> DataFrame:
-    """Per scope, bin edges of which half are quantiles of the positives' scores and half of the negatives'."""
-    probs = [i / (n_bins // 2) for i in range(1, n_bins // 2)]
-    halves = [F.percentile_approx(F.when(F.col(label) == y, F.col(score)), probs, accuracy) for y in (0, 1)]
-    both = F.array_union(*(F.coalesce(half, F.array().cast("array<double>")) for half in halves))
-    return rows.groupBy(scope.alias("scope")).agg(F.array_sort(both).alias("_edges"))
-
-
 def auc_by_scope(
     scored: DataFrame,
     score: str = PROBABILITY,
@@ -453,41 +444,46 @@ def binned_auc_by_scope(
     label: str = LABEL,
     scope_col: str | None = "source",
     n_bins: int = 1000,
+    sketch_size: int = 4096,
 ) -> DataFrame:
-    """AUC from at most ``n_bins`` quantile bins of the scores, per scope.
-
-    Pairs in the same bin count one half. Half of the edges follow the
-    positives and half the negatives, so a bin holds more than 2 / n_bins of
-    a class only where one score does, and a frequent score never draws the
-    other class's scores into its bin: the error stays near 1 / n_bins. Only
-    per-bin counts are ever ordered. Columns: scope, n_pos, n_neg, auc.
+    """AUC per scope from quantile sketches of the scores, in one pass and without ordering them.
+
+    Each class of a scope has a mergeable sketch of its scores; scope ``all``
+    merges those of the groups. The middles of ``n_bins`` equal shares of a
+    class stand for all of it, and ties between classes count one half. At most
+    2 * n_bins scores per scope are ever ordered. The error stays near 1 / n_bins
+    plus the sketches' own, about 0.001 at this size. Columns: scope, n_pos,
+    n_neg, auc.
     """
     rows = _scored_rows(scored, score, label)
-    edges = _class_edges(rows, score, label, F.lit("all"), n_bins)
-    if scope_col is not None:
-        edges = edges.unionByName(_class_edges(rows, score, label, F.col(scope_col), n_bins))
-    per_bin = (
-        _scored_counts(rows, score, label, scope_col)
-        .join(F.broadcast(edges), "scope")
-        .withColumn("_bin", bucket_of(F.col("_s"), F.col("_edges"), n_bins))
-        .groupBy("scope", "_bin")
-        .agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
-    )
-    below = Window.partitionBy("scope").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    wins = per_bin.withColumn(
-        "_wins",
-        F.col("_pos").cast("double")
-        * (F.coalesce(F.sum("_neg").over(below), F.lit(0)).cast("double") + F.col("_neg").cast("double") / 2.0),
-    )
-    totals = wins.groupBy("scope").agg(
-        F.sum("_pos").cast("long").alias("n_pos"), F.sum("_neg").cast("long").alias("n_neg"), F.sum("_wins").alias("_w")
-    )
-    return totals.select(
-        "scope",
-        "n_pos",
-        "n_neg",
-        _share_won(F.col("_w")).alias("auc"),
+    value = F.when(F.isnan(score), F.lit(float("inf"))).otherwise(F.col(score).cast("double"))
+    group = F.lit("all") if scope_col is None else F.col(scope_col)
+    classes = {"pos": F.col(label) == 1, "neg": F.col(label) == 0}
+    sketches = rows.groupBy(group.alias("scope")).agg(
+        *[F.count_if(has).alias(f"n_{name}") for name, has in classes.items()],
+        *[F.kll_sketch_agg_double(F.when(has, value), sketch_size).alias(f"_{name}") for name, has in classes.items()],
     )
+    if scope_col is not None:
+        total = sketches.groupBy(F.lit("all").alias("scope")).agg(
+            *[F.sum(f"n_{name}").alias(f"n_{name}") for name in classes],
+            *[F.kll_merge_agg_double(f"_{name}", sketch_size).alias(f"_{name}") for name in classes],
+        )
+        sketches = sketches.unionByName(total)
+    middles = F.array(*[F.lit((i + 0.5) / n_bins) for i in range(n_bins)])
+
+    def points(name: str) -> Column:
+        """The class's scores at the middles, each with its class; none for a class without rows."""
+        scores = F.when(F.col(f"n_{name}") > 0, F.kll_sketch_get_quantile_double(f"_{name}", middles))
+        found = F.transform(scores, lambda s: F.struct(s.alias("s"), F.lit(name).alias("name")))
+        return F.coalesce(found, F.array().cast("array<struct<s:double,name:string>>"))
+
+    scope = ["scope", "n_pos", "n_neg"]
+    per_score = sketches.select(*scope, F.explode(F.concat(points("pos"), points("neg"))).alias("point")).groupBy(*scope, "point.s")
+    per_score = per_score.agg(*[F.count_if(F.col("point.name") == name).alias(f"_{name}") for name in classes])
+    below = F.sum("_neg").over(Window.partitionBy(*scope).orderBy("s")) - F.col("_neg") / 2
+    won = per_score.withColumn("_won", F.col("_pos") * below).groupBy(*scope).agg(F.sum("_won").alias("_won"))
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
+    return won.select(*scope, F.when(both, F.col("_won") / n_bins**2).alias("auc"))
 
 
 def predicted_class(threshold: float = 0.5, score: str = PROBABILITY) -> Column:
