@@ -2,10 +2,11 @@
 
 A fingerprint has eight bytes. Two that differ in at most two bits differ in
 at most two bytes, so they share at least six bytes at the same positions.
-The index therefore files each fingerprint under every choice of six
-positions with the bytes found there. All pairs that reach the guaranteed
-number of shared bytes meet in a list, no other pair does, and a list can
-hold at most 65,536 different fingerprints, the values of the other two bytes.
+The index files each fingerprint under the bytes at four positions at a time:
+the positions are taken as four pairs, of which two fitting fingerprints
+always share two. Inside a list, the bytes that a pair shares are tallied, and
+pairs that reach the guaranteed number are verified bit by bit. A long list is
+filed again under two of its other positions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from duebook.llm.common import written
 from duebook.llm.components import connected_components
 
 SEED = 42
+#: Longest list whose members are compared pair by pair.
+LONGEST_LIST = 512
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 _SPACES = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
 
@@ -60,19 +63,31 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.withColumn("fingerprint", simhash("text"))
 
 
+def shared_bytes(differing: np.ndarray) -> np.ndarray:
+    """At how many of the eight positions two fingerprints have the same byte, given the bits in which they differ."""
+    for shift in (4, 2, 1):
+        differing = differing | differing >> np.uint64(shift)
+    return 8 - np.bitwise_count(differing & np.uint64(0x0101010101010101))
+
+
 def list_links(prints: np.ndarray, nodes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Edges that join the members of one index list which differ in at most ``max_bits`` bits.
 
     There are fewer edges than members: each component is tied to its least
-    node. Members are compared by flipping bits and looking the result up, or
-    directly where they are few, so the work never grows with their pairs.
+    node. Up to ``LONGEST_LIST`` members are compared by tallying the bytes each
+    pair shares. Members of a longer list share enough bytes already; they are
+    compared by flipping bits and looking the result up, so the work never
+    grows with their pairs.
     """
-    order = np.argsort(prints, kind="stable")
-    prints, nodes = prints[order], nodes[order]
     n = len(prints)
-    if n <= 64:
-        left, right = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= max_bits)
+    if n <= LONGEST_LIST:
+        differing = prints[:, None] ^ prints[None, :]
+        left, right = np.nonzero(shared_bytes(differing) >= 8 - max_bits)
+        close = np.bitwise_count(differing[left, right]) <= max_bits
+        left, right = left[close], right[close]
     else:
+        order = np.argsort(prints, kind="stable")
+        prints, nodes = prints[order], nodes[order]
         varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
         bits = [1 << i for i in range(64) if varying >> i & 1]
         found = []
@@ -92,18 +107,35 @@ def list_links(prints: np.ndarray, nodes: np.ndarray, max_bits: int) -> list[tup
     return [(int(a), int(b)) for a, b in zip(nodes, least, strict=True) if a != b]
 
 
+def _mask(open_positions: tuple[int, ...]) -> int:
+    """All bits but those of the given byte positions, as a signed 64-bit number."""
+    mask = ~sum(0xFF << (8 * position) for position in open_positions) & ((1 << 64) - 1)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def _index_lists(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The lists of at least two members, filed by ``8 - max_bits`` shared byte positions."""
-    masks = []
-    for open_bytes in combinations(range(8), max_bits):
-        mask = (1 << 64) - 1
-        for position in open_bytes:
-            mask ^= 0xFF << (8 * position)
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    filed = [F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(masks)]
-    entries = prints.select("fingerprint", "node", F.explode(F.array(*filed)).alias("key"))
-    lists = entries.groupBy("key.choice", "key.bytes").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-    return lists.where(F.size("members") > 1).select("members")
+    """Lists in which every two fingerprints within ``max_bits`` bits meet at least once.
+
+    Lists are counted before any is gathered. Those with more than
+    ``LONGEST_LIST`` members are filed again with only ``max_bits`` open
+    positions, which leaves them at most 65,536 different fingerprints.
+    """
+    wide = [tuple(p for pair in pairs for p in (2 * pair, 2 * pair + 1)) for pairs in combinations(range(4), max_bits)]
+    fixed = F.array(*[F.lit(_mask(positions)) for positions in wide])
+    finer = F.array(*[F.array(*[F.lit(_mask(kept)) for kept in combinations(positions, max_bits)]) for positions in wide])
+    entry, shared = F.struct("fingerprint", "node"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes")
+
+    entries = prints.select("fingerprint", "node", F.posexplode(fixed).alias("choice", "mask"))
+    entries = entries.select("fingerprint", "node", "choice", shared)
+    sizes = entries.groupBy("choice", "bytes").count().where(F.col("count") > 1)
+    sizes = written(sizes.select("choice", "bytes", (F.col("count") > LONGEST_LIST).alias("long")), "fingerprints")
+
+    short = entries.join(sizes.where("not long"), ["choice", "bytes"], "left_semi")
+    short = short.groupBy("choice", "bytes").agg(F.collect_list(entry).alias("members"))
+    long = entries.join(sizes.where("long"), ["choice", "bytes"], "left_semi")
+    long = long.select("fingerprint", "node", "choice", F.explode(F.element_at(finer, F.col("choice") + 1)).alias("mask"))
+    long = long.groupBy("choice", "mask", shared).agg(F.collect_list(entry).alias("members"))
+    return short.select("members").unionByName(long.where(F.size("members") > 1).select("members"))
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:

@@ -61,6 +61,27 @@ def test_fingerprint_links_equal_all_pairs(spark):
     assert all(groups[v] == want[i] for i, v in signed)
 
 
+def test_shared_bytes_are_tallied_by_position():
+    rng = random.Random(3)
+    rows = [(rng.getrandbits(64), rng.getrandbits(64) & rng.getrandbits(64) & rng.getrandbits(64)) for _ in range(500)]
+    found = fingerprints.shared_bytes(np.array([differing for _, differing in rows], dtype=np.uint64))
+    want = [sum(x == y for x, y in zip(v.to_bytes(8), (v ^ differing).to_bytes(8), strict=True)) for v, differing in rows]
+    assert found.tolist() == want
+
+
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_long_lists_are_filed_again_and_lose_no_link(spark, monkeypatch, max_bits):
+    monkeypatch.setattr(fingerprints, "LONGEST_LIST", 8)
+    rng = random.Random(max_bits)
+    values = {0xABCD << 48 | sum(1 << b for b in rng.sample(range(40), rng.choice([1, 2, 3, 4]))) for _ in range(250)}
+    rows = list(enumerate(sorted(values, key=lambda v: v % 1009)))
+    signed = [(i, v - (1 << 64)) for i, v in rows]
+    found = dict(fingerprints.link_fingerprints(spark.createDataFrame(signed, "doc_id long, fingerprint long"), max_bits).collect())
+    pairs = [(i, j) for i, v in rows for j, w in rows[:i] if (v ^ w).bit_count() <= max_bits]
+    want = _components([i for i, _ in rows], pairs)
+    assert len(set(want.values())) > 1 and {i: found[v] for i, v in signed} == want
+
+
 def test_near_duplicates_with_odd_rows(spark):
     docs = spark.createDataFrame(
         [(3, "one two three four", 1), (2, "ONE two  three four", 1), (9, None, 1), (8, "", 1), (None, "alone here now", 1),
