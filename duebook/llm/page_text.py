@@ -1,8 +1,8 @@
 """Main text of web pages, from flat text blocks classified by a small decision tree.
 
 A page is read as a row of text blocks. Each is described by its number of
-words and its link density, those of the blocks before and after it, and
-where it stands: inside the page's main element, outside it, or under an
+words and its link density, those of the blocks before and after it, whether
+it is a heading or a paragraph, and where it stands: inside the page's main element, outside it, or under an
 element that names a menu, an advert, a form or the like. Where most of the
 page's text lies decides whether such a name or a main element is believed.
 A decision tree grown from the labelled blocks below tells main text from the
@@ -21,71 +21,105 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled blocks: words, link density, the same of the block before and of the one after, place, main text or not.
+#: Labelled blocks: words, link density, the same of the block before and of the one after, place, role, main text or not.
 #: Place: 1 inside the main element, 0 on a page without one, -1 outside it, -2 under an element that names another purpose.
+#: Role: 2 a heading, 1 a paragraph, 0 any other block.
 LABELLED_BLOCKS = (
-    (8, 0.0, 0, 0.0, 90, 0.0, 1, True),
-    (1, 0.0, 90, 0.0, 60, 0.0, 1, True),
-    (2, 0.0, 1, 0.0, 1, 0.0, 1, True),
-    (5, 0.0, 4, 0.0, 6, 0.0, 1, True),
-    (6, 0.0, 5, 0.0, 0, 0.0, 1, True),
-    (7, 0.0, 0, 0.0, 7, 0.0, 1, True),
-    (7, 0.0, 7, 0.0, 3, 1.0, 1, True),
-    (5, 0.0, 90, 0.0, 2, 0.0, 1, True),
-    (6, 0.2, 3, 1.0, 60, 0.0, 1, True),
-    (9, 0.0, 9, 0.0, 2, 1.0, 1, True),
-    (120, 0.0, 2, 0.0, 0, 0.0, 1, True),
-    (60, 0.1, 40, 0.0, 3, 0.0, 1, True),
-    (15, 0.3, 60, 0.0, 40, 0.0, 1, True),
-    (4, 1.0, 60, 0.0, 45, 0.1, 1, True),
-    (3, 1.0, 50, 0.0, 2, 1.0, 1, False),
-    (2, 1.0, 3, 1.0, 2, 1.0, 1, False),
-    (2, 1.0, 2, 1.0, 0, 0.0, 1, False),
-    (3, 1.0, 2, 1.0, 70, 0.0, 1, False),
-    (9, 0.0, 0, 0.0, 80, 0.0, 0, True),
-    (80, 0.0, 9, 0.0, 55, 0.1, 0, True),
-    (55, 0.1, 80, 0.0, 4, 0.0, 0, True),
-    (30, 0.2, 70, 0.0, 65, 0.0, 0, True),
-    (4, 0.0, 55, 0.1, 70, 0.0, 0, True),
-    (70, 0.0, 4, 0.0, 5, 0.0, 0, True),
-    (22, 0.0, 3, 1.0, 24, 0.0, 0, True),
-    (21, 0.0, 21, 0.0, 2, 1.0, 0, True),
-    (18, 0.0, 60, 0.0, 1, 1.0, 0, True),
-    (25, 0.1, 30, 0.0, 0, 0.0, 0, True),
-    (14, 0.0, 40, 0.0, 3, 0.0, 0, True),
-    (5, 0.0, 3, 1.0, 4, 0.0, 0, False),
-    (6, 0.0, 5, 0.0, 0, 0.0, 0, False),
-    (4, 0.0, 60, 0.0, 0, 0.0, 0, False),
-    (3, 0.0, 3, 0.0, 2, 1.0, 0, False),
-    (2, 0.0, 60, 0.0, 70, 0.0, 0, True),
-    (7, 0.0, 2, 1.0, 2, 1.0, 0, False),
-    (2, 1.0, 0, 0.0, 2, 1.0, 0, False),
-    (3, 1.0, 2, 1.0, 60, 0.0, 0, False),
-    (25, 0.9, 3, 1.0, 20, 0.8, 0, False),
-    (40, 0.7, 25, 0.9, 6, 0.0, 0, False),
-    (8, 0.6, 60, 0.0, 3, 1.0, 0, False),
-    (2, 1.0, 0, 0.0, 3, 1.0, -1, False),
-    (9, 0.0, 3, 1.0, 8, 0.0, -1, False),
-    (60, 0.0, 9, 0.0, 8, 0.0, -1, False),
-    (45, 0.1, 70, 0.0, 0, 0.0, -1, False),
-    (120, 0.0, 80, 0.0, 60, 0.0, -1, False),
-    (2, 1.0, 0, 0.0, 2, 1.0, -2, False),
-    (12, 0.0, 2, 1.0, 9, 0.0, -2, False),
-    (70, 0.0, 80, 0.0, 60, 0.0, -2, False),
-    (50, 0.1, 70, 0.0, 90, 0.0, -2, False),
-    (1, 0.0, 60, 0.0, 1, 0.0, -2, False),
+    (8, 0.0, 0, 0.0, 90, 0.0, 1, 2, True),
+    (1, 0.0, 90, 0.0, 60, 0.0, 1, 2, True),
+    (2, 0.0, 1, 0.0, 1, 0.0, 1, 0, True),
+    (5, 0.0, 4, 0.0, 6, 0.0, 1, 0, True),
+    (6, 0.0, 5, 0.0, 0, 0.0, 1, 1, True),
+    (7, 0.0, 0, 0.0, 7, 0.0, 1, 1, True),
+    (7, 0.0, 7, 0.0, 3, 1.0, 1, 0, True),
+    (5, 0.0, 90, 0.0, 2, 0.0, 1, 1, True),
+    (6, 0.2, 3, 1.0, 60, 0.0, 1, 0, True),
+    (9, 0.0, 9, 0.0, 2, 1.0, 1, 1, True),
+    (120, 0.0, 2, 0.0, 0, 0.0, 1, 0, True),
+    (60, 0.1, 40, 0.0, 3, 0.0, 1, 1, True),
+    (15, 0.3, 60, 0.0, 40, 0.0, 1, 1, True),
+    (4, 1.0, 60, 0.0, 45, 0.1, 1, 1, True),
+    (8, 1.0, 0, 0.0, 60, 0.0, 1, 2, True),
+    (3, 1.0, 0, 0.0, 9, 0.0, 1, 2, True),
+    (4, 1.0, 3, 1.0, 80, 0.0, 1, 2, True),
+    (9, 1.0, 1, 0.0, 11, 1.0, 1, 0, True),
+    (11, 1.0, 9, 1.0, 7, 1.0, 1, 0, True),
+    (7, 1.0, 11, 1.0, 0, 0.0, 1, 0, True),
+    (6, 0.8, 7, 1.0, 6, 1.0, 1, 0, True),
+    (60, 0.0, 6, 1.0, 50, 0.0, 1, 1, True),
+    (40, 0.0, 3, 1.0, 0, 0.0, 1, 1, True),
+    (2, 0.0, 3, 1.0, 5, 0.0, 1, 1, True),
+    (3, 0.0, 2, 1.0, 2, 1.0, 1, 0, True),
+    (2, 0.0, 3, 1.0, 0, 0.0, 1, 1, True),
+    (4, 0.0, 60, 0.0, 3, 1.0, 1, 0, True),
+    (30, 0.0, 2, 1.0, 3, 1.0, 1, 0, True),
+    (3, 1.0, 50, 0.0, 2, 1.0, 1, 0, False),
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, False),
+    (2, 1.0, 2, 1.0, 0, 0.0, 1, 0, False),
+    (3, 1.0, 2, 1.0, 70, 0.0, 1, 0, False),
+    (9, 0.0, 0, 0.0, 80, 0.0, 0, 2, True),
+    (3, 0.0, 2, 1.0, 30, 0.0, 0, 2, True),
+    (6, 1.0, 2, 1.0, 60, 0.0, 0, 2, True),
+    (80, 0.0, 9, 0.0, 55, 0.1, 0, 1, True),
+    (55, 0.1, 80, 0.0, 4, 0.0, 0, 0, True),
+    (30, 0.2, 70, 0.0, 65, 0.0, 0, 0, True),
+    (4, 0.0, 55, 0.1, 70, 0.0, 0, 2, True),
+    (70, 0.0, 4, 0.0, 5, 0.0, 0, 0, True),
+    (22, 0.0, 3, 1.0, 24, 0.0, 0, 0, True),
+    (21, 0.0, 21, 0.0, 2, 1.0, 0, 0, True),
+    (18, 0.0, 60, 0.0, 1, 1.0, 0, 1, True),
+    (25, 0.1, 30, 0.0, 0, 0.0, 0, 0, True),
+    (14, 0.0, 40, 0.0, 3, 0.0, 0, 0, True),
+    (2, 0.0, 60, 0.0, 70, 0.0, 0, 0, True),
+    (2, 0.0, 60, 0.0, 30, 0.0, 0, 1, True),
+    (2, 0.0, 2, 0.0, 40, 0.0, 0, 1, True),
+    (3, 0.0, 2, 0.0, 2, 0.0, 0, 1, True),
+    (2, 0.0, 25, 0.0, 0, 0.0, 0, 1, True),
+    (6, 0.0, 2, 0.0, 2, 0.0, 0, 1, True),
+    (5, 0.0, 2, 0.0, 0, 0.0, 0, 1, True),
+    (6, 0.0, 2, 1.0, 8, 0.0, 0, 2, True),
+    (2, 0.0, 25, 0.0, 3, 1.0, 0, 1, True),
+    (3, 0.0, 4, 1.0, 50, 0.0, 0, 1, True),
+    (30, 0.0, 2, 1.0, 25, 0.0, 0, 1, True),
+    (50, 0.0, 3, 1.0, 0, 0.0, 0, 0, True),
+    (90, 0.0, 4, 1.0, 2, 1.0, 0, 0, True),
+    (24, 0.0, 0, 0.0, 3, 1.0, 0, 1, True),
+    (5, 0.0, 3, 1.0, 4, 0.0, 0, 0, False),
+    (6, 0.0, 5, 0.0, 0, 0.0, 0, 0, False),
+    (4, 0.0, 60, 0.0, 0, 0.0, 0, 0, False),
+    (3, 0.0, 3, 0.0, 2, 1.0, 0, 0, False),
+    (7, 0.0, 2, 1.0, 2, 1.0, 0, 0, False),
+    (4, 0.0, 2, 1.0, 3, 1.0, 0, 1, False),
+    (5, 0.0, 3, 1.0, 0, 0.0, 0, 1, False),
+    (1, 0.0, 60, 0.0, 2, 1.0, 0, 2, False),
+    (3, 0.0, 2, 1.0, 2, 1.0, 0, 2, False),
+    (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, False),
+    (3, 1.0, 2, 1.0, 60, 0.0, 0, 0, False),
+    (25, 0.9, 3, 1.0, 20, 0.8, 0, 0, False),
+    (40, 0.7, 25, 0.9, 6, 0.0, 0, 0, False),
+    (8, 0.6, 60, 0.0, 3, 1.0, 0, 0, False),
+    (2, 1.0, 0, 0.0, 2, 1.0, -1, 0, False),
+    (9, 0.0, 3, 1.0, 8, 0.0, -1, 2, False),
+    (60, 0.0, 9, 0.0, 8, 0.0, -1, 1, False),
+    (45, 0.1, 70, 0.0, 0, 0.0, -1, 1, False),
+    (120, 0.0, 80, 0.0, 60, 0.0, -1, 0, False),
+    (2, 1.0, 0, 0.0, 2, 1.0, -2, 0, False),
+    (12, 0.0, 2, 1.0, 9, 0.0, -2, 2, False),
+    (70, 0.0, 80, 0.0, 60, 0.0, -2, 1, False),
+    (50, 0.1, 70, 0.0, 90, 0.0, -2, 1, False),
+    (1, 0.0, 60, 0.0, 1, 0.0, -2, 0, False),
 )
 
 #: Words in class, id or role names of elements that hold no main text.
 OTHER_PURPOSES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer footer form gdpr login menu menubar modal nav navbar navigation newsletter notice notices "
+    "ad adbox ads adsense adslot adunit advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer disqus footer form gdpr login menu menubar modal nav navbar navigation newsletter notice notices "
     "overlay pager pagination popup promo promotion recommended related reply replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
 #: Those whose text can outgrow the main text, so that its length says nothing about them.
 SIDE_TEXTS = frozenset(
-    "aside comment comments complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr notice notices "
+    "aside comment commentlist comments complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr notice notices "
     "recommended related reply replies sidebar".split()
 )
 #: The same as other purposes, but only outside the main element, where they name the page's own head.
@@ -93,7 +127,7 @@ PAGE_HEADS = frozenset({"header", "masthead"})
 #: Words that may stand beside these in a name, as in "site-footer"; any other word, as in "has-sidebar", gives it another sense.
 NAME_PARTS = frozenset(
     "area article bar block bottom box button buttons container entry global group inner item items left links list main page panel "
-    "post primary right section secondary site slot top wrap wrapper".split()
+    "post primary right section secondary site slot thread top wrap wrapper".split()
 )
 #: An element with more than this share of the page's text is a wrapper, whatever its name.
 WRAPPER_SHARE = 0.8
@@ -102,6 +136,7 @@ _RAW_TEXT = "script|style"
 _DROPPED = frozenset({"noscript", "template", "svg", "iframe", "object", "canvas", "title", "math", "audio", "video"})
 _OTHER_TAGS = frozenset({"nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "label", "fieldset"})
 _CONTAINERS = _OTHER_TAGS | {"article", "main", "header", "section", "div", "ul", "ol", "table", "td", "li", "dl", "figure", "span"}
+_ROLES = {"p": 1} | {f"h{level}": 2 for level in range(1, 7)}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
@@ -112,7 +147,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"\d+x\d+|([A-Z]?[a-z]+|[A-Z]+)")  # sizes such as 300x250 are no words
 
 
 @dataclass
@@ -125,6 +160,7 @@ class Block:
     place: int
     unlinked: int = 0
     element: int = -1
+    role: int = 0
 
 
 @dataclass
@@ -151,6 +187,7 @@ class _Reader:
     inside: int = -1
     parts: list[tuple[str, bool]] = field(default_factory=list)
     links: int = 0
+    role: int = 0
     dropped: list[tuple] = field(default_factory=list)
 
     def end_block(self) -> None:
@@ -158,12 +195,12 @@ class _Reader:
         if text:
             words = len(text.split(" "))
             linked = min(words, sum(len(html.unescape(t).split()) for t, in_link in self.parts if in_link))
-            self.blocks.append(Block(text, words, linked / words, -1, words - linked, self.inside))
+            self.blocks.append(Block(text, words, linked / words, -1, words - linked, self.inside, self.role))
         self.parts = []
 
     def start(self, tag: str, attributes: str) -> None:
         values = [next(filter(None, m.groups()), "") for m in _NAMED.finditer(attributes)]
-        names = [{w.lower() for w in _NAME_WORD.findall(name)} for value in values for name in value.split()]
+        names = [{w.lower() for w in _NAME_WORD.findall(name) if w} for value in values for name in value.split()]
         main = tag if tag in ("article", "main") else "main" if {"main"} in names and "role" in attributes.lower() else ""
         other = tag in _OTHER_TAGS or _says(names, OTHER_PURPOSES)
         side_text = tag in SIDE_TEXTS or _says(names, SIDE_TEXTS)
@@ -257,6 +294,7 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         if tag not in _INLINE:
             reader.end_block()
+            reader.role = 0 if m["close"] else _ROLES.get(tag, 0)
         elif tag == "br":
             reader.parts.append((" ", reader.links > 0))
         if tag == "a":
@@ -310,7 +348,7 @@ def main_text(page: str | None) -> str:
     edge = Block("", 0, 0.0, 0)
     kept = []
     for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False):
-        seen = (block.words, block.link_density, before.words, before.link_density, after.words, after.link_density, block.place)
+        seen = [value for b in (block, before, after) for value in (b.words, b.link_density)] + [block.place, block.role]
         node = _tree()
         while isinstance(node, tuple):
             column, limit, low, high = node

@@ -96,6 +96,28 @@ def test_unclosed_and_self_closed_elements_do_not_cut_the_page(page):
     assert page_text.main_text(page.format(story=f"<p>{STORY}</p><p>{STORY}</p>")) == f"{STORY}\n\n{STORY}"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("{menu}<article><h1><a href=/y>Rain is on its way</a></h1><p>{story}</p></article>", "Rain is on its way\n\n{story}"),
+        (
+            "{menu}<article><p>{story}</p><h2>References</h2><ol><li><a href=/1>Smith, Rain over northern towns, 2019</a></li>"
+            "<li><a href=/2>Jones and Hill, How clouds are made</a></li></ol></article>",
+            "{story}\n\nReferences\n\nSmith, Rain over northern towns, 2019\n\nJones and Hill, How clouds are made",
+        ),
+        (
+            "{menu}<div><h1>Rain comes</h1><p>{story}</p><p>He agreed.</p><p>So did she.</p><p>{story}</p><p>It rained.</p></div><div>(c) 2020</div>",
+            "Rain comes\n\n{story}\n\nHe agreed.\n\nSo did she.\n\n{story}\n\nIt rained.",
+        ),
+        ("<article><p>{story}</p><div class=adbox>{story}</div><div class='ad-300x250'><p>{story}</p></div></article>", "{story}"),
+        ("<div><p>{story}</p></div><div id=disqus_thread>" + "<p>{story}</p>" * 5 + "</div>", "{story}"),
+        ("<article><p>{story}</p><ul><li><a href=/1>Rain</a><li><a href=/2>Weather</a></ul></article>", "{story}"),
+    ],
+)
+def test_blocks_of_the_main_text_and_others(page, text):
+    assert page_text.main_text(page.format(menu=MENU, story=STORY)) == text.format(story=STORY)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<article><p>cut off in a ta<b", "t"), (4, "<p>x" * 50_000, "t")], "page_id long, html string, text string")
     found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
