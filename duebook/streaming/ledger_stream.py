@@ -156,14 +156,16 @@ def question_answer_stream(questions: DataFrame, ledger: DataFrame) -> DataFrame
     return answer_with_facts(questions, literal_columns(answer_facts(ledger)))
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_at_once: int = 100) -> DataFrame:
     """The files of the table ``<folder>/<name>.parquet`` as a stream, with the file each row came from.
 
     The path is a pattern that only this table's name matches, because a
     stream's path must otherwise be a folder: it finds a table stored as one
-    file as well as one stored as a folder of part files.
+    file as well as one stored as a folder of part files. A backlog is worked
+    off in batches of at most ``files_at_once`` files, so a batch's names and the
+    check of its files stay bounded.
     """
-    stream = spark.readStream.schema(schema).parquet(f"{folder}/{name}.parque[t]")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_at_once).parquet(f"{folder}/{name}.parque[t]")
     return stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 

@@ -189,3 +189,23 @@ def test_scoring_stream_rejects_a_file_that_lacks_columns(spark, sf_small, tmp_p
     accounts.drop("original_debt", "debtor_name").write.parquet(str(tmp_path / "new_accounts.parquet"))
     with pytest.raises(Exception, match="debtor_name, original_debt"):
         streaming_new_account_scoring(spark, str(tmp_path))
+
+
+def test_a_backlog_is_scored_in_bounded_batches_up_to_the_broken_file(spark, sf_small, tmp_path):
+    import pytest
+
+    from duebook.operators.model import FIXED_SCORING_MODEL
+    from duebook.schemas import MASTER_LEDGER_SCHEMA
+    from duebook.streaming.ledger_stream import start_new_account_scores, table_stream
+
+    accounts, table = spark.read.parquet(f"{sf_small}/new_accounts.parquet"), str(tmp_path / "new_accounts.parquet")
+    accounts.repartition(4).write.parquet(table)
+    for name in os.listdir(table):
+        os.utime(os.path.join(table, name), (1_700_000_000, 1_700_000_000))
+    accounts.drop("debtor_name").coalesce(1).write.mode("append").parquet(table)
+    arrivals = table_stream(spark, str(tmp_path), "new_accounts", MASTER_LEDGER_SCHEMA, files_at_once=2)
+    query = start_new_account_scores(arrivals, FIXED_SCORING_MODEL, REPORT_AS_OF, str(tmp_path / "scores"), str(tmp_path / "checkpoint"))
+    with pytest.raises(Exception, match="new accounts batch 2.*debtor_name"):
+        query.awaitTermination()
+    assert sorted(os.listdir(tmp_path / "scores")) == ["batch=0", "batch=1"]
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == accounts.count()
