@@ -121,9 +121,16 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 300, centroids:
 
     Only ``text`` and a non-null ``lang`` teach the model. The chosen ids are
     few by construction, so they are broadcast and the texts are read once.
+    They are the first of each language by a hash of the id. Ids whose hash is
+    far beyond that are passed over before any are ranked, so ranking takes about
+    four times ``rows_per_language`` ids of a language however many it has.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+    # One row a language, fewer than the chosen texts that fit takes in memory.
+    usable = usable.select("doc_id", "lang").join(F.broadcast(usable.groupBy("lang").count()), "lang")
+    share = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
+    usable = usable.where(share * F.col("count") <= 4 * rows_per_language + 100)
     chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= rows_per_language)
 
     @F.pandas_udf("binary")
