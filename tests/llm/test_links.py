@@ -173,6 +173,16 @@ def test_repeated_rows_count_once_in_top_matches(spark):
     assert sorted(metric_search.top_matches(whole.unionByName(whole).unionByName(often), queries, k=10).collect()) == once
 
 
+def test_queries_are_dealt_to_the_trees_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "TREE_ROWS", 10)
+    rows = [(i, [float(i), 1.0]) for i in range(40)]
+    whole = metric_search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = metric_search.top_matches(whole, whole.where("vec_id % 20 = 0"), k=3)
+    assert found.count() == 6
+    # A broadcast would gather a copy of every query for every tree on the driver.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_vector_tables(vectors):
     _, table = vectors
     none = metric_search.whole_numbers(table.limit(0))
