@@ -83,6 +83,8 @@ def test_duplicate_checks_count_rows(spark):
     assert Q.duplicate_rows(m).count() == 5
     keys = {(r["source"], r["record_id"]): r["n"] for r in Q.duplicate_keys(m).collect()}
     assert keys == {("s1", "x"): 3, ("s2", None): 2}
+    plan = Q.duplicate_rows(m)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan  # a sort would hold all rows of a frequent id
     unique = modeling(spark, [("s1", "a", 1, D("1.00"), 1.0, None, None), ("s2", "a", 1, D("1.00"), 1.0, None, None)])
     assert Q.duplicate_keys(unique).count() == 0
 
