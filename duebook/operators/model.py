@@ -175,8 +175,9 @@ def fit_repayment_model(
     train = rows.where(complete).select(
         F.col(label).cast("double").alias("_label"), *[F.col(f).cast("double").alias(f) for f in active]
     )
+    # Kept as plain numbers: vectors take several times the space, and every iteration reads all rows again.
+    train = train.persist()
     assembled = VectorAssembler(inputCols=active, outputCol="_features").transform(train).select("_label", "_features")
-    assembled = assembled.persist()
     try:
         glr = GeneralizedLinearRegression(
             family="binomial",
@@ -195,7 +196,7 @@ def fit_repayment_model(
         null_dev = float(summary.nullDeviance)
         converged = summary.numIterations < max_iter
     finally:
-        assembled.unpersist()
+        train.unpersist()
     if not converged:
         warnings.warn(f"repayment fit did not converge in {max_iter} iterations on {active}", stacklevel=2)
 

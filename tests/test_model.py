@@ -68,6 +68,14 @@ def test_constant_feature_gets_null_estimate(spark):
     assert summary["debt_ratio"]["std_error"] is None and summary["intercept"]["df_residual"] == 198
 
 
+def test_fit_keeps_its_rows_as_plain_numbers(spark, monkeypatch):
+    df, _, _ = _training(spark)
+    kept, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda rows, *level: kept.append(rows.dtypes) or persist(rows, *level))
+    M.fit_repayment_model(df)
+    assert kept == [[("_label", "double"), ("balance_amount", "double"), ("debt_ratio", "double")]]
+
+
 def test_fit_fails_without_rows(spark):
     empty = spark.createDataFrame([("c", "a", None, D("1.00"), 1.0, None, None)], MODELING_SCHEMA)
     with pytest.raises(ValueError):
