@@ -64,7 +64,8 @@ def _by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files at ``path``, those with the same header line together; empty files are left out."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
     lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
-    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    # Numbers can be aggregated in place; text would have every line sorted in memory first.
+    headers = lines.groupBy("file").agg(F.min_by(F.xxhash64("value"), "at").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     return [sorted(map(unquote, row["files"])) for row in groups]
 

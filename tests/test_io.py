@@ -10,7 +10,7 @@ import pytest
 from duebook.operators import notices as N
 from duebook.plans import ledger_jobs as LJ
 from duebook.schemas import MASTER_LEDGER_CONTRACT, MASTER_LEDGER_SCHEMA
-from duebook.sources import ContractError, csv_scan, csv_sink, validate_schema
+from duebook.sources import ContractError, csv_io, csv_scan, csv_sink, validate_schema
 from duebook.sources.contracts import check_schema
 from duebook.sources.workspace import current_path
 
@@ -40,6 +40,17 @@ def test_csv_scan_reads_na_and_trims(spark, tmp_path):
     validate_schema(inferred.withColumn("billing_month", inferred["billing_month"].cast("date")), MASTER_LEDGER_CONTRACT, "csv")
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    for name, text in {"a": "x,y\n1,2\n", "b": "y,x\n2,1\n", "c": "x,y\n3,4\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    frame, plans = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    groups = csv_io._by_header(spark, str(tmp_path))
+    assert sorted([os.path.basename(file) for file in group] for group in groups) == [["a.csv", "c.csv"], ["b.csv"]]
+    assert len(plans) == 1 and "SortAggregate" not in plans[0]
+
+
 def test_contract_errors_name_columns(spark, sf_small):
     invoices = spark.read.parquet(os.path.join(sf_small, "invoice_delays.parquet"))
     with pytest.raises(ContractError) as err:
