@@ -100,6 +100,11 @@ def _rows(n, repeat_last=0):
     return rows
 
 
+def test_split_shuffles_rows_once(spark):
+    out, _ = split_dataset(modeling(spark, _rows(1000)), seed=42)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_split_is_exact_complete_and_partition_independent(spark):
     df = modeling(spark, _rows(1000, repeat_last=9000))
     out, sizes = split_dataset(df, seed=42)
